@@ -21,6 +21,10 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
 def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
     """Mark ``df`` for broadcast when it has at most ``max_rows`` rows.
 
+    Meant for stored code tables, whose scan is cheap. Joins between derived
+    tables are left to adaptive execution, which measures the shuffled side
+    at run time instead of running the plan twice.
+
     The check runs a small job that stops after ``max_rows + 1`` rows, so a
     side that has grown past the limit falls back to a shuffle join instead
     of being copied to every executor.

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime
 import math
 import os
 
@@ -28,7 +29,8 @@ def _norm(v):
         if math.isnan(v):
             return "NaN"
         return v
-    if isinstance(v, pd.Timestamp):
+    if isinstance(v, (pd.Timestamp, datetime.datetime)):
+        v = pd.Timestamp(v)
         if v.tzinfo is not None:
             v = v.tz_convert("UTC").tz_localize(None)
         return v.to_pydatetime()
@@ -72,8 +74,8 @@ def _sortable(x):
 
 def compare(spark_df, con, sql: str, rel: float = 1e-9, key_cols: int | None = None):
     """Assert the Spark DataFrame holds the same rows as the DuckDB statement."""
-    actual = rows_of(spark_df.toPandas())
-    expected = rows_of(con.execute(sql).df())
+    actual = [tuple(_norm(x) for x in r) for r in spark_df.collect()]
+    expected = [tuple(_norm(x) for x in r) for r in con.execute(sql).fetchall()]
     key = None
     if key_cols:
         key = lambda r: tuple(_sortable(x) for x in r[:key_cols])
