@@ -12,12 +12,20 @@ from microdata import profile
 # Decimal floating-point text, optionally signed, with an optional exponent,
 # or one of the not-a-number and infinity names; surrounding white space is
 # allowed. Anything else (thousands separators, type suffixes such as "5d",
-# hex, digit separators) is not a number.
+# hex, digit separators) is not a number. ``parse_score`` implements this
+# grammar without a regular expression; the pattern states it for readers
+# and for references written in SQL.
 FLOAT_GRAMMAR = (
     r"^\s*([+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?"
     r"|(?i:nan|[+-]?inf|[+-]?infinity))\s*$"
 )
 
+# Characters of a decimal float and the white space around it.
+_DECIMAL_CHARS = "0123456789+-.eE \t\n\r\f\u000b"
+_NAN_NAMES = ("nan",)
+_POS_INF_NAMES = ("inf", "+inf", "infinity", "+infinity")
+_NEG_INF_NAMES = ("-inf", "-infinity")
+
 
 def _col(c: str | Column) -> Column:
     return F.col(c) if isinstance(c, str) else c
@@ -30,9 +38,21 @@ def parse_score(text: str | Column) -> Column:
     trimmed text is read as a floating-point number: ``"545,2"`` is 545.2,
     ``NaN`` is not-a-number, ``1.000,0`` (thousands separator), ``abc`` and
     empty text are null.
+
+    Spark's cast also reads Java forms such as ``5d`` or hex floats, so the
+    cast is applied only to text made of decimal-float characters, where it
+    accepts exactly the decimal grammar; the special names are mapped
+    explicitly. Only ``translate`` and ``try_cast`` run per row.
     """
     cleaned = F.translate(_col(text), ',"', ".")
-    return F.when(cleaned.rlike(FLOAT_GRAMMAR), cleaned.try_cast("double"))
+    decimal_only = F.length(F.translate(cleaned, _DECIMAL_CHARS, "")) == 0
+    name = F.lower(F.trim(cleaned))
+    return (
+        F.when(decimal_only, cleaned.try_cast("double"))
+        .when(name.isin(*_NAN_NAMES), F.lit(float("nan")))
+        .when(name.isin(*_POS_INF_NAMES), F.lit(float("inf")))
+        .when(name.isin(*_NEG_INF_NAMES), F.lit(float("-inf")))
+    )
 
 
 def overall_score(columns: Sequence[str] = profile.SCORE_COLUMNS) -> Column:

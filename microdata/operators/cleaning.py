@@ -159,11 +159,13 @@ def rejected_rows(
     )
     bad = rows.where(F.col("REASON").isNotNull())
     valid = rows.where(F.col("REASON").isNull())
+    key = list(profile.CANDIDATE_KEY)
     survivors = keep_survivors(
         valid, order=order, carry=["__raw_mt", "__row_id"]
-    ).select(*profile.CANDIDATE_KEY, F.col("__row_id").alias("__keep_id"))
+    ).select(*[F.col(k).alias(f"__k_{k}") for k in key], F.col("__row_id").alias("__keep_id"))
+    same_key = [F.col(k).eqNullSafe(F.col(f"__k_{k}")) for k in key]
     dup = (
-        valid.join(survivors, list(profile.CANDIDATE_KEY), "left")
+        valid.join(survivors, same_key, "left")
         .where(F.col("__keep_id").isNull() | (F.col("__row_id") != F.col("__keep_id")))
         .withColumn("REASON", F.lit(DUPLICATE))
     )

@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from microdata import profile
-from microdata.session import broadcast_if_small
 
 
 def income_code_table(spark: SparkSession) -> DataFrame:
@@ -32,13 +31,16 @@ def lookup(
 ) -> DataFrame:
     """Add ``out``: the ``table_value`` of ``df[key]`` by exact text, else ``default``.
 
-    The code table has one row per key. It is broadcast when small (checked),
-    so the lookup adds no shuffle of ``df``; a null key never matches.
+    The code table has one row per key; a null key never matches. The join
+    is left to Spark's size-based selection: the planner broadcasts the code
+    table when its measured size is under ``autoBroadcastJoinThreshold``
+    (and adaptive execution re-checks it at run time), so the lookup adds no
+    shuffle of ``df``; a code table that has grown past the threshold is
+    joined by sort-merge instead.
     """
     right = table.select(
         F.col(table_key).alias("__lookup_key"), F.col(table_value).alias("__lookup_value")
     )
-    right = broadcast_if_small(right)
     joined = df.join(right, df[key] == right["__lookup_key"], "left")
     value = F.col("__lookup_value")
     if default is not None:
@@ -68,7 +70,7 @@ def is_known_state(df: DataFrame, state_regions: DataFrame, state: str = "SG_UF_
                    out: str = "__known_state") -> DataFrame:
     """Add a boolean column: the exact state text is one of the table's codes."""
     known = state_regions.select(F.col("SG_UF").alias("__known_key")).distinct()
-    known = broadcast_if_small(known.withColumn("__known_flag", F.lit(True)))
+    known = known.withColumn("__known_flag", F.lit(True))
     joined = df.join(known, df[state] == known["__known_key"], "left")
     return joined.withColumn(out, F.coalesce(F.col("__known_flag"), F.lit(False))).drop(
         "__known_key", "__known_flag"

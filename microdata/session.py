@@ -6,33 +6,12 @@ import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-
-# Largest lookup side, in rows, that a join broadcasts; beyond it the join
-# shuffles both sides.
-BROADCAST_ROW_LIMIT = 100_000
-
 
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     """The Parquet table ``name`` stored under ``root`` as ``<name>.parquet``."""
     return spark.read.parquet(f"{root.rstrip('/')}/{name}.parquet")
 
 
-def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """Mark ``df`` for broadcast when it has at most ``max_rows`` rows.
-
-    Meant for stored code tables, whose scan is cheap. Joins between derived
-    tables are left to adaptive execution, which measures the shuffled side
-    at run time instead of running the plan twice.
-
-    The check runs a small job that stops after ``max_rows + 1`` rows, so a
-    side that has grown past the limit falls back to a shuffle join instead
-    of being copied to every executor.
-    """
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df
-
-
 def work_folder(spark: SparkSession, name: str) -> str:
     """A fresh folder for intermediate tables, under the session's checkpoint folder.
 
