@@ -1,0 +1,4 @@
+-- Raw rows and distinct files landed per exam year and UTC landing day.
+SELECT CAST(ANO AS INTEGER) AS ANO, CAST(timezone('UTC', LANDED_AT) AS DATE) AS DIA,
+       CAST(count(*) AS BIGINT) AS ROWS, CAST(count(DISTINCT FILE_ID) AS BIGINT) AS FILES
+FROM exam_records GROUP BY 1, 2
