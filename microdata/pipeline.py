@@ -1,0 +1,82 @@
+"""The yearly job from landed files to result tables, and its command line.
+
+    python -m microdata.pipeline INPUT_ROOT OUTPUT_ROOT 2020 2021 2023
+
+reads ``INPUT_ROOT/<year>/**/MICRODADOS_*.csv`` (``;``-delimited,
+ISO-8859-1), cleans every year, writes the clean rows once as Parquet
+partitioned by year (``OUTPUT_ROOT/clean_parquet``) and as per-year CSV
+(``OUTPUT_ROOT/clean_csv``), then computes the five result tables from the
+stored Parquet into ``OUTPUT_ROOT/resultados``. Every output is overwritten
+as a whole, so a rerun gives the same outputs.
+"""
+
+from __future__ import annotations
+
+import argparse
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from microdata.operators import cleaning, results
+from microdata.operators.lookups import income_code_table, state_region_table
+from microdata.sinks import store as sink
+from microdata.sources.csv_files import read_yearly_files
+
+
+def run_pipeline(
+    spark: SparkSession,
+    input_root: str,
+    output_root: str,
+    years: Sequence[int],
+    income_codes: DataFrame | None = None,
+    state_regions: DataFrame | None = None,
+    csv_partitions: int | None = None,
+) -> dict[str, str]:
+    """Ingest, clean and store each year, then write the five result tables.
+
+    Returns the path of every output. ``csv_partitions`` spreads the CSV
+    export over that many files per run; by default Spark rebalances the
+    rows itself.
+    """
+    codes = income_codes if income_codes is not None else income_code_table(spark)
+    states = state_regions if state_regions is not None else state_region_table(spark)
+    raw = read_yearly_files(spark, input_root, years)
+    clean = cleaning.clean_records(raw, codes, states)
+    out = output_root.rstrip("/")
+    sink.write_years(clean, f"{out}/clean_parquet")
+    stored = sink.read_store(spark, f"{out}/clean_parquet").where(F.col("ANO").isin(list(years)))
+    exported = stored.repartition(csv_partitions) if csv_partitions else stored.hint("rebalance")
+    sink.write_csv_years(exported, f"{out}/clean_csv")
+    requested = spark.createDataFrame([(int(y),) for y in years], "ANO int")
+    tables = [
+        ("media_por_uf", results.mean_by_state(stored)),
+        ("correlacao_renda", results.income_score_correlation(stored, requested)),
+        ("media_por_escola", results.mean_by_school_type(stored)),
+        ("desigualdade_regiao", results.regional_dispersion(stored)),
+        ("media_por_faixa_renda", results.mean_by_income_band(stored)),
+    ]
+    paths = sink.write_results(tables, f"{out}/resultados")
+    outputs = {"clean_parquet": f"{out}/clean_parquet", "clean_csv": f"{out}/clean_csv"}
+    outputs.update({name: p for (name, _), p in zip(tables, paths)})
+    return outputs
+
+
+def read_results(spark: SparkSession, output_root: str, name: str) -> DataFrame:
+    """A stored result table, read back."""
+    return spark.read.parquet(f"{output_root.rstrip('/')}/resultados/{name}")
+
+
+def main(argv: Sequence[str] | None = None) -> None:
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("input_root")
+    parser.add_argument("output_root")
+    parser.add_argument("years", nargs="+", type=int)
+    args = parser.parse_args(argv)
+    spark = SparkSession.builder.appName("microdata-yearly-job").getOrCreate()
+    for name, path in run_pipeline(spark, args.input_root, args.output_root, args.years).items():
+        print(f"{name}\t{path}")
+
+
+if __name__ == "__main__":
+    main()
