@@ -120,7 +120,12 @@ def clean_records(
     in which case each clean row takes them from its surviving raw row.
     Missing, sentinel and unmapped income codes get ``income_default``.
     """
-    rows = parse_rows(raw, order=order, carry=carry)
+    # Plain null checks on the raw columns reach the Parquet scan as pushed
+    # filters; the parsed-score checks follow in the reason column.
+    required = F.col("NU_INSCRICAO").isNotNull() & F.col("SG_UF_PROVA").isNotNull() & F.col(
+        profile.MATHS
+    ).isNotNull()
+    rows = parse_rows(raw.where(required), order=order, carry=carry)
     valid = rows.where(F.col("REASON").isNull()).drop("REASON")
     kept = keep_survivors(valid, order=order, carry=carry, keep_order=keep_order)
     kept = add_income_value(kept, income_codes, default=income_default)
