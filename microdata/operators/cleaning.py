@@ -5,14 +5,19 @@ clear income sentinels; reject rows without a registration number, a state
 or a valid maths score (0 to 1000 inclusive); keep one survivor per
 (ANO, NU_INSCRICAO, NU_ANO); look up the income value and the region.
 
-Validation runs before deduplication, so an invalid row never displaces its
-valid twin. Deduplication is a single aggregate: each key keeps the maximum
-of a struct that lists the survivor order first (latest landing, largest
-file id, largest maths score, then the remaining output values read left to
-right as text, nulls lowest) and the payload after it. Spark orders struct
-fields left to right with nulls lowest, which is exactly that rule, and the
-aggregate combines rows map-side before the shuffle, so a key repeated many
-times costs one row per map task.
+Validation counts before deduplication, so an invalid row never displaces
+its valid twin. Deduplication is a single aggregate: each key keeps the
+maximum of a struct that lists validity first, then the survivor order
+(latest landing, largest file id, largest maths score, then the remaining
+output values read left to right as text, nulls lowest) and the payload
+after it. Spark orders struct fields left to right with nulls lowest, which
+is exactly that rule: any valid copy beats every invalid one, and a key
+whose best copy is invalid is dropped after the aggregate. Keeping validity
+inside the aggregate rather than filtering first means each score is parsed
+once per row (a filter on parsed values would be evaluated again below the
+projection). The aggregate combines rows map-side before the shuffle, so a
+key repeated many times costs one row per map task; plain null checks on
+raw columns still reach the scan.
 """
 
 from __future__ import annotations
@@ -68,9 +73,12 @@ def parse_rows(
     return raw.select(*cols)
 
 
-def survivor_struct(order: Sequence[str], payload: Sequence[str]) -> Column:
-    """Struct whose maximum is the survivor of a key's copies."""
-    fields = [F.col(c).alias(f"__o{i}") for i, c in enumerate(order)]
+def survivor_struct(
+    order: Sequence[str], payload: Sequence[str], valid: str | None = None
+) -> Column:
+    """Struct whose maximum is the survivor of a key's copies (valid copies first)."""
+    fields = [F.col(valid).alias("__valid")] if valid else []
+    fields += [F.col(c).alias(f"__o{i}") for i, c in enumerate(order)]
     fields.append(F.col(profile.MATHS).alias("__omt"))
     fields += [F.col(c) for c in ("SG_UF_PROVA", "TP_ESCOLA", "Q006")]
     fields += [F.col(c).cast("string").alias(f"__t_{c}") for c in _TEXT_TIEBREAK]
@@ -85,14 +93,19 @@ def keep_survivors(
     carry: Sequence[str] = (),
     key: Sequence[str] = profile.CANDIDATE_KEY,
     keep_order: bool = False,
+    valid_flag: str | None = None,
 ) -> DataFrame:
     """One row per key: the copy that wins the survivor order.
 
-    Returns the key, the six cleaned output values, the carried columns and,
-    with ``keep_order``, the landing columns.
+    With ``valid_flag``, rows are flagged rather than pre-filtered: the best
+    valid copy wins and keys without one are dropped. Returns the key, the
+    six cleaned output values, the carried columns and, with
+    ``keep_order``, the landing columns.
     """
     payload = list(_TEXT_TIEBREAK) + [c for c in carry if c not in order]
-    best = valid.groupBy(*key).agg(F.max(survivor_struct(order, payload)).alias("__s"))
+    best = valid.groupBy(*key).agg(F.max(survivor_struct(order, payload, valid_flag)).alias("__s"))
+    if valid_flag:
+        best = best.where(F.col("__s.__valid"))
     cols = [F.col(k) for k in key]
     if keep_order:
         cols += [F.col(f"__s.__o{i}").alias(c) for i, c in enumerate(order)]
@@ -126,8 +139,8 @@ def clean_records(
         profile.MATHS
     ).isNotNull()
     rows = parse_rows(raw.where(required), order=order, carry=carry)
-    valid = rows.where(F.col("REASON").isNull()).drop("REASON")
-    kept = keep_survivors(valid, order=order, carry=carry, keep_order=keep_order)
+    flagged = rows.withColumn("__ok", F.col("REASON").isNull()).drop("REASON")
+    kept = keep_survivors(flagged, order=order, carry=carry, keep_order=keep_order, valid_flag="__ok")
     kept = add_income_value(kept, income_codes, default=income_default)
     kept = add_region(kept, state_regions)
     out = list(profile.CLEAN_COLUMNS)
@@ -185,16 +198,18 @@ def rejection_counts(
 ) -> DataFrame:
     """Rows per (ANO, REASON): each rejection reason, plus ``kept`` for clean rows.
 
-    Computed from aggregates only: duplicates are the valid rows of a year
-    minus its survivors, so no row-level join is needed.
+    Computed from aggregates only: rows are counted per key and reason
+    first, and duplicates are the valid rows of a year minus its keys, so no
+    row-level join is needed.
     """
     rows = parse_rows(raw, order=order)
-    by_reason = rows.where(F.col("REASON").isNotNull()).groupBy("ANO", "REASON").agg(
-        F.count(F.lit(1)).alias("ROWS")
+    # One pass over the rows: count per key how many copies are valid and
+    # carry the reason of each invalid row in a second small aggregate.
+    per_key = rows.groupBy(*profile.CANDIDATE_KEY, "REASON").agg(F.count(F.lit(1)).alias("n"))
+    by_reason = per_key.where(F.col("REASON").isNotNull()).groupBy("ANO", "REASON").agg(
+        F.sum("n").alias("ROWS")
     )
-    valid = rows.where(F.col("REASON").isNull())
-    per_key = valid.groupBy(*profile.CANDIDATE_KEY).agg(F.count(F.lit(1)).alias("n"))
-    per_year = per_key.groupBy("ANO").agg(
+    per_year = per_key.where(F.col("REASON").isNull()).groupBy("ANO").agg(
         F.count(F.lit(1)).alias("kept"), F.sum("n").alias("valid")
     )
     kept_dup = per_year.select(
