@@ -30,7 +30,12 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-DEFAULT_BUCKETS = 256
+# Range buckets per group. Results are exact for any value; the count only
+# spreads the ordering work: each bucket's window holds about 1/64 of a
+# group's distinct values. Scores with one decimal have at most 10,001
+# distinct values per group, so any count suffices for them; raise it for
+# continuous values with billions of distinct values per group.
+DEFAULT_BUCKETS = 64
 _ALL = "__all_rows"
 
 
@@ -55,7 +60,7 @@ def value_positions(
         F.percentile_approx(value, probs, 10 * buckets).alias("__edges")
     )
     d = d.join(edges, keys).withColumn(
-        "__bucket", F.size(F.filter("__edges", lambda e: e < v))
+        "__bucket", _count_below(F.col("__edges"), v, 0, buckets - 1)
     ).drop("__edges")
     per_bucket = d.groupBy(*keys, "__bucket").agg(
         F.sum("cnt").alias("__bc"), F.sum("__s").alias("__bs")
@@ -84,6 +89,20 @@ def value_positions(
     return out if by else out.drop(_ALL)
 
 
+def _count_below(edges, v, lo: int, hi: int):
+    """Number of the sorted ``edges`` (1-based, ``hi`` of them) that lie below ``v``.
+
+    A binary search unrolled into nested conditions: each value takes about
+    log2(hi) comparisons, all in generated code.
+    """
+    if lo == hi:
+        return F.lit(lo)
+    mid = (lo + hi + 1) // 2
+    return F.when(
+        F.element_at(edges, mid) < v, _count_below(edges, v, mid, hi)
+    ).otherwise(_count_below(edges, v, lo, mid - 1))
+
+
 def exact_quantiles(
     df: DataFrame, by: Sequence[str], value: str, probs: Sequence[float],
     names: Sequence[str], buckets: int = DEFAULT_BUCKETS,

@@ -80,3 +80,30 @@ def test_deciles_within_rank_error(spark, mid_root):
             ranks = [k + 1 for k, x in enumerate(xs) if x == v]
             assert ranks, "value must come from the data"
             assert min(abs(r - target) for r in ranks) <= 0.01 * n
+
+
+@pytest.mark.parametrize("buckets", [1, 2, 7, 64])
+def test_rank_statistics_are_exact_for_any_bucket_count(spark, buckets):
+    from microdata.operators import ranking
+
+    # Made-up values with ties, one hot value and a one-row group.
+    rows = [("a", float(v)) for v in [5, 1, 3, 3, 3, 9, 7, 7, 2, 8]] + [("b", 4.0)] + [("c", 1.0)] * 50 + [("c", 2.0)]
+    df = spark.createDataFrame(rows, "g string, x double")
+    got = {r.g: (r.med, r.q1, r.n) for r in ranking.exact_quantiles(df, ["g"], "x", [0.5, 0.25], ["med", "q1"], buckets).collect()}
+    import statistics
+
+    for g in ("a", "b", "c"):
+        xs = sorted(x for gg, x in rows if gg == g)
+        n = len(xs)
+        h = 0.25 * (n - 1)
+        lo, hi = int(h // 1), int(-(-h // 1))
+        q1 = xs[lo] + (xs[hi] - xs[lo]) * (h - lo)
+        assert got[g] == (statistics.median(xs), q1, n)
+    ranks = {(r.g, r.x): r.RANK for r in ranking.percent_rank(df, ["g"], "x", buckets).collect()}
+    for g, x in rows:
+        assert ranks[(g, x)] == 1 + sum(1 for gg, y in rows if gg == g and y < x)
+    gini = {r.g: r.GINI for r in ranking.gini(df, ["g"], "x", buckets).collect()}
+    for g in ("a", "c"):
+        xs = [x for gg, x in rows if gg == g]
+        want = sum(abs(a - b) for a in xs for b in xs) / (2 * len(xs) ** 2 * (sum(xs) / len(xs)))
+        assert gini[g] == pytest.approx(want, rel=1e-12)
