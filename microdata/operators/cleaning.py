@@ -150,6 +150,23 @@ def clean_records(
     return kept.select(*out)
 
 
+def _raw_reason() -> Column:
+    """Rejection reason that needs no parsing: a required raw column is null."""
+    return (
+        F.when(F.col("NU_INSCRICAO").isNull(), F.lit(MISSING_ID))
+        .when(F.col("SG_UF_PROVA").isNull(), F.lit(MISSING_STATE))
+        .when(F.col(profile.MATHS).isNull(), F.lit(MISSING_MATHS))
+    )
+
+
+def _has_required() -> Column:
+    return (
+        F.col("NU_INSCRICAO").isNotNull()
+        & F.col("SG_UF_PROVA").isNotNull()
+        & F.col(profile.MATHS).isNotNull()
+    )
+
+
 def rejected_rows(
     raw: DataFrame,
     *,
@@ -160,37 +177,36 @@ def rejected_rows(
 ) -> DataFrame:
     """Every raw row that cleaning removes, with ``REASON``, the first rule it fails.
 
-    Invalid rows carry their validation reason. Among the valid copies of a
-    key, every row but the survivor is a ``duplicate``; exact copies of the
-    survivor are told apart by a row id drawn at the scan, which is stable on
-    recomputation because the scan's splits are. The survivor of each key
-    comes from the same map-side-combined aggregate as :func:`clean_records`,
-    and the join back on the key is the only other shuffle.
+    Rows missing a required raw column are listed straight from the scan.
+    The rest are parsed once: their survivors come from the same
+    validity-first aggregate as :func:`clean_records`, and joining them back
+    on the key (null-safe) marks every valid copy but the survivor as a
+    ``duplicate``. Exact copies of a survivor are told apart by a row id drawn
+    at the scan, which is stable on recomputation because the scan's splits
+    are.
     """
     raw_columns = list(raw_columns)
-    tagged = raw.withColumn("__row_id", F.monotonically_increasing_id())
-    carried = [c for c in raw_columns if c not in ("ANO", "NU_INSCRICAO", "NU_ANO")]
+    plain = raw.where(~_has_required()).select(*raw_columns, _raw_reason().alias("REASON"))
+    tagged = raw.where(_has_required()).withColumn("__row_id", F.monotonically_increasing_id())
+    carried = [c for c in raw_columns if c not in ("ANO", "NU_INSCRICAO", "NU_ANO", profile.MATHS)]
     rows = parse_rows(
-        tagged.withColumn("__raw_mt", F.col("NU_NOTA_MT")),
+        tagged.withColumn("__raw_mt", F.col(profile.MATHS)),
         order=order,
-        carry=[c for c in carried if c != "NU_NOTA_MT"] + ["__raw_mt", "__row_id"],
-    )
-    bad = rows.where(F.col("REASON").isNotNull())
-    valid = rows.where(F.col("REASON").isNull())
+        carry=carried + ["__raw_mt", "__row_id"],
+    ).withColumn("__ok", F.col("REASON").isNull())
     key = list(profile.CANDIDATE_KEY)
     survivors = keep_survivors(
-        valid, order=order, carry=["__raw_mt", "__row_id"]
+        rows, order=order, carry=["__raw_mt", "__row_id"], valid_flag="__ok"
     ).select(*[F.col(k).alias(f"__k_{k}") for k in key], F.col("__row_id").alias("__keep_id"))
     same_key = [F.col(k).eqNullSafe(F.col(f"__k_{k}")) for k in key]
-    dup = (
-        valid.join(survivors, same_key, "left")
-        .where(F.col("__keep_id").isNull() | (F.col("__row_id") != F.col("__keep_id")))
-        .withColumn("REASON", F.lit(DUPLICATE))
+    judged = rows.join(survivors, same_key, "left")
+    reason = F.coalesce(
+        F.col("REASON"),
+        F.when(F.col("__keep_id").isNull() | (F.col("__row_id") != F.col("__keep_id")), F.lit(DUPLICATE)),
     )
-    cols = [
-        F.col("__raw_mt").alias(c) if c == "NU_NOTA_MT" else F.col(c) for c in raw_columns
-    ] + [F.col("REASON")]
-    return bad.select(*cols).unionByName(dup.select(*cols))
+    cols = [F.col("__raw_mt").alias(c) if c == profile.MATHS else F.col(c) for c in raw_columns]
+    listed = judged.select(*cols, reason.alias("REASON")).where(F.col("REASON").isNotNull())
+    return plain.unionByName(listed)
 
 
 def rejection_counts(
@@ -198,15 +214,17 @@ def rejection_counts(
 ) -> DataFrame:
     """Rows per (ANO, REASON): each rejection reason, plus ``kept`` for clean rows.
 
-    Computed from aggregates only: rows are counted per key and reason
-    first, and duplicates are the valid rows of a year minus its keys, so no
-    row-level join is needed.
+    Computed from aggregates only. Rows missing a required raw column are
+    counted from the scan without parsing; the rest are parsed once and
+    counted per key and reason, and duplicates are the valid rows of a year
+    minus its keys, so no row-level join is needed.
     """
-    rows = parse_rows(raw, order=order)
-    # One pass over the rows: count per key how many copies are valid and
-    # carry the reason of each invalid row in a second small aggregate.
+    plain = raw.where(~_has_required()).groupBy("ANO", _raw_reason().alias("REASON")).agg(
+        F.count(F.lit(1)).alias("ROWS")
+    )
+    rows = parse_rows(raw.where(_has_required()), order=order)
     per_key = rows.groupBy(*profile.CANDIDATE_KEY, "REASON").agg(F.count(F.lit(1)).alias("n"))
-    by_reason = per_key.where(F.col("REASON").isNotNull()).groupBy("ANO", "REASON").agg(
+    parsed = per_key.where(F.col("REASON").isNotNull()).groupBy("ANO", "REASON").agg(
         F.sum("n").alias("ROWS")
     )
     per_year = per_key.where(F.col("REASON").isNull()).groupBy("ANO").agg(
@@ -224,6 +242,7 @@ def rejection_counts(
             )
         ),
     ).where(F.col("ROWS") > 0)
-    return by_reason.unionByName(kept_dup).select(
+    out = plain.unionByName(parsed).groupBy("ANO", "REASON").agg(F.sum("ROWS").alias("ROWS"))
+    return out.unionByName(kept_dup).select(
         F.col("ANO").cast("int"), F.col("REASON"), F.col("ROWS").cast("bigint")
     )
