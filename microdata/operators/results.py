@@ -80,3 +80,46 @@ def yearly_variation_profile(clean: DataFrame, years: DataFrame) -> DataFrame:
 def clean_record_counts(clean: DataFrame) -> DataFrame:
     """Clean rows per year, plus a total row whose ANO is null."""
     return clean.rollup("ANO").agg(F.count(F.lit(1)).alias("ROWS"))
+
+
+def all_results(clean: DataFrame, years: DataFrame) -> dict[str, DataFrame]:
+    """The five result tables from one pass over the clean rows.
+
+    One grouping-sets aggregate computes every group of every table (state,
+    school type, region, income band, year) in a single scan and shuffle;
+    its output has a few hundred rows and is cached, and each table is a
+    selection of it. Values equal those of the single-table functions.
+    """
+    banded = with_income_band(clean).withColumn("__overall", overall_score())
+    dims = ["ANO", "SG_UF_PROVA", "TP_ESCOLA", "REGIAO", "FAIXA_RENDA"]
+    sets = [
+        [F.col("ANO"), F.col("SG_UF_PROVA")],
+        [F.col("ANO"), F.col("TP_ESCOLA")],
+        [F.col("REGIAO")],
+        [F.col("ANO"), F.col("FAIXA_RENDA")],
+        [F.col("ANO")],
+    ]
+    agg = banded.groupingSets(sets, *dims).agg(
+        F.avg("__overall").alias("MEDIA_GERAL_UF"),
+        F.avg(profile.MATHS).alias("MEDIA_MT"),
+        F.stddev_samp(profile.MATHS).alias("STD_MT"),
+        F.count(F.lit(1)).alias("NUM_ESTUDANTES"),
+        pearson("Q006_VALOR", profile.MATHS).alias("CORR_Q006_MT"),
+        *[F.grouping(d).alias(f"__g_{d}") for d in dims],
+    ).persist()
+
+    def grouped_by(*cols: str) -> DataFrame:
+        cond = None
+        for d in dims:
+            c = F.col(f"__g_{d}") == (0 if d in cols else 1)
+            cond = c if cond is None else cond & c
+        return agg.where(cond)
+
+    per_year = grouped_by("ANO").select("ANO", "CORR_Q006_MT")
+    return {
+        "media_por_uf": grouped_by("ANO", "SG_UF_PROVA").select("ANO", "SG_UF_PROVA", "MEDIA_GERAL_UF"),
+        "correlacao_renda": years.select(F.col("ANO").cast("int")).distinct().join(per_year, "ANO", "left"),
+        "media_por_escola": grouped_by("ANO", "TP_ESCOLA").select("ANO", "TP_ESCOLA", "MEDIA_MT"),
+        "desigualdade_regiao": grouped_by("REGIAO").select("REGIAO", "MEDIA_MT", "STD_MT", "NUM_ESTUDANTES"),
+        "media_por_faixa_renda": grouped_by("ANO", "FAIXA_RENDA").select("ANO", "FAIXA_RENDA", "MEDIA_MT"),
+    }

@@ -49,16 +49,10 @@ def run_pipeline(
     exported = stored.repartition(csv_partitions) if csv_partitions else stored.hint("rebalance")
     sink.write_csv_years(exported, f"{out}/clean_csv")
     requested = spark.createDataFrame([(int(y),) for y in years], "ANO int")
-    tables = [
-        ("media_por_uf", results.mean_by_state(stored)),
-        ("correlacao_renda", results.income_score_correlation(stored, requested)),
-        ("media_por_escola", results.mean_by_school_type(stored)),
-        ("desigualdade_regiao", results.regional_dispersion(stored)),
-        ("media_por_faixa_renda", results.mean_by_income_band(stored)),
-    ]
-    paths = sink.write_results(tables, f"{out}/resultados")
+    tables = results.all_results(stored, requested)
+    paths = sink.write_results(tables.items(), f"{out}/resultados")
     outputs = {"clean_parquet": f"{out}/clean_parquet", "clean_csv": f"{out}/clean_csv"}
-    outputs.update({name: p for (name, _), p in zip(tables, paths)})
+    outputs.update({name: p for name, p in zip(tables, paths)})
     return outputs
 
 

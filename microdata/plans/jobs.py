@@ -93,8 +93,10 @@ def yearly_results_job(
 
     Clean rows are written once as year-partitioned Parquet and as per-year
     CSV; the results are computed from the stored Parquet, never from the
-    raw text, and each overwrites its folder, so a rerun gives the same
-    outputs. Returns one row per result table with its row count.
+    raw text, in one grouping-sets pass whose small output feeds all five
+    tables, and each overwrites its folder, so a rerun gives the same
+    outputs. Returns one row per result table with its row count (counted
+    on the cached aggregate, not by rereading the tables).
     """
     folder = out or work_folder(spark, "yearly-job")
     raw = raw_records(spark, root)
@@ -111,18 +113,7 @@ def yearly_results_job(
         requested = spark.createDataFrame([(int(y),) for y in years], "ANO int")
     else:
         requested = raw.select("ANO").distinct()
-    tables = [
-        ("media_por_uf", results.mean_by_state(stored)),
-        ("correlacao_renda", results.income_score_correlation(stored, requested)),
-        ("media_por_escola", results.mean_by_school_type(stored)),
-        ("desigualdade_regiao", results.regional_dispersion(stored)),
-        ("media_por_faixa_renda", results.mean_by_income_band(stored)),
-    ]
-    paths = sink.write_results(tables, f"{folder}/resultados")
-    counts = None
-    for (name, _), path in zip(tables, paths):
-        c = spark.read.parquet(path).groupBy().agg(F.count(F.lit(1)).alias("ROWS")).select(
-            F.lit(name).alias("RESULT"), F.col("ROWS")
-        )
-        counts = c if counts is None else counts.unionByName(c)
-    return counts
+    tables = results.all_results(stored, requested)
+    sink.write_results(tables.items(), f"{folder}/resultados")
+    counts = [(name, df.count()) for name, df in tables.items()]
+    return spark.createDataFrame(counts, "RESULT string, ROWS bigint")

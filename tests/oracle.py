@@ -72,6 +72,10 @@ def _sortable(x):
     return (2, 0, str(x))
 
 
+def spark_rows(df) -> list[tuple]:
+    return [tuple(_norm(x) for x in r) for r in df.collect()]
+
+
 def compare(spark_df, con, sql: str, rel: float = 1e-9, key_cols: int | None = None):
     """Assert the Spark DataFrame holds the same rows as the DuckDB statement."""
     actual = [tuple(_norm(x) for x in r) for r in spark_df.collect()]

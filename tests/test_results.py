@@ -26,3 +26,23 @@ def test_result_matches_sql(spark, mid_root, name):
 def test_result_matches_sql_on_odd_rows(spark, odd_root, name):
     df = getattr(results, name)(spark, odd_root)
     compare(df, duck(odd_root), statement(name), rel=1e-9)
+
+
+def test_one_pass_results_equal_single_tables(spark, odd_root):
+    from microdata.operators import results as ops
+    from microdata.plans.common import clean_rows, raw_records
+    from tests.oracle import assert_same_rows, spark_rows
+
+    clean = clean_rows(spark, odd_root)
+    years = raw_records(spark, odd_root).select("ANO").distinct()
+    together = ops.all_results(clean, years)
+    single = {
+        "media_por_uf": ops.mean_by_state(clean),
+        "correlacao_renda": ops.income_score_correlation(clean, years),
+        "media_por_escola": ops.mean_by_school_type(clean),
+        "desigualdade_regiao": ops.regional_dispersion(clean),
+        "media_por_faixa_renda": ops.mean_by_income_band(clean),
+    }
+    for name, df in single.items():
+        assert together[name].columns == df.columns
+        assert_same_rows(spark_rows(together[name]), spark_rows(df), rel=1e-9)
