@@ -40,10 +40,9 @@ def held_out(key: Sequence[str], percent: int = 20, seed: int = 17) -> Column:
 
 
 def _categorical_stages(columns: Sequence[str]):
-    stages, encoded = [], []
-    for c in columns:
-        stages.append(StringIndexer(inputCol=f"{c}__s", outputCol=f"{c}__i", handleInvalid="keep"))
-        encoded.append(f"{c}__i")
+    """Index every categorical column in one pass over the data, then one-hot encode."""
+    encoded = [f"{c}__i" for c in columns]
+    stages = [StringIndexer(inputCols=[f"{c}__s" for c in columns], outputCols=encoded, handleInvalid="keep")]
     onehot = [f"{c}__v" for c in columns]
     stages.append(OneHotEncoder(inputCols=encoded, outputCols=onehot, handleInvalid="keep"))
     return stages, onehot

@@ -9,6 +9,12 @@ from pyspark.sql import DataFrame, SparkSession
 from microdata.operators.cleaning import clean_records
 from microdata.session import read_table
 
+# Session setting naming a stored clean table (written by the clean store
+# job). When set, analyses that need only clean columns read it instead of
+# cleaning the raw rows again: raw text is parsed once, later reads use the
+# store and prune its year partitions.
+CLEAN_STORE_SETTING = "microdata.clean.store"
+
 
 def raw_records(spark: SparkSession, root: str) -> DataFrame:
     """Raw candidate rows, all file columns as text."""
@@ -26,7 +32,16 @@ def state_regions(spark: SparkSession, root: str) -> DataFrame:
 def clean_rows(
     spark: SparkSession, root: str, carry: Sequence[str] = (), keep_order: bool = False
 ) -> DataFrame:
-    """The clean yearly table of every year, optionally with raw columns carried along."""
+    """The clean yearly table of every year, optionally with raw columns carried along.
+
+    Reads the stored clean table named by the ``microdata.clean.store``
+    session setting when one is set and no raw column is carried.
+    """
+    store = spark.conf.get(CLEAN_STORE_SETTING, None)
+    if store and not carry and not keep_order:
+        from microdata.sinks.store import read_store
+
+        return read_store(spark, store)
     return clean_records(
         raw_records(spark, root),
         income_codes(spark, root),

@@ -9,6 +9,7 @@ from microdata import profile
 from microdata.operators import models
 from microdata.operators.lookups import add_income_value, is_known_state
 from microdata.plans.common import clean_rows, income_codes, state_regions
+from microdata.session import materialize
 
 SCORE_FEATURES = ("ANO", "SG_UF_PROVA", "TP_ESCOLA", "Q006", "Q001", "Q002")
 INCOME_FEATURES = ("ANO", "SG_UF_PROVA", "TP_ESCOLA", "Q001", "Q002", "Q025", "TP_SEXO", "TP_COR_RACA")
@@ -22,7 +23,10 @@ def maths_score_model(spark: SparkSession, root: str, test_percent: int = 20) ->
     evaluated per year on the rest: RMSE, MAE and R2, against the RMSE of
     predicting the year's training mean.
     """
-    clean = clean_rows(spark, root, carry=["Q001", "Q002"])
+    clean = clean_rows(spark, root, carry=["Q001", "Q002"]).select(
+        *profile.CANDIDATE_KEY, *[c for c in SCORE_FEATURES if c != "ANO"], "Q006_VALOR", profile.MATHS
+    )
+    clean = materialize(spark, clean, "score-model-input")
     test = models.held_out(profile.CANDIDATE_KEY, test_percent)
     return models.score_model_accuracy(
         clean, SCORE_FEATURES, ["Q006_VALOR"], profile.MATHS, ["ANO"], test
@@ -45,15 +49,22 @@ def state_score_clusters(spark: SparkSession, root: str, k: int = 4) -> DataFram
         return F.when(~F.isnan(v) & v.between(0, 1000), v)
 
     per_year = clean.groupBy("SG_UF_PROVA", "REGIAO", "ANO").agg(
-        *[F.avg(valid(c)).alias(c) for c in profile.SCORE_COLUMNS]
+        *[F.sum(valid(c)).alias(f"__s_{c}") for c in profile.SCORE_COLUMNS],
+        *[F.count(valid(c)).alias(f"__n_{c}") for c in profile.SCORE_COLUMNS],
+        F.count(F.lit(1)).alias("__rows"),
     )
+    per_year = materialize(spark, per_year, "state-profiles")
     years = sorted(r[0] for r in per_year.select("ANO").distinct().collect())
-    wide = per_year.groupBy("SG_UF_PROVA", "REGIAO").pivot("ANO", years).agg(
+    means = per_year.select(
+        "SG_UF_PROVA", "REGIAO", "ANO",
+        *[(F.col(f"__s_{c}") / F.col(f"__n_{c}")).alias(c) for c in profile.SCORE_COLUMNS],
+    )
+    wide = means.groupBy("SG_UF_PROVA", "REGIAO").pivot("ANO", years).agg(
         *[F.first(c).alias(c) for c in profile.SCORE_COLUMNS]
     )
-    pooled = clean.groupBy("SG_UF_PROVA").agg(
-        *[F.avg(valid(c)).alias(f"MEDIA_{c[-2:]}") for c in profile.SCORE_COLUMNS],
-        F.count(F.lit(1)).alias("NUM_ESTUDANTES"),
+    pooled = per_year.groupBy("SG_UF_PROVA").agg(
+        *[(F.sum(f"__s_{c}") / F.sum(f"__n_{c}")).alias(f"MEDIA_{c[-2:]}") for c in profile.SCORE_COLUMNS],
+        F.sum("__rows").alias("NUM_ESTUDANTES"),
     )
     features = [f"{y}_{c}" for y in years for c in profile.SCORE_COLUMNS] if len(years) > 1 else [
         f"{c}" for c in profile.SCORE_COLUMNS
@@ -78,6 +89,7 @@ def income_code_imputation(spark: SparkSession, root: str) -> DataFrame:
     driven by the scores themselves. Rows with a known code keep it.
     """
     clean = clean_rows(spark, root, carry=["Q001", "Q002", "Q025", "TP_SEXO", "TP_COR_RACA"])
+    clean = materialize(spark, clean, "imputation-input")
     codes = income_codes(spark, root)
     known_codes = codes.select(F.col("Q006").alias("__code"), F.lit(True).alias("__known"))
     tagged = clean.join(known_codes, clean["Q006"] == known_codes["__code"], "left").drop("__code")

@@ -78,3 +78,26 @@ def test_yearly_job_with_year_list(spark, mid_root):
     out = tempfile.mkdtemp(prefix="job-")
     got = {r.RESULT: r.ROWS for r in jobs.yearly_results_job(spark, mid_root, years=[2020, 2023, 2030], out=out).collect()}
     assert got["correlacao_renda"] == 3
+
+
+def test_analyses_read_the_clean_store_when_set(spark, mid_root):
+    from microdata.plans.common import CLEAN_STORE_SETTING
+    from tests.oracle import assert_same_rows, spark_rows
+
+    out = tempfile.mkdtemp(prefix="store-")
+    jobs.store_clean_years(spark, mid_root, out=out)
+    direct = spark_rows(results.mean_by_state(spark, mid_root))
+    spark.conf.set(CLEAN_STORE_SETTING, out)
+    try:
+        df = results.mean_by_state(spark, mid_root)
+        import contextlib
+        import io
+
+        text = io.StringIO()
+        with contextlib.redirect_stdout(text):
+            df.explain("formatted")
+        plan = text.getvalue()
+        assert "exam_records" not in plan and out in plan
+        assert_same_rows(spark_rows(df), direct)
+    finally:
+        spark.conf.unset(CLEAN_STORE_SETTING)
