@@ -1,6 +1,6 @@
 """Constants of the exam microdata: columns, code lists, bounds and bands.
 
-Every operator takes these as default arguments, so another survey with the
+Every operator takes these as default arguments, so another exam with the
 same shape can pass its own.
 """
 

@@ -1,6 +1,6 @@
 """The yearly job from landed files to result tables, and its command line.
 
-    python -m microdata.pipeline INPUT_ROOT OUTPUT_ROOT 2020 2021 2023
+    python -m microdata.yearly_job INPUT_ROOT OUTPUT_ROOT 2020 2021 2023
 
 reads ``INPUT_ROOT/<year>/**/MICRODADOS_*.csv`` (``;``-delimited,
 ISO-8859-1), cleans every year, writes the clean rows once as Parquet
@@ -24,7 +24,7 @@ from microdata.sinks import store as sink
 from microdata.sources.csv_files import read_yearly_files
 
 
-def run_pipeline(
+def run_yearly_job(
     spark: SparkSession,
     input_root: str,
     output_root: str,
@@ -68,7 +68,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     parser.add_argument("years", nargs="+", type=int)
     args = parser.parse_args(argv)
     spark = SparkSession.builder.appName("microdata-yearly-job").getOrCreate()
-    for name, path in run_pipeline(spark, args.input_root, args.output_root, args.years).items():
+    for name, path in run_yearly_job(spark, args.input_root, args.output_root, args.years).items():
         print(f"{name}\t{path}")
 
 

@@ -16,7 +16,7 @@ SCORE_TEXTS = [
 ]
 
 
-def reference_parse(text):
+def grammar_parse(text):
     """The score rule written out in Python, for comparison."""
     if text is None:
         return None
@@ -37,7 +37,7 @@ def test_parse_score_follows_the_decimal_grammar(spark):
     df = spark.createDataFrame([(t,) for t in SCORE_TEXTS] + [(None,)], "t string")
     got = {r.t: r.v for r in df.select("t", parse_score("t").alias("v")).collect()}
     for t in SCORE_TEXTS + [None]:
-        want = reference_parse(t)
+        want = grammar_parse(t)
         v = got[t]
         if want is None:
             assert v is None, (t, v)

@@ -7,7 +7,7 @@ import tempfile
 import pytest
 from pyspark.sql import functions as F
 
-from microdata.pipeline import read_results, run_pipeline
+from microdata.yearly_job import read_results, run_yearly_job
 
 HEADER = "NU_INSCRICAO;NU_ANO;SG_UF_PROVA;TP_ESCOLA;Q006;NU_NOTA_CN;NU_NOTA_CH;NU_NOTA_LC;NU_NOTA_MT"
 
@@ -46,7 +46,7 @@ def sample_run(spark):
             lines.append(f"{200000000000 + n};{year};{st};{sch};{q};{cn};{ch};{lc};{mt}")
         write_year(root, year, lines)
     out = tempfile.mkdtemp(prefix="samples-out-")
-    run_pipeline(spark, root, out, [2020, 2021, 2023])
+    run_yearly_job(spark, root, out, [2020, 2021, 2023])
     return out
 
 
@@ -120,7 +120,7 @@ def dirty_run(spark):
     root = tempfile.mkdtemp(prefix="dirty-")
     write_year(root, 2020, DIRTY, header=DIRTY_HEADER, nested="nested/DADOS")
     out = tempfile.mkdtemp(prefix="dirty-out-")
-    run_pipeline(spark, root, out, [2020])
+    run_yearly_job(spark, root, out, [2020])
     return out
 
 
@@ -161,7 +161,7 @@ def test_degenerate_years_get_null_correlation(spark):
     write_year(root, 2022, ["1;2022;SP;2;A;500;500;500;500", "2;2022;SP;2;B;500;500;500;500"])
     write_year(root, 2023, [])
     out = tempfile.mkdtemp(prefix="degenerate-out-")
-    run_pipeline(spark, root, out, [2020, 2021, 2022, 2023])
+    run_yearly_job(spark, root, out, [2020, 2021, 2022, 2023])
     corr = {r.ANO: r.CORR_Q006_MT for r in read_results(spark, out, "correlacao_renda").collect()}
     assert corr == {2020: None, 2021: None, 2022: None, 2023: None}
 
@@ -172,7 +172,7 @@ def test_reordered_headers_and_case_rules(spark):
     reordered = "NU_NOTA_MT;Q006;TP_ESCOLA;SG_UF_PROVA;NU_ANO;NU_INSCRICAO;NU_NOTA_LC;NU_NOTA_CH;NU_NOTA_CN;EXTRA"
     write_year(root, 2021, ["600;C;3;sp;2021;2;510;520;530;x"], header=reordered)
     out = tempfile.mkdtemp(prefix="reordered-out-")
-    run_pipeline(spark, root, out, [2020, 2021])
+    run_yearly_job(spark, root, out, [2020, 2021])
     clean = {r.ANO: r for r in spark.read.parquet(f"{out}/clean_parquet").collect()}
     assert clean[2020].Q006_VALOR == 0 and clean[2020].Q006 == "a"
     assert clean[2021].REGIAO == "Indefinido" and clean[2021].NU_NOTA_MT == 600.0 and clean[2021].NU_NOTA_CN == 530.0
@@ -183,9 +183,9 @@ def test_rerun_gives_the_same_outputs(spark, sample_run):
     for year, rows in SAMPLES.items():
         write_year(root, year, [f"{i};{year};{r[0]};{r[1]};{r[2]};{r[3]};{r[4]};{r[5]};{r[6]}" for i, r in enumerate(rows)])
     out = tempfile.mkdtemp(prefix="rerun-out-")
-    run_pipeline(spark, root, out, [2020, 2021, 2023])
+    run_yearly_job(spark, root, out, [2020, 2021, 2023])
     first = read_results(spark, out, "media_por_uf").collect()
-    run_pipeline(spark, root, out, [2020, 2021, 2023])
+    run_yearly_job(spark, root, out, [2020, 2021, 2023])
     second = read_results(spark, out, "media_por_uf").collect()
     assert sorted(first) == sorted(second)
     assert spark.read.parquet(f"{out}/clean_parquet").count() == 15
