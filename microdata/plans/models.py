@@ -104,3 +104,28 @@ def income_code_imputation(spark: SparkSession, root: str) -> DataFrame:
         "ANO", "NU_INSCRICAO", "NU_ANO", "SG_UF_PROVA", "Q006", "Q006_VALOR",
         "Q006_IMPUTADO", "Q006_VALOR_IMPUTADO", "IMPUTADO", profile.MATHS,
     )
+
+
+def income_score_correlation_imputed(spark: SparkSession, root: str) -> DataFrame:
+    """Per file year: the income to maths correlation with missing codes as 0 and as imputed.
+
+    One row for every year of the raw rows. ``CORR_ZERO`` is the usual
+    result (missing, sentinel and unmapped codes valued 0), ``CORR_IMPUTADA``
+    uses the imputed codes instead, ``N`` is the clean row count and
+    ``N_IMPUTADOS`` the rows whose code was imputed.
+    """
+    from microdata.operators.stats import pearson
+    from microdata.plans.common import raw_records
+
+    filled = income_code_imputation(spark, root)
+    per_year = filled.groupBy("ANO").agg(
+        pearson("Q006_VALOR", profile.MATHS).alias("CORR_ZERO"),
+        pearson("Q006_VALOR_IMPUTADO", profile.MATHS).alias("CORR_IMPUTADA"),
+        F.count(F.lit(1)).alias("N"),
+        F.count(F.when(F.col("IMPUTADO"), 1)).alias("N_IMPUTADOS"),
+    )
+    years = raw_records(spark, root).select("ANO").distinct()
+    return years.join(per_year, "ANO", "left").select(
+        "ANO", "CORR_ZERO", "CORR_IMPUTADA",
+        F.coalesce("N", F.lit(0)).alias("N"), F.coalesce("N_IMPUTADOS", F.lit(0)).alias("N_IMPUTADOS"),
+    )

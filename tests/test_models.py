@@ -75,3 +75,20 @@ def test_imputation_model_beats_the_code_frequencies_on_held_out_rows(spark, mid
     m = sum(r["count"] for r in held_counts)
     prior_loss = -sum(r["count"] * math.log(freq[r.Q006]) for r in held_counts) / m
     assert model_loss < prior_loss
+
+
+def test_imputed_correlation_matches_direct_computation(spark, mid_root):
+    import math
+
+    from microdata.plans import results
+
+    got = {r.ANO: r for r in models.income_score_correlation_imputed(spark, mid_root).collect()}
+    zero = {r.ANO: r.CORR_Q006_MT for r in results.income_score_correlation(spark, mid_root).collect()}
+    assert set(got) == set(zero)
+    filled = models.income_code_imputation(spark, mid_root).toPandas()
+    for year, r in got.items():
+        assert r.CORR_ZERO == zero[year] or math.isclose(r.CORR_ZERO, zero[year], rel_tol=1e-9)
+        grp = filled[filled["ANO"] == year]
+        assert r.N == len(grp) and r.N_IMPUTADOS == int(grp["IMPUTADO"].sum())
+        want = grp["Q006_VALOR_IMPUTADO"].astype(float).corr(grp["NU_NOTA_MT"])
+        assert math.isclose(r.CORR_IMPUTADA, want, rel_tol=1e-6)
