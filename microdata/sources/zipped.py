@@ -58,7 +58,8 @@ def archive_lines(spark: SparkSession, files: DataFrame, landing_root: str) -> D
     ``landing_root``. Archives without a data member are skipped and never
     opened. The archive list is repartitioned to one archive per task (up
     to the session's parallelism times four) by an explicit count, which
-    adaptive execution keeps.
+    adaptive execution keeps; the lines read are then rebalanced so that a
+    large archive does not leave all later work in one task.
     """
     resolved = landing.resolve_files(
         files.where(F.lower(F.col("FILE_FORMAT")) == "zip")
@@ -69,7 +70,11 @@ def archive_lines(spark: SparkSession, files: DataFrame, landing_root: str) -> D
         "DATA_MEMBER",
     )
     n = max(1, min(paths.count(), spark.sparkContext.defaultParallelism * 4))
-    return paths.repartition(n, "FILE_ID").mapInPandas(_member_lines, LINE_SCHEMA)
+    lines = paths.repartition(n, "FILE_ID").mapInPandas(_member_lines, LINE_SCHEMA)
+    # An archive cannot be split, so one task emits all of its lines; the
+    # rebalance lets adaptive execution split an oversized archive's output
+    # (and merge small ones) before parsing continues in parallel.
+    return lines.hint("rebalance")
 
 
 def read_zipped_deliveries(spark: SparkSession, files: DataFrame, landing_root: str) -> DataFrame:
