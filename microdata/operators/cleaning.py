@@ -130,7 +130,9 @@ def clean_records(
 
     ``raw`` holds ``ANO``, the landing columns named by ``order`` and the nine
     used text columns; other columns are ignored unless named in ``carry``,
-    in which case each clean row takes them from its surviving raw row.
+    in which case each clean row takes them from its surviving raw row, and
+    copies equal in every output value are told apart by the raw text
+    columns in file order (largest first, nulls lowest).
     Missing, sentinel and unmapped income codes get ``income_default``.
     """
     # Plain null checks on the raw columns reach the Parquet scan as pushed
@@ -138,15 +140,28 @@ def clean_records(
     required = F.col("NU_INSCRICAO").isNotNull() & F.col("SG_UF_PROVA").isNotNull() & F.col(
         profile.MATHS
     ).isNotNull()
-    rows = parse_rows(raw.where(required), order=order, carry=carry)
+    src = raw.where(required)
+    carried = [c for c in carry if c not in order]
+    payload: list[str] = []
+    if carried:
+        # Copies equal in every output value may differ in carried columns;
+        # the raw row's text columns, in file order, decide between them.
+        tiebreak = [c for c in profile.RAW_TEXT_COLUMNS if c in raw.columns]
+        src = src.select("*", *[F.col(c).alias(f"__r_{c}") for c in tiebreak])
+        payload = [f"__r_{c}" for c in tiebreak]
+        payload += [c for c in carried if c not in tiebreak]
+    rows = parse_rows(src, order=order, carry=payload)
     flagged = rows.withColumn("__ok", F.col("REASON").isNull()).drop("REASON")
-    kept = keep_survivors(flagged, order=order, carry=carry, keep_order=keep_order, valid_flag="__ok")
+    kept = keep_survivors(flagged, order=order, carry=payload, keep_order=keep_order, valid_flag="__ok")
+    kept = kept.select(
+        "*", *[F.col(f"__r_{c}").alias(c) for c in carried if f"__r_{c}" in payload]
+    )
     kept = add_income_value(kept, income_codes, default=income_default)
     kept = add_region(kept, state_regions)
     out = list(profile.CLEAN_COLUMNS)
     if keep_order:
         out += list(order)
-    out += [c for c in carry if c not in out]
+    out += [c for c in carried if c not in out]
     return kept.select(*out)
 
 

@@ -107,3 +107,15 @@ def test_rank_statistics_are_exact_for_any_bucket_count(spark, buckets):
         xs = [x for gg, x in rows if gg == g]
         want = sum(abs(a - b) for a in xs for b in xs) / (2 * len(xs) ** 2 * (sum(xs) / len(xs)))
         assert gini[g] == pytest.approx(want, rel=1e-12)
+
+
+@pytest.mark.parametrize(
+    "module,name",
+    [(comparisons, "internet_access_gap"), (breakdowns, "mean_by_parent_education"),
+     (breakdowns, "mean_by_sex_and_race"), (breakdowns, "municipality_means"),
+     (breakdowns, "top_municipalities_by_state"), (breakdowns, "essay_score_distribution")],
+    ids=lambda x: x if isinstance(x, str) else "",
+)
+def test_carried_columns_follow_the_full_survivor_order(spark, odd_root, module, name):
+    """Copies equal in every output value but not in carried columns pick the same survivor."""
+    compare(getattr(module, name)(spark, odd_root), duck(odd_root), statement(name), rel=1e-7)
