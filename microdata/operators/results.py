@@ -82,16 +82,15 @@ def clean_record_counts(clean: DataFrame) -> DataFrame:
     return clean.rollup("ANO").agg(F.count(F.lit(1)).alias("ROWS"))
 
 
-def all_results(clean: DataFrame, years: DataFrame) -> dict[str, DataFrame]:
-    """The five result tables from one pass over the clean rows.
+def results_aggregate(clean: DataFrame) -> DataFrame:
+    """Every group of the five result tables, from one pass over the clean rows.
 
-    One grouping-sets aggregate computes every group of every table (state,
-    school type, region, income band, year) in a single scan and shuffle;
-    its output has a few hundred rows and is cached, and each table is a
-    selection of it. Values equal those of the single-table functions.
+    One grouping-sets aggregate computes the groups of every table (state,
+    school type, region, income band, year) in a single scan and shuffle.
+    Its output has a few hundred rows; callers that write several tables
+    from it persist it first and unpersist it afterwards.
     """
     banded = with_income_band(clean).withColumn("__overall", overall_score())
-    dims = ["ANO", "SG_UF_PROVA", "TP_ESCOLA", "REGIAO", "FAIXA_RENDA"]
     sets = [
         [F.col("ANO"), F.col("SG_UF_PROVA")],
         [F.col("ANO"), F.col("TP_ESCOLA")],
@@ -99,18 +98,28 @@ def all_results(clean: DataFrame, years: DataFrame) -> dict[str, DataFrame]:
         [F.col("ANO"), F.col("FAIXA_RENDA")],
         [F.col("ANO")],
     ]
-    agg = banded.groupingSets(sets, *dims).agg(
+    return banded.groupingSets(sets, *_DIMS).agg(
         F.avg("__overall").alias("MEDIA_GERAL_UF"),
         F.avg(profile.MATHS).alias("MEDIA_MT"),
         F.stddev_samp(profile.MATHS).alias("STD_MT"),
         F.count(F.lit(1)).alias("NUM_ESTUDANTES"),
         pearson("Q006_VALOR", profile.MATHS).alias("CORR_Q006_MT"),
-        *[F.grouping(d).alias(f"__g_{d}") for d in dims],
-    ).persist()
+        *[F.grouping(d).alias(f"__g_{d}") for d in _DIMS],
+    )
+
+
+_DIMS = ("ANO", "SG_UF_PROVA", "TP_ESCOLA", "REGIAO", "FAIXA_RENDA")
+
+
+def split_results(agg: DataFrame, years: DataFrame) -> dict[str, DataFrame]:
+    """The five result tables as selections of :func:`results_aggregate`'s output.
+
+    Values equal those of the single-table functions.
+    """
 
     def grouped_by(*cols: str) -> DataFrame:
         cond = None
-        for d in dims:
+        for d in _DIMS:
             c = F.col(f"__g_{d}") == (0 if d in cols else 1)
             cond = c if cond is None else cond & c
         return agg.where(cond)
@@ -123,3 +132,20 @@ def all_results(clean: DataFrame, years: DataFrame) -> dict[str, DataFrame]:
         "desigualdade_regiao": grouped_by("REGIAO").select("REGIAO", "MEDIA_MT", "STD_MT", "NUM_ESTUDANTES"),
         "media_por_faixa_renda": grouped_by("ANO", "FAIXA_RENDA").select("ANO", "FAIXA_RENDA", "MEDIA_MT"),
     }
+
+
+def write_all_results(clean: DataFrame, years: DataFrame, folder: str) -> dict[str, int]:
+    """Write the five result tables under ``folder`` from one pass; returns their row counts.
+
+    The small aggregate is cached while the tables are written and counted,
+    then released.
+    """
+    from microdata.sinks.store import write_results
+
+    agg = results_aggregate(clean).persist()
+    try:
+        tables = split_results(agg, years)
+        write_results(tables.items(), folder)
+        return {name: df.count() for name, df in tables.items()}
+    finally:
+        agg.unpersist()

@@ -113,7 +113,5 @@ def yearly_results_job(
         requested = spark.createDataFrame([(int(y),) for y in years], "ANO int")
     else:
         requested = raw.select("ANO").distinct()
-    tables = results.all_results(stored, requested)
-    sink.write_results(tables.items(), f"{folder}/resultados")
-    counts = [(name, df.count()) for name, df in tables.items()]
-    return spark.createDataFrame(counts, "RESULT string, ROWS bigint")
+    counts = results.write_all_results(stored, requested, f"{folder}/resultados")
+    return spark.createDataFrame(list(counts.items()), "RESULT string, ROWS bigint")

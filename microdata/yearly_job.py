@@ -18,6 +18,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from microdata import profile
 from microdata.operators import cleaning, results
 from microdata.operators.lookups import income_code_table, state_region_table
 from microdata.sinks import store as sink
@@ -49,10 +50,9 @@ def run_yearly_job(
     exported = stored.repartition(csv_partitions) if csv_partitions else stored.hint("rebalance")
     sink.write_csv_years(exported, f"{out}/clean_csv")
     requested = spark.createDataFrame([(int(y),) for y in years], "ANO int")
-    tables = results.all_results(stored, requested)
-    paths = sink.write_results(tables.items(), f"{out}/resultados")
+    results.write_all_results(stored, requested, f"{out}/resultados")
     outputs = {"clean_parquet": f"{out}/clean_parquet", "clean_csv": f"{out}/clean_csv"}
-    outputs.update({name: p for name, p in zip(tables, paths)})
+    outputs.update({name: f"{out}/resultados/{name}" for name in profile.RESULT_TABLES})
     return outputs
 
 

@@ -35,7 +35,8 @@ def test_one_pass_results_equal_single_tables(spark, odd_root):
 
     clean = clean_rows(spark, odd_root)
     years = raw_records(spark, odd_root).select("ANO").distinct()
-    together = ops.all_results(clean, years)
+    agg = ops.results_aggregate(clean).persist()
+    together = ops.split_results(agg, years)
     single = {
         "media_por_uf": ops.mean_by_state(clean),
         "correlacao_renda": ops.income_score_correlation(clean, years),
