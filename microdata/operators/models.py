@@ -26,7 +26,6 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from microdata import profile
 
 # Stand-in categories for a missing and an empty answer, so that both are
 # levels of their own (MLlib cannot name an empty level).

@@ -1,5 +1,4 @@
 import pytest
-from pyspark.sql import functions as F
 
 from microdata.plans import breakdowns, comparisons, distributions
 from microdata.plans.sql import statement

@@ -1,8 +1,6 @@
 import math
 import re
 
-import pytest
-from pyspark.sql import functions as F
 
 from microdata import profile
 from microdata.functions import FLOAT_GRAMMAR, clear_sentinels, income_band, normalise_name, parse_score

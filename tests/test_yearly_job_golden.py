@@ -1,11 +1,9 @@
 """The file-to-results job on small delivery files written by the tests."""
 
-import math
 import os
 import tempfile
 
 import pytest
-from pyspark.sql import functions as F
 
 from microdata.yearly_job import read_results, run_yearly_job
 
