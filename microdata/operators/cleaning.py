@@ -131,7 +131,7 @@ def clean_records(
     ``raw`` holds ``ANO``, the landing columns named by ``order`` and the nine
     used text columns; other columns are ignored unless named in ``carry``,
     in which case each clean row takes them from its surviving raw row, and
-    copies equal in every output value are told apart by the raw text
+    copies equal in every output value are told apart by the carried
     columns in file order (largest first, nulls lowest).
     Missing, sentinel and unmapped income codes get ``income_default``.
     """
@@ -145,8 +145,10 @@ def clean_records(
     payload: list[str] = []
     if carried:
         # Copies equal in every output value may differ in carried columns;
-        # the raw row's text columns, in file order, decide between them.
-        tiebreak = [c for c in profile.RAW_TEXT_COLUMNS if c in raw.columns]
+        # those columns, in file order, decide between them. Copies equal in
+        # the carried columns too give the same output whichever survives,
+        # so no other raw column needs to travel through the shuffle.
+        tiebreak = [c for c in profile.RAW_TEXT_COLUMNS if c in carried]
         src = src.select("*", *[F.col(c).alias(f"__r_{c}") for c in tiebreak])
         payload = [f"__r_{c}" for c in tiebreak]
         payload += [c for c in carried if c not in tiebreak]

@@ -2,8 +2,8 @@
 -- read as a decimal float (or nan / inf); income sentinels cleared;
 -- rows without id, state or a maths score in [0, 1000] dropped; one
 -- survivor per (ANO, NU_INSCRICAO, NU_ANO) by landing order, maths score,
--- then the remaining output values as text, then the raw text columns in
--- file order, nulls lowest.
+-- then the remaining output values as text, then the carried raw columns
+-- (those a statement names after "-- carry:") in file order, nulls lowest.
 scored AS (
   SELECT *,
     CASE WHEN regexp_full_match(replace(replace(NU_NOTA_CN, '"', ''), ',', '.'), '\s*([+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?|(?i:nan|[+-]?inf|[+-]?infinity))\s*')
@@ -30,15 +30,7 @@ ranked AS (
     ORDER BY LANDED_AT DESC NULLS LAST, FILE_ID DESC NULLS LAST, MT DESC,
              SG_UF_PROVA DESC NULLS LAST, TP_ESCOLA DESC NULLS LAST, Q006_CLEAN DESC NULLS LAST,
              CAST(CN AS VARCHAR) DESC NULLS LAST, CAST(CH AS VARCHAR) DESC NULLS LAST,
-             CAST(LC AS VARCHAR) DESC NULLS LAST,
-             NU_INSCRICAO DESC NULLS LAST, NU_ANO DESC NULLS LAST, TP_FAIXA_ETARIA DESC NULLS LAST,
-             TP_SEXO DESC NULLS LAST, TP_COR_RACA DESC NULLS LAST, TP_ESCOLA DESC NULLS LAST,
-             CO_MUNICIPIO_PROVA DESC NULLS LAST, NO_MUNICIPIO_PROVA DESC NULLS LAST,
-             SG_UF_PROVA DESC NULLS LAST, TP_PRESENCA_MT DESC NULLS LAST, CO_PROVA_MT DESC NULLS LAST,
-             NU_NOTA_CN DESC NULLS LAST, NU_NOTA_CH DESC NULLS LAST, NU_NOTA_LC DESC NULLS LAST,
-             NU_NOTA_MT DESC NULLS LAST, NU_NOTA_REDACAO DESC NULLS LAST, TX_RESPOSTAS_MT DESC NULLS LAST,
-             TX_GABARITO_MT DESC NULLS LAST, Q001 DESC NULLS LAST, Q002 DESC NULLS LAST,
-             Q006 DESC NULLS LAST, Q025 DESC NULLS LAST) AS rn
+             CAST(LC AS VARCHAR) DESC NULLS LAST /*carried*/) AS rn
   FROM valid
 ),
 clean_full AS (

@@ -1,4 +1,5 @@
 -- uses: clean
+-- carry: Q025
 SELECT CAST(ANO AS INTEGER) AS ANO,
        avg(NU_NOTA_MT) FILTER (WHERE Q025 = 'A') AS MEDIA_SEM,
        avg(NU_NOTA_MT) FILTER (WHERE Q025 = 'B') AS MEDIA_COM,

@@ -1,4 +1,5 @@
 -- uses: clean
+-- carry: Q001, Q002
 WITH pairs AS (
   SELECT ANO, 'Q001' AS QUESTAO, Q001 AS RESPOSTA, NU_NOTA_MT FROM clean_full
   UNION ALL

@@ -1,4 +1,5 @@
 -- uses: clean
+-- carry: CO_MUNICIPIO_PROVA
 WITH g AS (
   SELECT ANO, SG_UF_PROVA, CO_MUNICIPIO_PROVA, avg(NU_NOTA_MT) AS MEDIA_MT, count(*) AS N
   FROM clean_full
