@@ -6,8 +6,10 @@ as its landing record says. Parsing runs as native column expressions:
 
 * bytes are decoded per row by the file's encoding, one trailing carriage
   return dropped;
-* fields are split at semicolons outside double quotes, a field wholly
-  enclosed in double quotes loses them, and an empty field is null;
+* fields are split at semicolons outside double quotes (lines without a
+  double quote take a plain split), a field wholly enclosed in double
+  quotes loses them, and an empty field is null; only the used columns are
+  unquoted, as plain column expressions;
 * the header of each file becomes one row of column positions, joined to
   the file's lines on ``FILE_ID``; a used column missing from a header
   fails the job.
@@ -62,8 +64,23 @@ def split_fields(text: Column) -> Column:
     return F.transform(raw, unquote)
 
 
+def split_raw(text: Column) -> Column:
+    """Fields of a line as written: a line without double quotes splits on the
+    plain delimiter; only quoted lines need the quote-aware split."""
+    return F.when(
+        F.instr(text, '"') == 0, F.split(text, DELIMITER, -1)
+    ).otherwise(F.split(text, _SPLIT_OUTSIDE_QUOTES, -1))
+
+
+def clean_field(field: Column) -> Column:
+    """A field without its enclosing double quotes; empty text is null."""
+    quoted = field.startswith('"') & field.endswith('"') & (F.length(field) >= 2)
+    inner = F.when(quoted, field.substr(F.lit(2), F.length(field) - 2)).otherwise(field)
+    return F.when(inner != "", inner)
+
+
 def field_count(text: Column) -> Column:
-    return F.size(F.split(text, _SPLIT_OUTSIDE_QUOTES, -1))
+    return F.size(split_raw(text))
 
 
 def _decoded(lines: DataFrame, files: DataFrame) -> DataFrame:
@@ -101,12 +118,12 @@ def parse_lines(
     decoded = _decoded(lines, files)
     headers = _headers(decoded, columns)
     data = decoded.where((F.col("LINE_NO") > 1) & (F.col("__text") != "")).select(
-        "FILE_ID", "LINE_NO", "ANO", split_fields(F.col("__text")).alias("__f")
+        "FILE_ID", "LINE_NO", "ANO", split_raw(F.col("__text")).alias("__f")
     )
     bound = data.join(headers, "FILE_ID")
     out = [F.col("FILE_ID"), F.col("LINE_NO"), F.col("ANO").cast("int")]
     for c in columns:
-        out.append(F.try_element_at(F.col("__f"), F.col(f"__pos_{c}")).alias(c))
+        out.append(clean_field(F.try_element_at(F.col("__f"), F.col(f"__pos_{c}"))).alias(c))
     return bound.select(*out)
 
 

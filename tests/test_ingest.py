@@ -67,13 +67,17 @@ def brute_force_rows(root):
     return rows, decoded, headers
 
 
-def test_ingest_matches_brute_force(spark, mid_root):
-    expected, _, _ = brute_force_rows(mid_root)
-    got = [tuple(r) for r in ingest.ingest_delimited_files(spark, mid_root).collect()]
+@pytest.mark.parametrize("which", ["mid_root", "odd_root"])
+def test_ingest_matches_brute_force(spark, request, which):
+    root = request.getfixturevalue(which)
+    expected, _, _ = brute_force_rows(root)
+    got = [tuple(r) for r in ingest.ingest_delimited_files(spark, root).collect()]
     assert sorted(got, key=lambda r: (r[0], r[1])) == sorted(expected, key=lambda r: (r[0], r[1]))
 
 
-def test_line_quality_matches_brute_force(spark, mid_root):
+@pytest.mark.parametrize("which", ["mid_root", "odd_root"])
+def test_line_quality_matches_brute_force(spark, request, which):
+    mid_root = request.getfixturevalue(which)
     _, decoded, headers = brute_force_rows(mid_root)
     want = {}
     seen = {}
