@@ -12,6 +12,7 @@ from microdata.operators.comparisons import share_within
 from microdata.operators.lookups import add_income_value, add_region, is_known_state
 from microdata.plans.common import income_codes, raw_records, state_regions
 from microdata.session import read_table, work_folder
+from microdata.sources.landing import is_correction
 
 
 def _trim_ws(c):
@@ -145,8 +146,7 @@ def municipality_name_variants(spark: SparkSession, root: str) -> DataFrame:
 
 def _landed_files(spark: SparkSession, root: str) -> DataFrame:
     files = read_table(spark, root, "landed_files")
-    name = F.regexp_extract(F.col("SOURCE_PATH"), r"([^/]*)$", 1)
-    return files.withColumn("IS_CORRECTION", name.startswith(profile.CORRECTION_PREFIX))
+    return files.withColumn("IS_CORRECTION", is_correction("SOURCE_PATH"))
 
 
 def landing_lag_profile(spark: SparkSession, root: str) -> DataFrame:
