@@ -52,3 +52,25 @@ def materialize(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:
     folder = work_folder(spark, name)
     df.write.mode("overwrite").parquet(folder)
     return spark.read.parquet(folder)
+
+
+def _filesystem(path: str):
+    from pyarrow import fs
+
+    if "://" in path:
+        return fs.FileSystem.from_uri(path)
+    return fs.LocalFileSystem(), path
+
+
+def completed(folder: str) -> bool:
+    """True when ``folder`` holds a finished Spark write (its ``_SUCCESS`` marker)."""
+    from pyarrow import fs
+
+    filesystem, inner = _filesystem(folder.rstrip("/") + "/_SUCCESS")
+    return filesystem.get_file_info(inner).type != fs.FileType.NotFound
+
+
+def remove_own_folder(folder: str) -> None:
+    """Delete a folder this run created (staging), on whatever file system holds it."""
+    filesystem, inner = _filesystem(folder)
+    filesystem.delete_dir(inner)

@@ -86,7 +86,8 @@ def write_results(results: Iterable[tuple[str, DataFrame]], folder: str) -> list
 
 def merge_into_store(spark: SparkSession, store: str, incoming: DataFrame,
                      order: Sequence[str] = profile.LANDING_ORDER,
-                     key: Sequence[str] = profile.CANDIDATE_KEY) -> None:
+                     key: Sequence[str] = profile.CANDIDATE_KEY,
+                     staging: str | None = None) -> None:
     """Upsert cleaned rows into the store by candidate key, by survivor order.
 
     ``incoming`` holds clean columns plus the landing columns of ``order``,
@@ -96,19 +97,30 @@ def merge_into_store(spark: SparkSession, store: str, incoming: DataFrame,
     and the incoming rows are reduced to one survivor per key, staged in the
     session's work folder, then written over those year partitions. Rows of
     other keys pass through unchanged; other years are not read.
+
+    With a fixed ``staging`` folder the merge survives a crash while year
+    partitions are being replaced: a rerun finds the finished staging and
+    applies it again instead of merging against a half-replaced store. The
+    staging folder is removed only by the run that wrote it.
     """
     from microdata.operators.cleaning import keep_survivors
+    from microdata.session import completed, remove_own_folder
 
-    years = [r[0] for r in incoming.select(profile.YEAR).distinct().collect()]
-    if not years:
-        return
     cols = list(profile.CLEAN_COLUMNS) + list(order)
-    current = read_lineage_store(spark, store, order).where(F.col(profile.YEAR).isin(years))
-    both = current.select(*cols).unionByName(incoming.select(*cols))
-    winners = keep_survivors(both, order=order, key=key, keep_order=True, carry=["Q006_VALOR", "REGIAO"])
-    staged = work_folder(spark, "merge")
-    winners.select(*cols).write.mode("overwrite").partitionBy(profile.YEAR).parquet(staged)
+    staged = staging or work_folder(spark, "merge")
+    wrote = False
+    if not (staging and completed(staging)):
+        years = [r[0] for r in incoming.select(profile.YEAR).distinct().collect()]
+        if not years:
+            return
+        current = read_lineage_store(spark, store, order).where(F.col(profile.YEAR).isin(years))
+        both = current.select(*cols).unionByName(incoming.select(*cols))
+        winners = keep_survivors(both, order=order, key=key, keep_order=True, carry=["Q006_VALOR", "REGIAO"])
+        winners.select(*cols).write.mode("overwrite").partitionBy(profile.YEAR).parquet(staged)
+        wrote = True
     write_years(spark.read.parquet(staged).select(*cols), store)
+    if wrote and staging:
+        remove_own_folder(staged)
 
 
 def lineage_schema(order: Sequence[str]) -> str:
