@@ -105,9 +105,7 @@ def yearly_results_job(
     clean = cleaning.clean_records(raw, income_codes(spark, root), state_regions(spark, root))
     parquet_store = f"{folder}/clean_parquet"
     sink.write_years(clean, parquet_store)
-    stored = sink.read_store(spark, parquet_store)
-    if years is not None:
-        stored = stored.where(F.col("ANO").isin(list(years)))
+    stored = sink.read_years(spark, parquet_store, years)
     sink.write_csv_years(stored, f"{folder}/clean_csv")
     if years is not None:
         requested = spark.createDataFrame([(int(y),) for y in years], "ANO int")

@@ -58,6 +58,18 @@ def read_store(spark: SparkSession, store: str, schema: str = profile.CLEAN_SCHE
     return spark.read.schema(schema).option("basePath", store).parquet(store).select(*columns)
 
 
+def read_years(spark: SparkSession, store: str, years: Sequence[int] | None = None) -> DataFrame:
+    """The stored clean rows of the given years (all when ``years`` is None).
+
+    The year filter is a partition filter, so other years' files are never
+    listed for reading.
+    """
+    rows = read_store(spark, store)
+    if years is None:
+        return rows
+    return rows.where(F.col(profile.YEAR).isin([int(y) for y in years]))
+
+
 def write_csv_years(clean: DataFrame, folder: str, year: str = profile.YEAR) -> None:
     """One headed CSV folder per year (``<folder>/ANO=<year>``), replacing the years written."""
     w = clean.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(year)

@@ -16,7 +16,6 @@ import argparse
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from microdata import profile
 from microdata.operators import cleaning, results
@@ -46,7 +45,7 @@ def run_yearly_job(
     clean = cleaning.clean_records(raw, codes, states)
     out = output_root.rstrip("/")
     sink.write_years(clean, f"{out}/clean_parquet")
-    stored = sink.read_store(spark, f"{out}/clean_parquet").where(F.col("ANO").isin(list(years)))
+    stored = sink.read_years(spark, f"{out}/clean_parquet", years)
     exported = stored.repartition(csv_partitions) if csv_partitions else stored.hint("rebalance")
     sink.write_csv_years(exported, f"{out}/clean_csv")
     requested = spark.createDataFrame([(int(y),) for y in years], "ANO int")

@@ -12,7 +12,7 @@ from microdata import profile
 from microdata.operators import cleaning, results
 from microdata.plans import jobs
 from microdata.plans.common import income_codes, raw_records, state_regions
-from microdata.sinks.store import read_store
+from microdata.sinks.store import read_years
 from tests.oracle import assert_same_rows, spark_rows
 
 
@@ -52,7 +52,7 @@ def test_scan_gets_pushed_filters_and_pruned_columns(spark, mid_root):
 def test_year_filter_prunes_store_partitions(spark, mid_root):
     out = tempfile.mkdtemp(prefix="prune-")
     jobs.store_clean_years(spark, mid_root, out=out)
-    df = read_store(spark, out).where(F.col("ANO") == 2021)
+    df = read_years(spark, out, [2021])
     plan = plan_of(df)
     assert "PartitionFilters: [isnotnull(ANO" in plan and "(ANO" in plan
     assert {r.ANO for r in df.select("ANO").distinct().collect()} == {2021}
