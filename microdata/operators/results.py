@@ -146,6 +146,19 @@ def write_all_results(clean: DataFrame, years: DataFrame, folder: str) -> dict[s
     try:
         tables = split_results(agg, years)
         write_results(tables.items(), folder)
-        return {name: df.count() for name, df in tables.items()}
+        # Rows per grouping set from one small job over the cached aggregate.
+        flags = [f"__g_{d}" for d in _DIMS]
+        per_set = {tuple(r[f] for f in flags): r["count"] for r in agg.groupBy(*flags).count().collect()}
+
+        def rows(*cols: str) -> int:
+            return per_set.get(tuple(0 if d in cols else 1 for d in _DIMS), 0)
+
+        return {
+            "media_por_uf": rows("ANO", "SG_UF_PROVA"),
+            "correlacao_renda": tables["correlacao_renda"].count(),
+            "media_por_escola": rows("ANO", "TP_ESCOLA"),
+            "desigualdade_regiao": rows("REGIAO"),
+            "media_por_faixa_renda": rows("ANO", "FAIXA_RENDA"),
+        }
     finally:
         agg.unpersist()
