@@ -8,14 +8,12 @@ band is rejected, as is text with too few words or too many repeated ones.
 
 from __future__ import annotations
 
-import os
-
 import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from microdata.llm.vocabularies import byte_pieces, pieces
+from microdata.llm.vocabularies import byte_pieces, piece_file, piece_tokens
 from microdata.llm.words import covered, lines_of, slices, windows, words_of
 from microdata.session import materialize, read_table
 
@@ -76,8 +74,8 @@ def measure(texts: list[str | None], model_file: str) -> pd.DataFrame:
     hashes, whole = windows(words, REPEAT_WINDOW)
     begins = np.flatnonzero(whole)
     again = begins[_repeats(hashes[begins], owner[begins]) >= 0]
-    tokens, counts = pieces(model_file).tokens(words)
-    token_owner = np.repeat(owner, counts)
+    tokens, counts = piece_tokens(texts, model_file)
+    token_owner = np.repeat(np.arange(n), counts)
     return pd.DataFrame({
         "n_words": np.diff(words.bounds),
         "word_chars": np.bincount(owner, before[words.ends] - before[words.starts], n).astype(int),
@@ -179,11 +177,6 @@ def judge(docs: DataFrame, model_file: str, into: str = "quality", drop_text: bo
     return judged if own_lang else judged.drop("lang")
 
 
-def piece_model(folder: str | None = None) -> str:
-    """The sentencepiece model in ``folder``, by default the one TOKENIZER_DIR names."""
-    return os.path.join(folder or os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
-
-
 def document_quality(spark: SparkSession, root: str) -> DataFrame:
     """Measures and verdict of every document."""
     q = F.col("quality")
@@ -192,5 +185,5 @@ def document_quality(spark: SparkSession, root: str) -> DataFrame:
         "kept", "n_tokens", "n_byte_tokens", "token_entropy",
     )
     docs = read_table(spark, root, "documents").select("doc_id", "lang", "text")
-    judged = judge(docs, piece_model(), drop_text=True)
+    judged = judge(docs, piece_file(), drop_text=True)
     return judged.select("doc_id", *[q[name].alias(name) for name in names])
