@@ -6,12 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from microdata.llm import quality
+from microdata.llm.vocabularies import piece_file
 from microdata.session import materialize, read_table
 
 
 def keep_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that pass the quality rules."""
-    judged = quality.judge(docs, quality.piece_model())
+    judged = quality.judge(docs, piece_file())
     return judged.where(F.col("quality.kept")).select(*docs.columns)
 
 
