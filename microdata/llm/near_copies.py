@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from microdata.llm.components import components
-from microdata.llm.words import mix, slices, windows, words_of
+from microdata.llm.words import LOWER, mix, slices, windows, words_of
 from microdata.session import materialize, read_table
 
 SHINGLE = 5
@@ -43,7 +43,7 @@ def shingle_sets(texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
     A to Z count as lower case. A text with fewer than five words has one
     shingle, all its words; a text without words has none.
     """
-    words = words_of(texts, lower=True)
+    words = words_of(texts, LOWER)
     hashes, whole = windows(words, SHINGLE)
     owner, n = words.owner(), np.diff(words.bounds)
     keys, owners = hashes[whole], owner[whole]

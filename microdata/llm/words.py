@@ -16,7 +16,11 @@ import numpy as np
 
 SLICE_BYTES = 1 << 20
 _ODD = np.uint64(0x9E3779B97F4A7C15)
-_LOWER = bytes(b + 32 if 65 <= b <= 90 else b for b in range(256))
+# Byte tables for words_of: A to Z in lower case, and ASCII punctuation as white space.
+LOWER = bytes(b + 32 if 65 <= b <= 90 else b for b in range(256))
+NO_PUNCTUATION = bytes(
+    b if b >= 128 or chr(b).isalnum() or b == 10 else 32 for b in range(256)
+)
 _SPACE = np.zeros(256, bool)
 _SPACE[[0x20, *range(0x09, 0x0E)]] = True
 _BYTE_CODES = np.random.RandomState(11).randint(1, 2**63, 256, np.uint64)
@@ -65,12 +69,12 @@ def _span_hashes(codes: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.
     return mix((total[ends] - total[starts]) * _DOWN[starts] + (ends - starts).astype(np.uint64))
 
 
-def words_of(texts: Sequence[str | None], lower: bool = False) -> Words:
-    """Words of the texts, in order; ``lower`` first lower-cases A to Z. A null text has none."""
+def words_of(texts: Sequence[str | None], table: bytes | None = None) -> Words:
+    """Words of the texts, in order, after mapping each byte by ``table``. A null text has none."""
     parts = [(t or "").encode("utf-8", "surrogatepass") for t in texts]
     data = b"\n" + b"\n".join(parts) + b"\n"
-    if lower:
-        data = data.translate(_LOWER)
+    if table:
+        data = data.translate(table)
     codes = np.frombuffer(data, np.uint8)
     edges = np.flatnonzero(np.diff(_SPACE[codes])) + 1
     starts, ends = edges[::2], edges[1::2]
