@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from microdata.llm import quality
+from microdata.llm import leaks, near_copies, quality, repeats, segmentations
 from microdata.llm.vocabularies import piece_file
 from microdata.session import materialize, read_table
 
@@ -16,8 +16,35 @@ def keep_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
     return judged.where(F.col("quality.kept")).select(*docs.columns)
 
 
+def keep_one_copy(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """The first document of each group of near copies."""
+    groups = near_copies.near_copies(docs, percent=80)
+    firsts = groups.where("doc_id = component_id").select(F.col("doc_id").alias("first_doc_id"))
+    return docs.join(firsts, F.col("doc_id") == F.col("first_doc_id"), "left_semi")
+
+
+def cut_repeats(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Documents without the passages that earlier ones hold; those with no word left go."""
+    left = repeats.without_repeats(docs).withColumn("n_chars", F.length("text").cast("long"))
+    return left.where(F.col("text").rlike(r"[^\x20\x09-\x0D]"))
+
+
+def drop_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Documents that hold no benchmark item."""
+    return leaks.without_leaks(docs, read_table(spark, sf_dir, "benchmark"))
+
+
+def segment(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Sampled segmentations of every document left, ready for training."""
+    return segmentations.sampled_segmentations(docs, piece_file())
+
+
 STAGES = [
     ("quality rules", keep_quality),
+    ("near copies", keep_one_copy),
+    ("repeated passages", cut_repeats),
+    ("benchmark leaks", drop_leaks),
+    ("segmentations", segment),
 ]
 
 

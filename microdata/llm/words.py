@@ -58,7 +58,7 @@ class Words:
         return np.repeat(np.arange(len(self.bounds) - 1), np.diff(self.bounds))
 
 
-def _span_hashes(codes: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+def span_hashes(codes: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
     """A hash of each span of bytes, from one running sum over the buffer."""
     global _UP, _DOWN
     if len(codes) >= len(_UP):
@@ -79,7 +79,7 @@ def words_of(texts: Sequence[str | None], table: bytes | None = None) -> Words:
     edges = np.flatnonzero(np.diff(_SPACE[codes])) + 1
     starts, ends = edges[::2], edges[1::2]
     offsets = np.cumsum([1] + [len(p) + 1 for p in parts])
-    return Words(data, starts, ends, np.searchsorted(starts, offsets), _span_hashes(codes, starts, ends))
+    return Words(data, starts, ends, np.searchsorted(starts, offsets), span_hashes(codes, starts, ends))
 
 
 def lines_of(words: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -88,7 +88,7 @@ def lines_of(words: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     breaks = np.flatnonzero(codes == 10)
     line = np.searchsorted(breaks, words.starts)
     first = np.flatnonzero(np.diff(line, prepend=-1))
-    hashes = _span_hashes(codes, breaks[line[first] - 1] + 1, breaks[line[first]])
+    hashes = span_hashes(codes, breaks[line[first] - 1] + 1, breaks[line[first]])
     return first, words.owner()[first], hashes
 
 
