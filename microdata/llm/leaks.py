@@ -16,6 +16,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from microdata.llm.batches import text_batches
 from microdata.llm.words import NO_PUNCTUATION, Words, slices, windows, words_of
 from microdata.session import materialize, read_table
 
@@ -144,7 +145,7 @@ def leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     schema = "doc_id long, item_id long, edits int, last_word int"
     found = None
     for block in _blocks(benchmark):
-        rows = docs.select("doc_id", "text").mapInPandas(_search(Items(block)), schema)
+        rows = text_batches(docs.select("doc_id", "text")).mapInPandas(_search(Items(block)), schema)
         rows = materialize(docs.sparkSession, rows, "leaks")
         found = rows if found is None else found.union(rows)
     return found

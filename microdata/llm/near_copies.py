@@ -18,6 +18,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from microdata.llm.batches import text_batches
 from microdata.llm.components import components
 from microdata.llm.words import LOWER, mix, slices, windows, words_of
 from microdata.session import materialize, read_table
@@ -177,7 +178,7 @@ def near_copies(docs: DataFrame, percent: float = 85) -> DataFrame:
     sets form one class and only its first member is compared further.
     """
     spark = docs.sparkSession
-    rows = docs.select("doc_id", "text")
+    rows = text_batches(docs.select("doc_id", "text"))
     least = percent / 100 - ESTIMATE_MARGIN
     sketches = materialize(spark, rows.mapInPandas(
         _sketch, "doc_id long, n_shingles long, set_a long, set_b long, registers binary"

@@ -13,6 +13,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from microdata.llm.batches import text_batches
 from microdata.llm.vocabularies import byte_pieces, piece_file, piece_tokens
 from microdata.llm.words import covered, lines_of, slices, windows, words_of
 from microdata.session import materialize, read_table
@@ -100,6 +101,7 @@ def measures(text: Column | str, model_file: str) -> Column:
 
 def measured(docs: DataFrame, model_file: str, into: str = "quality") -> DataFrame:
     """``docs`` with the struct column ``into`` of all measures of ``text``; an older one is replaced."""
+    text_batches(docs)
     symbols = F.coalesce(F.regexp_count("text", F.lit(SYMBOLS)), F.lit(0)).cast("long")
     return docs.withColumn(into, measures("text", model_file)).withColumn(
         into, F.col(into).withField("n_symbols", symbols)

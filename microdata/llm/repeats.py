@@ -19,6 +19,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from microdata.llm.batches import text_batches
 from microdata.llm.words import Words, covered, mix, slices, windows, words_of
 from microdata.session import read_table
 
@@ -86,7 +87,7 @@ def repeated_spans(docs: DataFrame, size: int = WINDOW) -> DataFrame:
     not null) and ``text``; null texts and texts with fewer than ``size``
     words have no windows.
     """
-    texts = docs.select("doc_id", "text")
+    texts = text_batches(docs.select("doc_id", "text"))
     # Both sides of each join below read one shuffle: the rows are dealt by the
     # join's key first, and neither side filters them further.
     anchors = (

@@ -20,6 +20,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from microdata.llm.batches import text_batches
 from microdata.llm.vocabularies import piece_file, piece_model
 from microdata.llm.words import Words, span_hashes, slices, words_of
 from microdata.session import read_table
@@ -258,7 +259,7 @@ def sampled_segmentations(docs: DataFrame, model_file: str, count: int = SAMPLES
     Null, empty and blank texts get one empty segmentation. Equal texts under
     one ``doc_id`` get equal segmentations.
     """
-    return docs.select("doc_id", "text").mapInPandas(
+    return text_batches(docs.select("doc_id", "text")).mapInPandas(
         _sample(model_file, count),
         "doc_id long, sample int, ids array<int>, log_probability double, inclusion double",
     )
