@@ -31,7 +31,8 @@ def _anchors(words: Words, size: int) -> tuple[np.ndarray, np.ndarray]:
     """The smallest triple hash in the window from each word on, and which windows are whole."""
     _, whole = windows(words, size)
     triples, _ = windows(words, TRIPLE)
-    low = triples >> np.uint64(16)
+    # Fewer bits make smaller rows; a chance match only costs a look at its edges.
+    low = triples >> np.uint64(28)
     n, steps = len(low), size - TRIPLE + 1
     out = low.copy()
     for k in range(1, steps):
