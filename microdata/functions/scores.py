@@ -21,6 +21,8 @@ FLOAT_GRAMMAR = (
 )
 
 # Characters of a decimal float and the white space around it.
+# What a cast to a number ignores around it: the space and all control characters.
+_BLANKS = "".join(map(chr, range(33)))
 _DECIMAL_CHARS = "0123456789+-.eE \t\n\r\f\u000b"
 _NAN_NAMES = ("nan",)
 _POS_INF_NAMES = ("inf", "+inf", "infinity", "+infinity")
@@ -46,7 +48,7 @@ def parse_score(text: str | Column) -> Column:
     """
     cleaned = F.translate(_col(text), ',"', ".")
     decimal_only = F.length(F.translate(cleaned, _DECIMAL_CHARS, "")) == 0
-    name = F.lower(F.trim(cleaned))
+    name = F.lower(F.btrim(cleaned, F.lit(_BLANKS)))
     return (
         F.when(decimal_only, cleaned.try_cast("double"))
         .when(name.isin(*_NAN_NAMES), F.lit(float("nan")))

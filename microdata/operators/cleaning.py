@@ -133,7 +133,8 @@ def clean_records(
     in which case each clean row takes them from its surviving raw row, and
     copies equal in every output value are told apart by the carried
     columns in file order (largest first, nulls lowest).
-    Missing, sentinel and unmapped income codes get ``income_default``.
+    Missing, sentinel and unmapped income codes get ``income_default``; with
+    None such rows are dropped before copies are compared.
     """
     # Plain null checks on the raw columns reach the Parquet scan as pushed
     # filters; the parsed-score checks follow in the reason column.
@@ -141,6 +142,9 @@ def clean_records(
         profile.MATHS
     ).isNotNull()
     src = raw.where(required)
+    if income_default is None:
+        known = income_codes.select(F.col("Q006").alias("__known"))
+        src = src.join(known, F.col("Q006") == F.col("__known"), "left_semi")
     carried = [c for c in carry if c not in order]
     payload: list[str] = []
     if carried:

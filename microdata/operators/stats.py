@@ -15,23 +15,29 @@ from pyspark.sql import functions as F
 Z_95 = 1.959963984540054
 
 
+def varies(x: Column) -> Column:
+    """Whether a group holds at least two different values of ``x``."""
+    return F.min(x) != F.max(x)
+
+
 def pearson(x: str | Column, y: str | Column) -> Column:
     """Pearson correlation: sample covariance over the product of sample deviations.
 
-    Null with fewer than two rows or when either deviation is zero. Built
-    with ``try_divide`` because ``corr`` raises on a constant group under ANSI
-    mode.
+    Null with fewer than two rows or when either side is constant. That is
+    read off the extremes: merged partial deviations of equal values can come
+    out slightly above zero. Built with ``try_divide`` because ``corr`` raises
+    on a constant group under ANSI mode.
     """
     x = F.col(x) if isinstance(x, str) else x
     y = F.col(y) if isinstance(y, str) else y
     denom = F.stddev_samp(x) * F.stddev_samp(y)
-    return F.when(denom != 0, F.try_divide(F.covar_samp(x, y), denom))
+    return F.when(varies(x) & varies(y), F.try_divide(F.covar_samp(x, y), denom))
 
 
 def least_squares(x: str, y: str) -> tuple[Column, Column]:
     """Slope and intercept of y on x; null under two rows or with constant x."""
     var_x = F.var_samp(x)
-    slope = F.when(var_x != 0, F.try_divide(F.covar_samp(x, y), var_x))
+    slope = F.when(varies(F.col(x)), F.try_divide(F.covar_samp(x, y), var_x))
     intercept = F.avg(y) - slope * F.avg(x)
     return slope, intercept
 

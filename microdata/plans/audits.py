@@ -109,7 +109,7 @@ def answer_sheet_validity(spark: SparkSession, root: str) -> DataFrame:
     ans = F.col("TX_RESPOSTAS_MT")
     pattern = "^[" + profile.ANSWER_MARKS.replace(".", r"\.").replace("*", r"\*") + "]{" + str(
         profile.ANSWER_LENGTH
-    ) + "}$"
+    ) + r"}\z"
     state = (
         F.when(ans.isNull(), F.lit("ausente"))
         .when(ans.rlike(pattern), F.lit("valida"))

@@ -9,11 +9,20 @@ from pyspark.sql import DataFrame, SparkSession
 from microdata.operators.cleaning import clean_records
 from microdata.session import read_table
 
-# Session setting naming a stored clean table (written by the clean store
-# job). When set, analyses that need only clean columns read it instead of
-# cleaning the raw rows again: raw text is parsed once, later reads use the
-# store and prune its year partitions.
-CLEAN_STORE_SETTING = "microdata.clean.store"
+
+class StoredRoot(str):
+    """A folder of tables whose clean rows are already stored.
+
+    Passed as ``root``, it lets the analyses that need only clean columns
+    read ``clean_store``. Jobs that write a store clean the raw rows always.
+    """
+
+    clean_store: str
+
+    def __new__(cls, root: str, clean_store: str) -> StoredRoot:
+        new = super().__new__(cls, root)
+        new.clean_store = clean_store
+        return new
 
 
 def raw_records(spark: SparkSession, root: str) -> DataFrame:
@@ -34,10 +43,9 @@ def clean_rows(
 ) -> DataFrame:
     """The clean yearly table of every year, optionally with raw columns carried along.
 
-    Reads the stored clean table named by the ``microdata.clean.store``
-    session setting when one is set and no raw column is carried.
+    Reads the stored clean table of a ``StoredRoot`` when no raw column is carried.
     """
-    store = spark.conf.get(CLEAN_STORE_SETTING, None)
+    store = root.clean_store if isinstance(root, StoredRoot) else None
     if store and not carry and not keep_order:
         from microdata.sinks.store import read_store
 

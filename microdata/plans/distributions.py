@@ -65,7 +65,7 @@ def maths_zscore(spark: SparkSession, root: str) -> DataFrame:
     """Maths score standardised by the file year's mean and sample deviation."""
     clean = clean_rows(spark, root).select("ANO", "NU_INSCRICAO", "NU_ANO", profile.MATHS)
     year = clean.groupBy("ANO").agg(
-        F.avg(_mt()).alias("__mu"), F.stddev_samp(_mt()).alias("__sd")
+        F.avg(_mt()).alias("__mu"), F.when(stats.varies(_mt()), F.stddev_samp(_mt())).alias("__sd")
     )
     z = F.when(F.col("__sd") != 0, (_mt() - F.col("__mu")) / F.col("__sd"))
     return clean.join(year, "ANO").select(

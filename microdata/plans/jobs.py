@@ -24,14 +24,14 @@ from microdata.sources import delimited
 def store_clean_years(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Write the clean rows as Parquet partitioned by file year and return the store read back."""
     folder = out or work_folder(spark, "clean-store")
-    sink.write_years(clean_rows(spark, root), folder)
+    sink.write_years(clean_rows(spark, str(root)), folder)
     return sink.read_store(spark, folder)
 
 
 def export_clean_csv(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Export each year's clean rows as a headed UTF-8 CSV folder and return the export read back."""
     folder = out or work_folder(spark, "clean-csv")
-    sink.write_csv_years(clean_rows(spark, root), folder)
+    sink.write_csv_years(clean_rows(spark, str(root)), folder)
     return sink.read_csv_years(spark, folder)
 
 
@@ -59,7 +59,7 @@ def rewrite_one_year(
     store is returned.
     """
     folder = out or work_folder(spark, "clean-store")
-    sink.write_years(clean_rows(spark, root), folder)
+    sink.write_years(clean_rows(spark, str(root)), folder)
     new_rows = year_rows_from_lines(spark, root, year)
     staged = work_folder(spark, "year-rows")
     new_rows.drop(profile.YEAR).write.mode("overwrite").parquet(staged)
@@ -104,9 +104,13 @@ def yearly_results_job(
         raw = raw.where(F.col("ANO").isin(list(years)))
     clean = cleaning.clean_records(raw, income_codes(spark, root), state_regions(spark, root))
     parquet_store = f"{folder}/clean_parquet"
-    sink.write_years(clean, parquet_store)
+    # Years that have lost all their rows must not keep their old ones.
+    if years is not None:
+        sink.clear_years(clean, parquet_store, years)
+        sink.clear_years(clean, f"{folder}/clean_csv", years, csv=True)
+    sink.write_years(clean, parquet_store, whole=years is None)
     stored = sink.read_years(spark, parquet_store, years)
-    sink.write_csv_years(stored, f"{folder}/clean_csv")
+    sink.write_csv_years(stored, f"{folder}/clean_csv", whole=years is None)
     if years is not None:
         requested = spark.createDataFrame([(int(y),) for y in years], "ANO int")
     else:

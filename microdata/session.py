@@ -1,4 +1,4 @@
-"""Session helpers: table loading, checked broadcasts and the shared work folder."""
+"""Session helpers: table loading, stored intermediate tables and the shared work folder."""
 
 from __future__ import annotations
 

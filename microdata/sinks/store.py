@@ -36,16 +36,25 @@ CSV_OPTIONS = {
 CSV_READ_OPTIONS = {**CSV_OPTIONS, "multiLine": "true"}
 
 
-def write_years(clean: DataFrame, store: str, year: str = profile.YEAR) -> None:
-    """Write ``clean`` into ``store`` partitioned by ``year``, replacing only the years present."""
+def write_years(clean: DataFrame, store: str, year: str = profile.YEAR, whole: bool = False) -> None:
+    """Write ``clean`` into ``store`` by ``year``, replacing the years present or the ``whole`` store."""
     (
         clean.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
+        .option("partitionOverwriteMode", "static" if whole else "dynamic")
         .partitionBy(year)
         .parquet(store)
     )
 
 
+def clear_years(clean: DataFrame, store: str, years: Sequence[int], csv: bool = False) -> None:
+    """Empty the given years of a Parquet or CSV store, so that a year without new rows holds none."""
+    rows = clean.sparkSession.createDataFrame([], clean.drop(profile.YEAR).schema)
+    for value in years:
+        writer = rows.write.mode("overwrite")
+        folder = f"{store.rstrip('/')}/{profile.YEAR}={int(value)}"
+        writer.options(**CSV_OPTIONS).csv(folder) if csv else writer.parquet(folder)
+
+
 def replace_year(spark: SparkSession, rows: DataFrame, store: str, value: int,
                  year: str = profile.YEAR) -> None:
     """Replace one year partition with ``rows`` (without the year column), even when empty."""
@@ -70,9 +79,22 @@ def read_years(spark: SparkSession, store: str, years: Sequence[int] | None = No
     return rows.where(F.col(profile.YEAR).isin([int(y) for y in years]))
 
 
-def write_csv_years(clean: DataFrame, folder: str, year: str = profile.YEAR) -> None:
-    """One headed CSV folder per year (``<folder>/ANO=<year>``), replacing the years written."""
-    w = clean.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(year)
+def _backslashes(df: DataFrame, pattern: str, replacement: str) -> DataFrame:
+    """Rewrite the start of texts that begin with a backslash, as the null marker does.
+
+    Writing doubles that backslash and reading drops one, so no text can be
+    taken for a null.
+    """
+    texts = [f.name for f in df.schema.fields if f.dataType.simpleString() == "string"]
+    return df.withColumns({
+        c: F.when(F.col(c).startswith("\\"), F.regexp_replace(c, pattern, replacement)).otherwise(F.col(c))
+        for c in texts
+    })
+
+
+def write_csv_years(clean: DataFrame, folder: str, year: str = profile.YEAR, whole: bool = False) -> None:
+    """One headed CSV folder per year (``<folder>/ANO=<year>``), replacing those written or the ``whole``."""
+    w = _backslashes(clean, "^", r"\\").write.mode("overwrite").option("partitionOverwriteMode", "static" if whole else "dynamic").partitionBy(year)
     for k, v in CSV_OPTIONS.items():
         w = w.option(k, v)
     w.csv(folder)
@@ -83,7 +105,7 @@ def read_csv_years(spark: SparkSession, folder: str, schema: str = profile.CLEAN
     r = spark.read.schema(schema).option("basePath", folder)
     for k, v in CSV_READ_OPTIONS.items():
         r = r.option(k, v)
-    return r.csv(folder).select(*columns)
+    return _backslashes(r.csv(folder), r"^\\", "").select(*columns)
 
 
 def write_results(results: Iterable[tuple[str, DataFrame]], folder: str) -> list[str]:

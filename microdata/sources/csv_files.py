@@ -49,7 +49,7 @@ def tag_year(df: DataFrame, year: int, column: str = profile.YEAR) -> DataFrame:
 
 def union_years(frames: Iterable[DataFrame]) -> DataFrame:
     """Union yearly tables by column name, keeping duplicates."""
-    return functools.reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), frames)
+    return functools.reduce(lambda a, b: a.unionByName(b), frames)
 
 
 def read_yearly_files(

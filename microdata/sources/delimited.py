@@ -50,7 +50,7 @@ def decode(line: Column, encoding: Column) -> Column:
     expr = expr.otherwise(
         F.raise_error(F.concat(F.lit("unsupported encoding: "), F.coalesce(encoding, F.lit("null"))))
     )
-    return F.regexp_replace(expr, "\r$", "")
+    return F.regexp_replace(expr, r"\r\z", "")
 
 
 def split_fields(text: Column) -> Column:

@@ -44,6 +44,9 @@ def run_yearly_job(
     raw = read_yearly_files(spark, input_root, years)
     clean = cleaning.clean_records(raw, codes, states)
     out = output_root.rstrip("/")
+    # A requested year that has lost all its rows must not keep its old ones.
+    sink.clear_years(clean, f"{out}/clean_parquet", years)
+    sink.clear_years(clean, f"{out}/clean_csv", years, csv=True)
     sink.write_years(clean, f"{out}/clean_parquet")
     stored = sink.read_years(spark, f"{out}/clean_parquet", years)
     exported = stored.repartition(csv_partitions) if csv_partitions else stored.hint("rebalance")

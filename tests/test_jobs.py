@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 from microdata import profile
 from microdata.plans import jobs, results
 from microdata.plans.common import clean_rows
+from microdata.sinks import store
 
 
 def same_rows(a, b):
@@ -81,23 +82,58 @@ def test_yearly_job_with_year_list(spark, mid_root):
 
 
 def test_analyses_read_the_clean_store_when_set(spark, mid_root):
-    from microdata.plans.common import CLEAN_STORE_SETTING
+    from microdata.plans.common import StoredRoot
     from tests.oracle import assert_same_rows, spark_rows
 
     out = tempfile.mkdtemp(prefix="store-")
     jobs.store_clean_years(spark, mid_root, out=out)
     direct = spark_rows(results.mean_by_state(spark, mid_root))
-    spark.conf.set(CLEAN_STORE_SETTING, out)
-    try:
-        df = results.mean_by_state(spark, mid_root)
-        import contextlib
-        import io
-
-        text = io.StringIO()
-        with contextlib.redirect_stdout(text):
-            df.explain("formatted")
-        plan = text.getvalue()
-        assert "exam_records" not in plan and out in plan
-        assert_same_rows(spark_rows(df), direct)
-    finally:
-        spark.conf.unset(CLEAN_STORE_SETTING)
+    stored = StoredRoot(mid_root, out)
+    df = results.mean_by_state(spark, stored)
+    import contextlib
+    import io
+
+    text = io.StringIO()
+    with contextlib.redirect_stdout(text):
+        df.explain("formatted")
+    plan = text.getvalue()
+    assert "exam_records" not in plan and out in plan
+    assert_same_rows(spark_rows(df), direct)
+
+
+def test_storing_reads_the_raw_rows_whatever_is_stored(spark, small_root, mid_root):
+    from microdata.plans.common import StoredRoot
+
+    old = tempfile.mkdtemp(prefix="store-")
+    jobs.store_clean_years(spark, small_root, out=old)
+    new = jobs.store_clean_years(spark, StoredRoot(mid_root, old), out=tempfile.mkdtemp(prefix="store-"))
+    assert new.count() == results.clean_yearly_records(spark, mid_root).count()
+
+
+def test_a_year_without_rows_left_vanishes_on_a_rerun(spark, mid_root):
+    root, out = tempfile.mkdtemp(prefix="tables-"), tempfile.mkdtemp(prefix="job-")
+    raw = spark.read.parquet(f"{mid_root}/exam_records.parquet")
+    for name in ("income_codes", "state_regions"):
+        spark.read.parquet(f"{mid_root}/{name}.parquet").write.parquet(f"{root}/{name}.parquet")
+    raw.write.parquet(f"{root}/exam_records.parquet")
+    jobs.yearly_results_job(spark, root, years=[2020, 2021], out=out)
+    raw.where("ANO != 2021").write.mode("overwrite").parquet(f"{root}/exam_records.parquet")
+    jobs.yearly_results_job(spark, root, years=[2020, 2021], out=out)
+    for read in (store.read_store(spark, f"{out}/clean_parquet"), store.read_csv_years(spark, f"{out}/clean_csv")):
+        assert {r.ANO for r in read.select("ANO").distinct().collect()} == {2020}
+
+
+def test_the_null_marker_as_text_survives_the_csv_export(spark):
+    rows = spark.createDataFrame([(2020, "\\N", "\\\\N", None)], "ANO int, A string, B string, C string")
+    out = tempfile.mkdtemp(prefix="csv-")
+    store.write_csv_years(rows, out)
+    back = store.read_csv_years(spark, out, "ANO int, A string, B string, C string", ["ANO", "A", "B", "C"])
+    assert back.collect() == rows.collect()
+
+
+def test_constant_groups_have_no_correlation(spark):
+    from microdata.operators.stats import pearson
+
+    rows = spark.range(0, 40_000, 1, 16).selectExpr("id % 40 AS g", "500.1 + id % 40 / 7.0 AS x", "rand(1) AS y")
+    got = rows.select("g", rows.x.cast("double").alias("x"), "y").groupBy("g").agg(pearson("x", "y").alias("r"))
+    assert {r.r for r in got.collect()} == {None}
