@@ -14,11 +14,15 @@ from pyspark.sql import functions as F
 
 from microdata import profile
 from microdata.operators import cleaning, results
+from microdata.operators.long_form import long_form
+from microdata.plans import comparisons
+from microdata.plans import results as published
 from microdata.plans.audits import split_by_correction
-from microdata.plans.common import clean_rows, income_codes, raw_records, state_regions
+from microdata.plans.common import StoredRoot, clean_rows, income_codes, raw_records, state_regions
+from microdata.plans.ingest import report_archives_without_data
 from microdata.session import read_table, work_folder
 from microdata.sinks import store as sink
-from microdata.sources import delimited
+from microdata.sources import deliveries, delimited
 
 
 def store_clean_years(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
@@ -102,6 +106,14 @@ def yearly_results_job(
     raw = raw_records(spark, root)
     if years is not None:
         raw = raw.where(F.col("ANO").isin(list(years)))
+    counts = _clean_and_publish(spark, root, raw, years, folder)
+    return spark.createDataFrame(list(counts.items()), "RESULT string, ROWS bigint")
+
+
+def _clean_and_publish(
+    spark: SparkSession, root: str, raw: DataFrame, years: Sequence[int] | None, folder: str
+) -> dict[str, int]:
+    """Store the clean rows of ``raw`` under ``folder`` and write the result tables from the store."""
     clean = cleaning.clean_records(raw, income_codes(spark, root), state_regions(spark, root))
     parquet_store = f"{folder}/clean_parquet"
     # Years that have lost all their rows must not keep their old ones.
@@ -115,5 +127,66 @@ def yearly_results_job(
         requested = spark.createDataFrame([(int(y),) for y in years], "ANO int")
     else:
         requested = raw.select("ANO").distinct()
-    counts = results.write_all_results(stored, requested, f"{folder}/resultados")
-    return spark.createDataFrame(list(counts.items()), "RESULT string, ROWS bigint")
+    return results.write_all_results(stored, requested, f"{folder}/resultados")
+
+
+def _published(spark: SparkSession, folder: str) -> DataFrame:
+    """The five result tables under ``folder``, read back as one table in long form."""
+    return long_form({name: spark.read.parquet(f"{folder}/resultados/{name}") for name in profile.RESULT_TABLES})
+
+
+def withdrawn_year_rerun(
+    spark: SparkSession, root: str, year: int = 2021, out: str | None = None
+) -> DataFrame:
+    """Run the yearly job, withdraw one year's rows, and run it again into the same places.
+
+    Returns the five result tables of the second run in long form; nothing
+    of the withdrawn year is left but its null correlation.
+    """
+    folder = out or work_folder(spark, "yearly-job")
+    raw = raw_records(spark, root)
+    years = sorted(r[0] for r in raw.select("ANO").distinct().collect())
+    _clean_and_publish(spark, root, raw, years, folder)
+    _clean_and_publish(spark, root, raw.where(F.col("ANO") != year), years, folder)
+    return _published(spark, folder)
+
+
+def delivery_results_job(
+    spark: SparkSession,
+    root: str,
+    years: Sequence[int] = (2019, 2020, 2021, 2022, 2023),
+    out: str | None = None,
+) -> DataFrame:
+    """From landed deliveries, zipped or plain, to stored clean years and the result tables.
+
+    Under the output folder it writes the clean rows as Parquet and CSV per
+    year, the five result tables and the list of archives without a data
+    file. Returns the result tables in long form and one more row with the
+    number of clean rows, ``total_records``.
+    """
+    folder = out or work_folder(spark, "delivery-job")
+    files = read_table(spark, root, "delivery_files").where(F.col("ANO").isin(list(years)))
+    report_archives_without_data(files, f"{folder}/archives_without_data")
+    _clean_and_publish(spark, root, deliveries.delivery_rows(files), years, folder)
+    stored = sink.read_years(spark, f"{folder}/clean_parquet", years)
+    total = stored.agg(F.count(F.lit(1)).alias("ROWS"))
+    return _published(spark, folder).unionByName(long_form({"total_records": total}))
+
+
+def clean_store_analyses(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
+    """The analyses that need clean columns only, answered from stored clean rows, in long form.
+
+    Cleans and stores the raw rows once, unless ``store`` names a clean store
+    to analyse.
+    """
+    if store is None:
+        store = work_folder(spark, "clean-store")
+        store_clean_years(spark, root, store)
+    stored = StoredRoot(root, store)
+    analyses = (
+        published.mean_by_state, published.income_score_correlation, published.mean_by_school_type,
+        published.regional_dispersion, published.mean_by_income_band, published.yearly_variation_profile,
+        published.clean_record_counts, comparisons.compare_years, comparisons.state_extremes,
+        comparisons.region_extremes, comparisons.school_type_gap, comparisons.income_band_distribution,
+    )
+    return long_form({a.__name__: a(spark, stored) for a in analyses}, texts=True)

@@ -6,7 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from microdata.operators import results
-from microdata.plans.common import clean_rows, raw_records
+from microdata.operators.cleaning import clean_records
+from microdata.operators.long_form import long_form
+from microdata.plans.common import clean_rows, income_codes, raw_records, state_regions
+from microdata.session import materialize
 
 
 def _years(spark: SparkSession, root: str) -> DataFrame:
@@ -52,3 +55,13 @@ def clean_record_counts(spark: SparkSession, root: str) -> DataFrame:
     """Clean rows per file year and in total (ANO null)."""
     out = results.clean_record_counts(clean_rows(spark, root))
     return out.select(F.col("ANO").cast("int"), F.col("ROWS").cast("bigint"))
+
+
+def known_income_results(spark: SparkSession, root: str) -> DataFrame:
+    """The five result tables, in long form, over candidates whose family income is known."""
+    clean = clean_records(
+        raw_records(spark, root), income_codes(spark, root), state_regions(spark, root), income_default=None
+    )
+    aggregate = results.results_aggregate(clean)
+    aggregate = materialize(spark, aggregate, "known-income")
+    return long_form(results.split_results(aggregate, _years(spark, root)))
