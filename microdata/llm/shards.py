@@ -45,55 +45,69 @@ def directory(rows: DataFrame, limit: int, known: int, depth: int) -> DataFrame:
     )
 
 
-def assign_shards(docs: DataFrame, limit: int = SHARD_BYTES, key: str = "doc_id") -> DataFrame:
-    """The shard of every row: ``key, shard, shard_bytes``, no shard above ``limit`` bytes of text.
-
-    The shard is named by its hash prefix in binary, ``all`` if one holds
-    everything. Rows hash by ``key`` and then by their text, so even one key
-    with very many rows splits. Rows equal in both stay together; they, or a
-    single text above the limit, form a shard of their own that may exceed
-    it. Null texts weigh nothing and null keys hash like any other value.
-    """
-    spark = docs.sparkSession
-    bits = F.expr(
+def _bits(key: str):
+    """62 bits of hash: the key's first, then the text's, so even one key with very many rows splits."""
+    return F.expr(
         f"shiftleft(xxhash64({key}, 1) & {2**31 - 1}L, 31) | (xxhash64(text, {key}) & {2**31 - 1}L)"
     )
+
+
+def directories(docs: DataFrame, limit: int, key: str) -> list[tuple[int, DataFrame]]:
+    """The whole directory, as tables of cells of growing depth; each row of ``docs`` is in one of them."""
+    spark = docs.sparkSession
     size = F.coalesce(F.octet_length("text"), F.lit(0)).cast("long")
-    rows = materialize(spark, docs.select(key, bits.alias("bits"), size.alias("bytes")), "shard-sizes")
+    rows = materialize(spark, docs.select(_bits(key).alias("bits"), size.alias("bytes")), "shard-sizes")
     total = rows.agg(F.coalesce(F.sum("bytes"), F.lit(0))).first()[0]
     depth = min(BITS, max(0, math.ceil(math.log2(max(1, total / limit)))) + SPARE_BITS)
-    known, done = 0, None
+    known, found = 0, []
     while True:
         cells = materialize(spark, directory(rows, limit, known, depth), "shard-directory")
-        placed = rows.withColumn("cell", _prefix("bits", depth)).join(cells, "cell", "left")
+        found.append((depth, cells))
+        left = rows.withColumn("cell", _prefix("bits", depth)).join(cells, "cell", "left_anti")
+        if left.isEmpty():
+            return found
         if depth == BITS:
-            own = rows.groupBy("bits").agg(F.sum("bytes").alias("own_bytes"))
-            placed = placed.join(own, "bits").withColumn(
-                "shard_bytes", F.coalesce("shard_bytes", "own_bytes")
-            ).withColumn("shard_depth", F.coalesce("shard_depth", F.lit(BITS)))
-        found = placed.where("shard_depth is not null").select(
-            key, F.expr(f"if(shard_depth = 0, 'all', substring(lpad(bin(bits), {BITS}, '0'), 1, shard_depth))").alias("shard"),
-            "shard_bytes",
-        )
-        done = found if done is None else done.union(found)
-        left = placed.where("shard_depth is null")
-        if depth == BITS or left.isEmpty():
-            return done
+            # Equal rows, or one text, above the limit: a shard of their own.
+            own = left.groupBy("cell").agg(F.lit(BITS).alias("shard_depth"), F.sum("bytes").alias("shard_bytes"))
+            found.append((BITS, materialize(spark, own, "shard-directory")))
+            return found
         # Only rows of cells that are still too large go on, with more bits.
-        rows = materialize(spark, left.select(key, "bits", "bytes"), "shard-sizes")
+        rows = materialize(spark, left.select("bits", "bytes"), "shard-sizes")
         known, depth = depth + 1, min(BITS, depth + SPARE_BITS)
 
 
-def write_shards(docs: DataFrame, folder: str, limit: int = SHARD_BYTES) -> DataFrame:
-    """Write ``docs`` as one Parquet folder per shard and return the table read back.
+def assign_shards(docs: DataFrame, limit: int = SHARD_BYTES, key: str = "doc_id") -> DataFrame:
+    """``docs`` with the columns ``shard`` and ``shard_bytes``, no shard above ``limit`` bytes of text.
+
+    The shard is named by its hash prefix in binary, ``all`` if one holds
+    everything; older columns of these names are replaced. Rows hash by
+    ``key`` and then by their text. Rows equal in both stay together; they, or
+    a single text above the limit, form a shard of their own that may exceed
+    it. Null texts weigh nothing and null keys hash like any other value.
 
-    ``docs`` needs a unique ``doc_id``; older columns ``shard`` and
-    ``shard_bytes`` are replaced.
+    The directory is stored before it is joined, so Spark knows its size and
+    moves the texts for the join only when it is too large to be sent along.
     """
+    bits = _bits(key)
+    rows, leaves = docs.drop("shard", "shard_bytes"), []
+    for i, (depth, cells) in enumerate(directories(docs, limit, key)):
+        cell, leaf = f"__shard_cell_{i}", f"__shard_leaf_{i}"
+        own = cells.select(F.col("cell").alias(cell), F.struct("shard_depth", "shard_bytes").alias(leaf))
+        rows = rows.join(own, F.shiftright(bits, BITS - depth) == F.col(cell), "left").drop(cell)
+        leaves.append(leaf)
+    leaf = F.coalesce(*leaves)
+    prefix = F.substring(F.lpad(F.bin(bits), BITS, "0"), F.lit(1), leaf["shard_depth"])
+    return rows.select(
+        *[rows[c] for c in rows.columns if c not in leaves],
+        F.when(leaf["shard_depth"] == 0, F.lit("all")).otherwise(prefix).alias("shard"),
+        leaf["shard_bytes"].alias("shard_bytes"),
+    )
+
+
+def write_shards(docs: DataFrame, folder: str, limit: int = SHARD_BYTES) -> DataFrame:
+    """Write ``docs`` as one Parquet folder per shard and return the table read back."""
+    assign_shards(docs, limit).repartition("shard").write.partitionBy("shard").parquet(folder)
     spark = docs.sparkSession
-    own = assign_shards(docs, limit).withColumnRenamed("doc_id", "sharded_id")
-    rows = docs.drop("shard", "shard_bytes").join(own, F.expr("doc_id <=> sharded_id")).drop("sharded_id")
-    rows.repartition("shard").write.partitionBy("shard").parquet(folder)
     return spark.read.schema(spark.read.parquet(folder).drop("shard").schema.add("shard", "string")).parquet(folder)
 
 
