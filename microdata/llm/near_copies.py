@@ -139,20 +139,32 @@ def _likely(least: float):
     return run
 
 
-def _across(least: float):
-    """Pairs of one bucket that lie in different components and are likely similar."""
+def _across(least: float, closest: bool):
+    """Pairs of one bucket that lie in different components and are likely similar.
+
+    With ``closest``, only the closest partner of each row. Otherwise all of
+    them, each pair in the first band that its registers share and no other.
+    """
 
     def run(frame: pd.DataFrame) -> pd.DataFrame:
         regs = np.frombuffer(b"".join(frame["registers"]), "<u2").reshape(len(frame), -1)
-        ids, comp = frame["doc_id"].values, frame["component"].values
-        left = np.flatnonzero(frame["side"].values != 1)
-        right = np.flatnonzero(frame["side"].values != 0)
+        ids, comp, side = frame["doc_id"].values, frame["component"].values, frame["side"].values
+        band = frame["band"].values
+        right = np.flatnonzero(side != 0)
         out = []
-        for i in left:
-            other = right[(comp[right] != comp[i]) & ((frame["side"].values[i] == 0) | (ids[right] > ids[i]))]
+        for i in np.flatnonzero(side != 1):
+            other = right[(comp[right] != comp[i]) & ((side[i] == 0) | closest | (ids[right] > ids[i]))]
+            same = regs[other] == regs[i]
             # A cheap bound on the shared registers before the likelihood.
-            other = other[(regs[other] == regs[i]).mean(1) >= least - 0.05]
-            out.append(np.stack((np.full(len(other), ids[i]), ids[other]), 1))
+            share = same.mean(1)
+            if closest:
+                keep = np.flatnonzero(share == share.max(initial=0))[:1]
+                keep = keep[share[keep] >= least - 0.05]
+            else:
+                keep = np.flatnonzero(share >= least - 0.05)
+                shared = same[keep].reshape(len(keep), BANDS, BAND_SIZE).all(2)
+                keep = keep[shared.any(1) & (shared.argmax(1) == band[i])]
+            out.append(np.stack((np.full(len(keep), ids[i]), ids[other[keep]]), 1))
         pairs = np.concatenate(out) if out else np.zeros((0, 2), np.int64)
         return pd.DataFrame(pairs, columns=["a", "b"])
 
@@ -196,6 +208,7 @@ def near_copies(docs: DataFrame, percent: float = 85) -> DataFrame:
     band = F.explode(F.sequence(F.lit(0), F.lit(BANDS - 1)))
     banded = firsts.select("doc_id", "registers", band.alias("band")).select(
         "doc_id",
+        "band",
         F.xxhash64("band", F.expr(f"substring(registers, 1 + {width} * band, {width})")).alias("bucket"),
     )
     # Three members that most buckets of one group agree on lead each bucket.
@@ -219,15 +232,18 @@ def near_copies(docs: DataFrame, percent: float = 85) -> DataFrame:
 
     links = confirmed(stars)
     found = components(links)
-    labelled = shared.join(found, F.col("doc_id") == F.col("id"), "left").select(
-        "bucket", "n", "doc_id", F.coalesce("component", "doc_id").alias("component")
-    )
-    split = labelled.groupBy("bucket").agg(
-        F.min("component").alias("low"), F.max("component").alias("high")
-    ).where("low != high").select("bucket")
-    rest = labelled.join(split, "bucket").join(firsts.select("doc_id", "registers"), "doc_id")
-    more = confirmed(_cross_pairs(rest, least).distinct())
-    found = components(links.union(more))
+    # Members that no leader reached join by their closest partners first, so
+    # that few rows are left to compare with all others of their buckets.
+    for closest in (True, False):
+        labelled = shared.join(found, F.col("doc_id") == F.col("id"), "left").select(
+            "bucket", "band", "n", "doc_id", F.coalesce("component", "doc_id").alias("component")
+        )
+        split = labelled.groupBy("bucket").agg(
+            F.min("component").alias("low"), F.max("component").alias("high")
+        ).where("low != high").select("bucket")
+        rest = labelled.join(split, "bucket").join(firsts.select("doc_id", "registers"), "doc_id")
+        links = links.union(confirmed(_cross_pairs(rest, least, closest).distinct()))
+        found = components(links)
     return (
         sketches.select("doc_id", "n_shingles")
         .join(members, "doc_id", "left")
@@ -236,7 +252,7 @@ def near_copies(docs: DataFrame, percent: float = 85) -> DataFrame:
     )
 
 
-def _cross_pairs(rest: DataFrame, least: float) -> DataFrame:
+def _cross_pairs(rest: DataFrame, least: float, closest: bool) -> DataFrame:
     """Likely pairs between components that meet in a bucket, compared block by block.
 
     A bucket of up to ``BLOCK`` rows is one block. A larger one is dealt into
@@ -250,9 +266,9 @@ def _cross_pairs(rest: DataFrame, least: float) -> DataFrame:
         F.least(own, k).alias("i"), F.greatest(own, k).alias("j"),
         F.when(k == own, F.lit(2)).when(own < k, F.lit(0)).otherwise(F.lit(1)).alias("side"),
     ))
-    dealt = rest.select("bucket", "doc_id", "component", "registers", F.explode(meeting).alias("m"))
-    dealt = dealt.select("bucket", "m.i", "m.j", "m.side", "doc_id", "component", "registers")
-    pairs = dealt.groupBy("bucket", "i", "j").applyInPandas(_across(least), "a long, b long")
+    dealt = rest.select("bucket", "band", "doc_id", "component", "registers", F.explode(meeting).alias("m"))
+    dealt = dealt.select("bucket", "m.i", "m.j", "m.side", "band", "doc_id", "component", "registers")
+    pairs = dealt.groupBy("bucket", "i", "j").applyInPandas(_across(least, closest), "a long, b long")
     return pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
 
 
