@@ -73,3 +73,33 @@ def distinct_with_counts(df: DataFrame, by: Sequence[str], value: str) -> DataFr
         df.groupBy(*by, value).agg(F.count(F.lit(1)).alias("__n"))
         .groupBy(*by).agg(F.sum("__n").alias("ROWS"), F.count(value).alias("DISTINCT"))
     )
+
+
+def code_drift(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """How far each column's values shifted from the previous ``ANO``: ``ANO, COLUNA, DERIVA, NOVOS, SUMIDOS``.
+
+    ``DERIVA`` is half the summed absolute difference of the values' shares,
+    null being a value of its own; ``NOVOS`` and ``SUMIDOS`` count the other
+    values that came and went. Years without rows the year before are left out.
+    """
+    cells = F.array(*[F.struct(F.lit(c).alias("COLUNA"), F.col(c).alias("VALOR")) for c in columns])
+    counts = rows.select("ANO", F.inline(cells)).groupBy("ANO", "COLUNA", "VALOR").agg(F.count(F.lit(1)).alias("n"))
+    totals = rows.groupBy("ANO").agg(F.count(F.lit(1)).alias("total"))
+    shares = counts.join(totals, "ANO").withColumn("share", F.col("n") / F.col("total"))
+    now = shares.select("ANO", "COLUNA", "VALOR", F.col("share").alias("now"), F.lit(0.0).alias("before"))
+    before = shares.select((F.col("ANO") + 1).alias("ANO"), "COLUNA", "VALOR", F.lit(0.0), "share")
+    values = now.union(before).groupBy("ANO", "COLUNA", "VALOR").agg(
+        F.sum("now").alias("now"), F.sum("before").alias("before")
+    )
+    known = F.col("VALOR").isNotNull()
+    return (
+        values.groupBy("ANO", "COLUNA")
+        .agg(
+            (F.sum(F.abs(F.col("now") - F.col("before"))) / 2).alias("DERIVA"),
+            F.count(F.when(known & (F.col("before") == 0), 1)).alias("NOVOS"),
+            F.count(F.when(known & (F.col("now") == 0), 1)).alias("SUMIDOS"),
+            F.max("now").alias("now"), F.max("before").alias("before"),
+        )
+        .where("now > 0 AND before > 0")
+        .drop("now", "before")
+    )

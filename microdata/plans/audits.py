@@ -225,3 +225,14 @@ def quarantine_rejected_rows(spark: SparkSession, root: str) -> DataFrame:
     folder = work_folder(spark, "quarantine")
     rejected.write.mode("overwrite").parquet(folder)
     return spark.read.parquet(folder)
+
+
+CODED_COLUMNS = (
+    "TP_FAIXA_ETARIA", "TP_SEXO", "TP_COR_RACA", "TP_ESCOLA", "SG_UF_PROVA", "TP_PRESENCA_MT",
+    "Q001", "Q002", "Q006", "Q025",
+)
+
+
+def code_drift_between_years(spark: SparkSession, root: str) -> DataFrame:
+    """Shift of every coded column's values from the previous file year, to catch changed codes."""
+    return profiling.code_drift(raw_records(spark, root), CODED_COLUMNS)

@@ -71,3 +71,19 @@ def test_quarantine_and_clean_rows_partition_the_raw_rows(spark, odd_root):
     # Raw values are copied unchanged: every quarantined row occurs in the raw table.
     cols = ["ANO", "FILE_ID", "LANDED_AT", "NU_INSCRICAO", "NU_ANO", "SG_UF_PROVA", "NU_NOTA_MT"]
     assert q.select(*cols).exceptAll(raw.select(*cols)).count() == 0
+
+
+def test_code_drift_matches_plain_counting(spark, small_root):
+    from collections import Counter
+
+    from microdata.plans import audits
+
+    raw = spark.read.parquet(f"{small_root}/exam_records.parquet").select("ANO", *audits.CODED_COLUMNS).collect()
+    got = {(r.ANO, r.COLUNA): r for r in audits.code_drift_between_years(spark, small_root).collect()}
+    size = Counter(r.ANO for r in raw)
+    assert set(got) == {(y, c) for y in size if y - 1 in size for c in audits.CODED_COLUMNS}
+    for (year, column), r in got.items():
+        now, before = (Counter(x[column] for x in raw if x.ANO == y) for y in (year, year - 1))
+        drift = sum(abs(now[v] / size[year] - before[v] / size[year - 1]) for v in now | before) / 2
+        assert abs(r.DERIVA - drift) < 1e-9
+        assert (r.NOVOS, r.SUMIDOS) == (len(set(now) - set(before) - {None}), len(set(before) - set(now) - {None}))
