@@ -1,7 +1,10 @@
 """Distinct random segmentations of texts into the pieces of a sentencepiece vocabulary.
 
-All ways to cut a word into pieces form a lattice; a piece weighs less the
-later the vocabulary learnt it. A text's segmentations are drawn without
+All ways to cut a text into pieces form a lattice; a piece weighs less the
+later the vocabulary learnt it. No piece reaches across most borders of white
+space, so the text falls apart there into words, and each distinct word needs
+its lattice once. White space belongs to the words, and every segmentation
+decodes to the exact text. A text's segmentations are drawn without
 replacement by the Gumbel top-k method: the first follows the lattice's
 probabilities and carries the largest of all perturbed scores; each place on
 its way where another piece could follow bounds a set of unseen
@@ -22,7 +25,7 @@ from pyspark.sql import functions as F
 
 from microdata.llm.batches import text_batches
 from microdata.llm.vocabularies import piece_file, piece_model
-from microdata.llm.words import Words, span_hashes, slices, words_of
+from microdata.llm.words import SPACE, Words, span_hashes, slices
 from microdata.session import read_table
 
 SAMPLES = 2
@@ -41,17 +44,20 @@ class Pieces:
             if model.is_byte(i):
                 self.bytes[int(model.id_to_piece(i)[1:-1], 16)] = i
             elif not (model.is_control(i) or model.is_unknown(i)):
-                name = model.id_to_piece(i).replace("▁", " ").encode()
-                if b" " not in name[1:]:
-                    names.append(name)
-                    ids.append(i)
-                    scores.append(-np.log(2 - model.get_score(i)))
+                names.append(model.id_to_piece(i).replace("▁", " ").encode())
+                ids.append(i)
+                scores.append(-np.log(2 - model.get_score(i)))
         data = b"".join(names)
         sizes = np.array([len(n) for n in names])
         ends = np.cumsum(sizes)
         self.longest = int(sizes.max())
+        # Whether white space begins or ends between two bytes, or within it, where no piece goes on.
+        codes = np.frombuffer(data, np.uint8)
+        self.borders = SPACE[:, None] | SPACE
+        inner = np.delete(np.arange(len(codes)), ends - 1)
+        self.borders[codes[inner], codes[inner + 1]] = False
         self.ids, self.scores = np.array(ids, np.int32), np.array(scores)
-        self.hashes = span_hashes(np.frombuffer(data, np.uint8), ends - sizes, ends)
+        self.hashes = span_hashes(codes, ends - sizes, ends)
         # Three tables of slots; a piece whose slot is taken moves to the next table.
         self.tables = np.zeros((3, 1 << _SLOTS), np.int32)
         left = np.arange(len(ids))
@@ -86,9 +92,9 @@ class Lattice:
     """Every way to cut some words into pieces, with the chance of each piece at each place."""
 
     def __init__(self, words: list[bytes], pieces: Pieces):
-        data = b"".join(b" " + w + b"\n" for w in words)
+        data = b"".join(w + b"\n" for w in words)
         codes = np.frombuffer(data, np.uint8)
-        sizes = np.array([len(w) + 2 for w in words])
+        sizes = np.array([len(w) + 1 for w in words])
         stops = np.cumsum(sizes) - 1
         self.starts = stops - sizes + 1
         left = np.repeat(stops, sizes) - np.arange(len(codes))
@@ -227,6 +233,23 @@ def segmentations(
     ]
 
 
+def _words(texts: list[str | None], pieces: Pieces) -> Words:
+    """The texts cut at every border of white space that no piece crosses, nothing left out.
+
+    A text begins with the space that a vocabulary puts before it and drops on decoding.
+    """
+    parts = [b" " + t.encode("utf-8", "surrogatepass") if t else b"" for t in texts]
+    data = b"".join(parts)
+    codes = np.frombuffer(data, np.uint8)
+    offsets = np.cumsum([0, *map(len, parts)])
+    cuts = np.zeros(len(codes) + 1, bool)
+    cuts[1:-1] = pieces.borders[codes[:-1], codes[1:]]
+    cuts[offsets] = True
+    edges = np.flatnonzero(cuts)
+    starts, ends = edges[:-1], edges[1:]
+    return Words(data, starts, ends, np.searchsorted(starts, offsets), span_hashes(codes, starts, ends))
+
+
 def _distinct(words: Words) -> tuple[list[bytes], np.ndarray]:
     _, first, place = np.unique(words.hashes, return_index=True, return_inverse=True)
     spans = zip(words.starts[first].tolist(), words.ends[first].tolist())
@@ -238,7 +261,7 @@ def _sample(path: str, count: int):
         for frame in frames:
             texts, keys = frame["text"].tolist(), frame["doc_id"].tolist()
             for first, last in slices(texts, 400_000):
-                words = words_of(texts[first:last])
+                words = _words(texts[first:last], _pieces(path))
                 distinct, place = _distinct(words)
                 lattice = Lattice(distinct, _pieces(path)) if distinct else None
                 rows = []
@@ -255,9 +278,9 @@ def sampled_segmentations(docs: DataFrame, model_file: str, count: int = SAMPLES
     """Up to ``count`` distinct segmentations of each text, one row each, the best score first.
 
     ``docs`` needs an integer ``doc_id``, which seeds the draws, and
-    ``text``. White space separates words and is not encoded otherwise.
-    Null, empty and blank texts get one empty segmentation. Equal texts under
-    one ``doc_id`` get equal segmentations.
+    ``text``. Each segmentation decodes to the exact text, white space
+    included. Null and empty texts get one empty segmentation. Equal texts
+    under one ``doc_id`` get equal segmentations.
     """
     return text_batches(docs.select("doc_id", "text")).mapInPandas(
         _sample(model_file, count),
@@ -266,7 +289,7 @@ def sampled_segmentations(docs: DataFrame, model_file: str, count: int = SAMPLES
 
 
 def decoded(ids: Column | str, model_file: str) -> Column:
-    """The text that piece ids stand for, words separated by single spaces."""
+    """The text that piece ids stand for."""
 
     def run(rows: pd.Series) -> pd.Series:
         model = piece_model(model_file)

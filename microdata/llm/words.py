@@ -21,8 +21,8 @@ LOWER = bytes(b + 32 if 65 <= b <= 90 else b for b in range(256))
 NO_PUNCTUATION = bytes(
     b if b >= 128 or chr(b).isalnum() or b == 10 else 32 for b in range(256)
 )
-_SPACE = np.zeros(256, bool)
-_SPACE[[0x20, *range(0x09, 0x0E)]] = True
+SPACE = np.zeros(256, bool)
+SPACE[[0x20, *range(0x09, 0x0E)]] = True
 _BYTE_CODES = np.random.RandomState(11).randint(1, 2**63, 256, np.uint64)
 
 
@@ -76,7 +76,7 @@ def words_of(texts: Sequence[str | None], table: bytes | None = None) -> Words:
     if table:
         data = data.translate(table)
     codes = np.frombuffer(data, np.uint8)
-    edges = np.flatnonzero(np.diff(_SPACE[codes])) + 1
+    edges = np.flatnonzero(np.diff(SPACE[codes])) + 1
     starts, ends = edges[::2], edges[1::2]
     offsets = np.cumsum([1] + [len(p) + 1 for p in parts])
     return Words(data, starts, ends, np.searchsorted(starts, offsets), span_hashes(codes, starts, ends))

@@ -150,7 +150,16 @@ def test_segmentations_are_distinct_and_decode(docs, texts):
     assert len({(r.doc_id, tuple(r.ids)) for r in rows}) == len(rows)
     assert {r.doc_id for r in rows} == set(range(len(texts)))
     for r in rows:
-        assert model.decode(r.ids) == " ".join(WORD.findall(texts[r.doc_id] or ""))
+        assert model.decode(r.ids) == (texts[r.doc_id] or "")
+
+
+def test_segmentations_keep_white_space(spark):
+    texts = ["a b\nc d\te", "  def f():\r\n\t    return {\r\n    }  ", "\n\n", " ", "a\u2581b \u2581", "日本 語\n\n\n ende\x0b\x0c\x00"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    rows = segmentations.sampled_segmentations(docs, piece_file(), 20).collect()
+    model = piece_model(piece_file())
+    assert {(r.doc_id, model.decode(r.ids)) for r in rows} == set(enumerate(texts))
+    assert any(model.id_to_piece(i) == "▁▁▁▁" for r in rows for i in r.ids)
 
 
 def test_shards_hold_every_row_within_the_limit(docs, texts):
