@@ -1,15 +1,15 @@
 """Licence notices in documents: a trained classifier proposes, comparison with templates confirms.
 
 Paragraphs (lines) are scored by a logistic regression over hashed single
-words and word pairs. It is fitted on notices made from the templates below
-and on ordinary paragraphs of the documents at hand, which teach it the class
-``unknown``. A held-out part of both sets the temperature that makes its
-probabilities honest.
+words and word pairs. It is fitted on notices made from the templates and on
+ordinary paragraphs of the documents at hand, which teach it the class
+``unknown``. A first fit without every fifth wording and paragraph sets the
+temperature that makes the probabilities honest for wordings never seen.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -19,39 +19,22 @@ from pyspark.sql import functions as F
 
 from microdata.llm.batches import text_batches
 from microdata.llm.leaks import plain_words
+from microdata.llm.licence_texts import TEMPLATES
 from microdata.llm.words import Words, lines_of, slices, windows
 from microdata.session import read_table
 
-# Usual wordings of short notices by licence family.
-TEMPLATES: Mapping[str, tuple[str, ...]] = {
-    "apache": (
-        "Licensed under the Apache License, Version 2.0",
-        "You may not use this file except in compliance with the Apache License",
-    ),
-    "bsd": (
-        "Use of this source code is governed by a BSD-style license",
-        "Distributed under the terms of the BSD 3-Clause License",
-    ),
-    "creative-commons": (
-        "Licensed under CC BY-NC 4.0",
-        "This work is licensed under a Creative Commons Attribution 4.0 International License",
-    ),
-    "gpl": (
-        "This work is licensed under the GNU General Public License, version 3",
-        "You can redistribute it under the terms of the GNU General Public License",
-    ),
-    "mit": (
-        "Released under the MIT License",
-        "Permission is hereby granted, free of charge, to any person obtaining a copy of this software",
-    ),
-}
 UNKNOWN = "unknown"
 BUCKETS = 1 << 14
 # Ordinary paragraphs the classifier is fitted on, at most.
 SAMPLED_PARAGRAPHS = 4000
+# Parts of the texts that the classifier is fitted on in turn.
+BATCHES = 10
 MIN_PROBABILITY = 0.6
-# Share of a template's word pairs that a paragraph must hold.
+# Share of a template's word pairs that a paragraph must hold, or share of its
+# own pairs that must come from one template, as in the lines of a wrapped notice.
 MIN_OVERLAP = 0.5
+# Pairs a paragraph needs for the latter.
+MIN_LINE_PAIRS = 4
 
 
 def _features(words: Words) -> tuple[np.ndarray, np.ndarray]:
@@ -71,14 +54,40 @@ def _chances(scores: np.ndarray) -> np.ndarray:
     return e / e.sum(1, keepdims=True)
 
 
+class Templates:
+    """The word pairs of each template, and those that only one family has."""
+
+    def __init__(self):
+        self.pairs = [
+            [np.unique(windows(plain_words([text]), 2)[0][:-1]) for text in texts] for texts in TEMPLATES.values()
+        ]
+        families = [np.unique(np.concatenate(own)) for own in self.pairs]
+        every, count = np.unique(np.concatenate(families), return_counts=True)
+        self.own = [np.intersect1d(family, every[count == 1]) for family in families]
+
+    def overlap(self, pairs: np.ndarray, family: int) -> float:
+        """The largest share that a paragraph's pairs have in common with a template of the family.
+
+        It is 0 without a pair that tells this family from the others.
+        """
+        if not np.isin(pairs, self.own[family]).any():
+            return 0.0
+        best = 0.0
+        for template in self.pairs[family]:
+            best = max(best, np.isin(template, pairs).mean())
+            if len(pairs) >= MIN_LINE_PAIRS:
+                best = max(best, np.isin(pairs, template).mean())
+        return float(best)
+
+
 @dataclass(frozen=True)
 class Classifier:
-    """Weights per bucket and class, and the templates' word pairs."""
+    """Weights per bucket and class, and the templates that confirm."""
 
     classes: tuple[str, ...]
     weights: np.ndarray
     temperature: float
-    templates: tuple[tuple[int, np.ndarray], ...]
+    templates: Templates
 
     def notices(self, texts: list[str | None]) -> Iterator[tuple[int, int, float, float]]:
         """Text, class, probability and template overlap of every confirmed notice."""
@@ -93,60 +102,90 @@ class Classifier:
         pairs = windows(words, 2)[0]
         ends = np.r_[begins[1:], len(one)]
         for i in np.flatnonzero((best != known) & (chances.max(1) >= MIN_PROBABILITY)):
-            own = pairs[begins[i] : ends[i] - 1]
-            overlap = max(np.isin(t, own).mean() for c, t in self.templates if c == best[i])
+            overlap = self.templates.overlap(pairs[begins[i] : ends[i] - 1], best[i])
             if overlap >= MIN_OVERLAP:
-                yield int(owner[i]), int(best[i]), float(chances[i, best[i]]), float(overlap)
+                yield int(owner[i]), int(best[i]), float(chances[i, best[i]]), overlap
+
+
+def _weights(one: np.ndarray, two: np.ndarray, sizes: np.ndarray, y: np.ndarray, n: int, rounds: int) -> np.ndarray:
+    """Weights per bucket for ``n`` classes that all count alike. The rounds take turns over ``BATCHES`` of the texts."""
+    balance = (1 / np.bincount(y, minlength=n).clip(1))[y] / np.sqrt(sizes)
+    batches = []
+    for k in range(min(BATCHES, len(y))):
+        rows = np.arange(len(y)) % BATCHES == k
+        inside, own = np.repeat(rows, sizes), sizes[rows]
+        batches.append((one[inside], two[inside], own, y[rows], balance[rows]))
+    weights, squares = np.zeros((BUCKETS, n)), np.full((BUCKETS, n), 1e-8)
+    for k in range(rounds):
+        one, two, own, labels, share = batches[k % len(batches)]
+        wrong = _chances(_scores(weights, one, two, np.cumsum(own) - own))
+        wrong[np.arange(len(labels)), labels] -= 1
+        wrong *= share[:, None]
+        slope = 1e-5 / len(batches) * weights
+        for c in range(n):
+            each = np.repeat(wrong[:, c], own)
+            slope[:, c] += np.bincount(one, each, BUCKETS) + np.bincount(two, each, BUCKETS)
+        squares += slope**2
+        weights -= 0.3 * slope / np.sqrt(squares)
+    return weights
+
+
+def _made_notices(rng: np.random.Generator, filler: list[str]) -> Iterator[tuple[str, int, int]]:
+    """Notices with the number of their family and wording: whole or cut as in wrapped lines, words lost or added."""
+    wording = 0
+    for c, texts in enumerate(TEMPLATES.values()):
+        for text in texts:
+            words = text.split()
+            for _ in range(40):
+                size = len(words) if rng.random() < 0.3 else min(len(words), int(rng.integers(6, 16)))
+                first = rng.integers(0, len(words) - size + 1)
+                own = [w for w in words[first : first + size] if rng.random() > 0.1]
+                extra = [filler[i] for i in rng.integers(0, len(filler), rng.integers(0, 4))]
+                yield " ".join([*extra, *own] if rng.random() < 0.5 else [*own, *extra]), c, wording
+            wording += 1
 
 
 def fit(paragraphs: list[str], seed: int = 3, rounds: int = 300) -> Classifier:
     """Fit on notices made from the templates and on ``paragraphs``, which are of no licence.
 
-    A paragraph that holds most of a template is left out of the latter.
+    Paragraphs that speak of licences or permission or match a template are
+    left out of the latter, and made notices that lost what tells their family
+    out of the former.
     """
     rng = np.random.default_rng(seed)
-    classes = (*TEMPLATES, UNKNOWN)
-    templates = []
-    for c, name in enumerate(TEMPLATES):
-        for text in TEMPLATES[name]:
-            templates.append((c, np.unique(windows(plain_words([text]), 2)[0][:-1])))
-    ordinary = [p for p in paragraphs if p and p.split()]
-    plain = [p for p in ordinary if "licen" not in p.lower() and "permission" not in p.lower()]
-    filler = " ".join(plain).split() or ["text"]
-    texts, labels = list(plain), [len(classes) - 1] * len(plain)
-    for c, name in enumerate(TEMPLATES):
-        for text in TEMPLATES[name]:
-            for _ in range(40):
-                own = [w for w in text.split() if rng.random() > 0.1] or text.split()
-                extra = rng.choice(filler, rng.integers(0, 4)).tolist()
-                texts.append(" ".join([*extra, *own] if rng.random() < 0.5 else [*own, *extra]))
-                labels.append(c)
-    order = rng.permutation(len(texts))
-    words = plain_words([texts[i].replace("\n", " ") or "text" for i in order])
-    keep = np.diff(words.bounds) > 0
-    y, begins = np.array(labels)[order][keep], words.bounds[:-1][keep]
+    classes, templates = (*TEMPLATES, UNKNOWN), Templates()
+    unknown = len(classes) - 1
+    plain = [p for p in paragraphs if p and p.split() and "licen" not in p.lower() and "permission" not in p.lower()]
+    made = list(_made_notices(rng, " ".join(plain).split() or ["text"]))
+    texts = [*(p.replace("\n", " ") for p in plain), *(text for text, _, _ in made)]
+    y = np.array([unknown] * len(plain) + [c for _, c, _ in made])
+    group = np.array([*range(len(plain)), *(wording for _, _, wording in made)])
+    words = plain_words(texts)
+    pairs, owner = windows(words, 2)[0], words.owner()
+    sizes = np.diff(words.bounds)
+    keep = sizes > 0
+    for c in range(unknown):
+        telling = np.zeros(len(y), bool)
+        telling[owner[:-1][np.isin(pairs[:-1], templates.own[c]) & (owner[1:] == owner[:-1])]] = True
+        keep &= telling | (y != c)
+        for i in np.flatnonzero(telling & (y == unknown)):
+            own = pairs[words.bounds[i] : words.bounds[i + 1] - 1]
+            keep[i] &= templates.overlap(own, c) < MIN_OVERLAP
     one, two = _features(words)
-    sizes = np.diff(np.r_[begins, len(one)])
-    row = np.repeat(np.arange(len(y)), sizes)
-    fold = np.arange(len(y)) % 5 == 0
-    balance = (1 / np.bincount(y, minlength=len(classes)).clip(1))[y] * ~fold
-    weights, squares = np.zeros((BUCKETS, len(classes))), np.full((BUCKETS, len(classes)), 1e-8)
-    for _ in range(rounds):
-        wrong = _chances(_scores(weights, one, two, begins))
-        wrong[np.arange(len(y)), y] -= 1
-        wrong *= (balance / np.sqrt(sizes))[:, None]
-        slope = 1e-5 * weights
-        for c in range(len(classes)):
-            slope[:, c] += np.bincount(one, wrong[row, c], BUCKETS) + np.bincount(two, wrong[row, c], BUCKETS)
-        squares += slope**2
-        weights -= 0.3 * slope / np.sqrt(squares)
-    held = _scores(weights, one, two, begins)[fold]
+
+    def part(rows: np.ndarray) -> tuple[np.ndarray, ...]:
+        inside = np.repeat(rows, sizes)
+        return one[inside], two[inside], sizes[rows], y[rows]
+
+    held = part(keep & (group % 5 == 0))
+    first = _weights(*part(keep & (group % 5 != 0)), len(classes), rounds)
+    scores = _scores(first, *held[:2], np.cumsum(held[2]) - held[2])
 
     def loss(temperature: float) -> float:
-        return -np.log(_chances(held / temperature)[np.arange(len(held)), y[fold]] + 1e-12).mean()
+        return -np.log(_chances(scores / temperature)[np.arange(len(scores)), held[3]] + 1e-12).mean()
 
     temperature = min((0.5, 0.7, 1.0, 1.4, 2.0, 3.0), key=loss)
-    return Classifier(classes, weights, temperature, tuple(templates))
+    return Classifier(classes, _weights(*part(keep), len(classes), rounds), temperature, templates)
 
 
 def _scan(model: Classifier):
@@ -170,7 +209,7 @@ def _scan(model: Classifier):
 
 
 def licences(docs: DataFrame) -> DataFrame:
-    """The surest licence notice of every document, null where there is none, and their number.
+    """The surest licence notice of every document, null where there is none, and the number of lines with one.
 
     ``docs`` needs ``doc_id`` and ``text``. The unknown class is learnt from
     up to ``SAMPLED_PARAGRAPHS`` first paragraphs; every paragraph of every

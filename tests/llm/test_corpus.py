@@ -190,6 +190,60 @@ def test_licence_notices(spark):
     assert [r.licence for r in licences.licences(docs).orderBy("doc_id").collect()] == ["mit", None, None, "apache"]
 
 
+# Lines of standard notices, as they stand in wrapped file headers.
+STANDARD_NOTICES = [
+    ("bsd", "Redistribution and use in source and binary forms, with or without"),
+    ("bsd", " * modification, are permitted provided that the following conditions are met:"),
+    ("mpl", "/* This Source Code Form is subject to the terms of the Mozilla Public"),
+    ("mit", "SPDX-License-Identifier: MIT"),
+    ("mit", '# of this software and associated documentation files (the "Software"), to deal'),
+    ("apache", '   Licensed under the Apache License, Version 2.0 (the "License");'),
+    ("apache", "# SPDX-License-Identifier: Apache-2.0"),
+    ("gpl", "# it under the terms of the GNU General Public License as published by"),
+    ("gpl", "/* SPDX-License-Identifier: GPL-2.0-or-later */"),
+    ("lgpl", " * modify it under the terms of the GNU Lesser General Public"),
+]
+# Made-up lines in wordings that no template has, and lines without a notice.
+OTHER_WORDINGS = [
+    ("bsd", "This code is distributed under the 2-clause BSD license."),
+    ("bsd", "// license that can be found in the LICENSE file. Governed by a BSD-style license"),
+    ("mpl", "This file is subject to the terms of the Mozilla Public License, version 2.0."),
+    ("mit", "This project is distributed under the MIT license, see LICENSE for details."),
+    ("mit", "Licensed under the MIT license."),
+    ("apache", "This package is available under the Apache License 2.0"),
+    ("gpl", "This program is distributed under the GNU General Public License version 2."),
+    ("lgpl", "This library is licensed under the GNU Lesser General Public License, version 2.1."),
+    ("lgpl", "SPDX-License-Identifier: LGPL-3.0-or-later"),
+    ("agpl", "The server is licensed under the GNU Affero General Public License v3"),
+    ("isc", "Permission to use, copy, modify, and distribute this software for any"),
+    ("isc", "This module is distributed under the ISC license."),
+    ("creative-commons", "Text is available under the Creative Commons Attribution-ShareAlike 3.0 License"),
+    ("creative-commons", "Except where otherwise noted, content on this site is licensed under a Creative Commons Attribution 3.0 License."),
+    ("eclipse", "are made available under the terms of the Eclipse Public License v2.0"),
+    ("boost", "Use, modification and distribution are subject to the Boost Software License, Version 1.0."),
+    ("zlib", "This software is distributed under the zlib license."),
+    ("unlicense", "This project is released into the public domain under the Unlicense."),
+    (None, "The ministry granted permission to build a new bridge over the river."),
+    (None, "He lost his driving license after the accident and had to take the bus."),
+    (None, "Students at MIT built a small robot that walks on water."),
+    (None, "The Apache helicopter was released under the cover of night."),
+    (None, "SPDX-License-Identifier: LicenseRef-Proprietary"),
+    (None, "The general public was free to use the park for any purpose."),
+    (None, "All rights reserved."),
+]
+
+
+def test_standard_notices_and_other_wordings():
+    model = licences.fit(["Rain fell on the hills.", "The market opens at nine and closes at noon.", "A short history of glass."])
+
+    def right(lines):
+        found = {i: model.classes[c] for i, c, _, _ in model.notices([text for _, text in lines])}
+        return [found.get(i) == family for i, (family, _) in enumerate(lines)]
+
+    assert all(right(STANDARD_NOTICES))
+    assert np.mean(right(OTHER_WORDINGS)) >= 0.9
+
+
 def test_empty_tables(spark, nothing):
     benchmark = spark.createDataFrame([], "item_id long, text string")
     assert repeats.without_repeats(nothing).count() == 0
