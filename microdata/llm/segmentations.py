@@ -293,11 +293,12 @@ def decoded(ids: Column | str, model_file: str) -> Column:
 
     def run(rows: pd.Series) -> pd.Series:
         model = piece_model(model_file)
-        return pd.Series([None if r is None else model.decode(list(map(int, r))) for r in rows], dtype=object)
+        return pd.Series([None if r is None else model.decode(r.tolist()) for r in rows], dtype=object)
 
     return F.pandas_udf(run, "string")(ids)
 
 
 def document_segmentations(spark: SparkSession, root: str) -> DataFrame:
-    """Sampled segmentations of every document."""
-    return sampled_segmentations(read_table(spark, root, "documents"), piece_file())
+    """Sampled segmentations of every document, with the MD5 digest of the text each one decodes to."""
+    rows = sampled_segmentations(read_table(spark, root, "documents"), piece_file())
+    return rows.withColumn("decoded_md5", F.md5(decoded("ids", piece_file())))

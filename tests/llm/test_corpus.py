@@ -162,6 +162,13 @@ def test_segmentations_keep_white_space(spark):
     assert any(model.id_to_piece(i) == "▁▁▁▁" for r in rows for i in r.ids)
 
 
+def test_document_segmentations_decode_to_their_texts(spark, docs, texts, tmp_path):
+    docs.write.parquet(str(tmp_path / "documents.parquet"))
+    rows = segmentations.document_segmentations(spark, str(tmp_path)).collect()
+    digests = {(i, hashlib.md5((t or "").encode()).hexdigest()) for i, t in enumerate(texts)}
+    assert {(r.doc_id, r.decoded_md5) for r in rows} == digests
+
+
 def test_shards_hold_every_row_within_the_limit(docs, texts):
     rows = shards.assign_shards(docs, 5_000).collect()
     size = {i: len((t or "").encode()) for i, t in enumerate(texts)}
