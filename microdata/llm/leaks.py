@@ -8,6 +8,7 @@ gives the fewest word edits that turn the item into a part of the document.
 
 from __future__ import annotations
 
+import re
 from collections import defaultdict
 from collections.abc import Iterable, Iterator
 
@@ -21,16 +22,21 @@ from microdata.llm.words import NO_PUNCTUATION, Words, slices, windows, words_of
 from microdata.session import materialize, read_table
 
 EDIT_SHARE = 0.2
-# Shorter items would match ordinary phrases; they are not searched for.
-MIN_ITEM_WORDS = 5
+# Characters of scripts without spaces between words (Thai to Tibetan, Burmese,
+# Khmer, Japanese, Chinese); each counts as a word.
+UNSPACED = re.compile(
+    "[\u0e00-\u0fff\u1000-\u109f\u1780-\u17ff\u3040-\u30ff\u3400-\u4dbf\u4e00-\u9fff\uf900-\ufaff\uff66-\uff9f"
+    "\U00020000-\U0003ffff]"
+)
 # Items are searched for in blocks of this many characters, so that what each
 # task holds has a bound however long the benchmark is. An item is at most a row.
 BLOCK_CHARS = 4_000_000
 
 
 def plain_words(texts: list[str | None]) -> Words:
-    """Words in lower case, split at white space and ASCII punctuation."""
-    return words_of([(text or "").lower() for text in texts], NO_PUNCTUATION)
+    """Words in lower case, split at white space and ASCII punctuation, and characters of scripts without spaces."""
+    lower = [(text or "").lower() for text in texts]
+    return words_of([t if t.isascii() else UNSPACED.sub(r" \g<0> ", t) for t in lower], NO_PUNCTUATION)
 
 
 def fewest_edits(item: list[int], text: list[int]) -> tuple[int, int]:
@@ -69,7 +75,7 @@ class Items:
         for i, (item_id, _) in enumerate(rows):
             first, last = int(words.bounds[i]), int(words.bounds[i + 1])
             n = last - first
-            if n < MIN_ITEM_WORDS:
+            if not n:
                 continue
             self.words[item_id] = words.hashes[first:last].tolist()
             parts = int(EDIT_SHARE * n) + 1
@@ -107,6 +113,8 @@ class Items:
                 low, high = max(first, begin - budget), min(last, begin + len(item) + 2 * budget)
                 edits, end = fewest_edits(item, words.hashes[low:high].tolist())
                 best = min(best, (edits, low + end - 1 - first))
+                if not best[0]:
+                    break
                 done = begin + budget
             if best[0] <= budget:
                 yield i, item_id, *best
@@ -139,7 +147,8 @@ def leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
 
     ``docs`` needs ``doc_id`` and ``text``, ``benchmark`` an integer
     ``item_id`` and ``text``. Words are compared without case and punctuation;
-    ``last_word`` counts from 0. Null texts hold nothing and null items are
+    ``last_word`` counts from 0. Items of fewer than five words must stand
+    there unchanged, so very short ones match ordinary phrases. Null texts hold nothing and null items are
     not searched for; of items that repeat an ``item_id`` the last one counts.
     """
     schema = "doc_id long, item_id long, edits int, last_word int"

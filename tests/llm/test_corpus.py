@@ -84,6 +84,13 @@ def test_leaks_survive_edits_case_and_punctuation(spark, docs, texts):
     assert leaks.without_leaks(docs, benchmark).count() == len(texts) - 2
 
 
+def test_leaks_of_short_items_and_scripts_without_spaces(spark):
+    texts = ["So: who wrote Hamlet? Nobody knows.", "who really wrote hamlet", "他说今天的天气非常好我们去公园吧。", "今天我们去学校"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    benchmark = spark.createDataFrame([(0, "Who wrote Hamlet?"), (1, "今天的天气很常好我们去公园")], "item_id long, text string")
+    assert {(r.doc_id, r.item_id, r.edits) for r in leaks.leaks(docs, benchmark).collect()} == {(0, 0, 0), (2, 1, 1)}
+
+
 def test_edits_match_the_full_table():
     rng = random.Random(2)
     for _ in range(300):
