@@ -69,22 +69,23 @@ class Items:
     def __init__(self, rows: Iterable[tuple[int, str]]):
         rows = list(rows)
         words = plain_words([text for _, text in rows])
+        self.ids = [item_id for item_id, _ in rows]
         self.words: dict[int, list[int]] = {}
         pieces: dict[int, list[tuple[int, int, int]]] = defaultdict(list)
         hashes: dict[int, np.ndarray] = {}
-        for i, (item_id, _) in enumerate(rows):
+        for i in range(len(rows)):
             first, last = int(words.bounds[i]), int(words.bounds[i + 1])
             n = last - first
             if not n:
                 continue
-            self.words[item_id] = words.hashes[first:last].tolist()
+            self.words[i] = words.hashes[first:last].tolist()
             parts = int(EDIT_SHARE * n) + 1
             size = n // parts
             if size not in hashes:
                 hashes[size] = windows(words, size)[0]
             for k in range(parts):
                 place = k * n // parts
-                pieces[size].append((int(hashes[size][first + place]), item_id, place))
+                pieces[size].append((int(hashes[size][first + place]), i, place))
         self.pieces = {}
         for size, found in pieces.items():
             found.sort()
@@ -101,10 +102,10 @@ class Items:
             hits = np.flatnonzero(whole & (keys[np.minimum(low, len(keys) - 1)] == found))
             high = np.searchsorted(keys, found[hits], "right")
             for at, first, last in zip(hits.tolist(), low[hits].tolist(), high.tolist()):
-                for item_id, place in places[first:last]:
-                    near[int(owner[at]), item_id].add(at - place)
-        for (i, item_id), begins in near.items():
-            item, first, last = self.words[item_id], int(words.bounds[i]), int(words.bounds[i + 1])
+                for k, place in places[first:last]:
+                    near[int(owner[at]), k].add(at - place)
+        for (i, k), begins in near.items():
+            item, first, last = self.words[k], int(words.bounds[i]), int(words.bounds[i + 1])
             budget = int(EDIT_SHARE * len(item))
             best, done = (budget + 1, 0), -1
             for begin in sorted(begins):
@@ -117,7 +118,7 @@ class Items:
                     break
                 done = begin + budget
             if best[0] <= budget:
-                yield i, item_id, *best
+                yield i, self.ids[k], *best
 
 
 def _search(items: Items):
@@ -149,7 +150,8 @@ def leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     ``item_id`` and ``text``. Words are compared without case and punctuation;
     ``last_word`` counts from 0. Items of fewer than five words must stand
     there unchanged, so very short ones match ordinary phrases. Null texts hold nothing and null items are
-    not searched for; of items that repeat an ``item_id`` the last one counts.
+    not searched for. Items that share an ``item_id`` are each searched for and
+    give a row each.
     """
     schema = "doc_id long, item_id long, edits int, last_word int"
     found = None

@@ -91,6 +91,11 @@ def test_leaks_of_short_items_and_scripts_without_spaces(spark):
     assert {(r.doc_id, r.item_id, r.edits) for r in leaks.leaks(docs, benchmark).collect()} == {(0, 0, 0), (2, 1, 1)}
 
 
+def test_leaks_of_items_that_share_an_id(spark, docs, texts):
+    benchmark = spark.createDataFrame([(7, texts[1]), (7, texts[2])], "item_id long, text string").coalesce(1)
+    assert {(r.doc_id, r.item_id) for r in leaks.leaks(docs, benchmark).collect()} == {(1, 7), (2, 7)}
+
+
 def test_edits_match_the_full_table():
     rng = random.Random(2)
     for _ in range(300):
