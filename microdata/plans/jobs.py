@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from microdata import profile
-from microdata.operators import cleaning, results
+from microdata.operators import cleaning
 from microdata.operators.long_form import long_form
 from microdata.plans import comparisons
 from microdata.plans import results as published
@@ -21,6 +21,7 @@ from microdata.plans.audits import split_by_correction
 from microdata.plans.common import StoredRoot, clean_rows, income_codes, raw_records, state_regions
 from microdata.plans.ingest import report_archives_without_data
 from microdata.session import read_table, work_folder
+from microdata.sinks import releases
 from microdata.sinks import store as sink
 from microdata.sources import deliveries, delimited
 
@@ -98,41 +99,29 @@ def yearly_results_job(
     Clean rows are written once as year-partitioned Parquet and as per-year
     CSV; the results are computed from the stored Parquet, never from the
     raw text, in one grouping-sets pass whose small output feeds all five
-    tables, and each overwrites its folder, so a rerun gives the same
-    outputs. Returns one row per result table with its row count (counted
+    tables. All outputs come into force together, so a run that fails changes
+    none. Without ``years`` every year of the raw rows is run and no other
+    stays. Returns one row per result table with its row count (counted
     on the cached aggregate, not by rereading the tables).
     """
     folder = out or work_folder(spark, "yearly-job")
     raw = raw_records(spark, root)
-    if years is not None:
-        raw = raw.where(F.col("ANO").isin(list(years)))
-    counts = _clean_and_publish(spark, root, raw, years, folder)
-    return spark.createDataFrame(list(counts.items()), "RESULT string, ROWS bigint")
+    done = _clean_and_publish(spark, root, raw, years, folder)
+    return spark.createDataFrame(list(done.result_rows.items()), "RESULT string, ROWS bigint")
 
 
 def _clean_and_publish(
     spark: SparkSession, root: str, raw: DataFrame, years: Sequence[int] | None, folder: str
-) -> dict[str, int]:
-    """Store the clean rows of ``raw`` under ``folder`` and write the result tables from the store."""
+) -> releases.Published:
+    """Publish the clean rows of ``raw`` and their result tables under ``folder``."""
     clean = cleaning.clean_records(raw, income_codes(spark, root), state_regions(spark, root))
-    parquet_store = f"{folder}/clean_parquet"
-    # Years that have lost all their rows must not keep their old ones.
-    if years is not None:
-        sink.clear_years(clean, parquet_store, years)
-        sink.clear_years(clean, f"{folder}/clean_csv", years, csv=True)
-    sink.write_years(clean, parquet_store, whole=years is None)
-    stored = sink.read_years(spark, parquet_store, years)
-    sink.write_csv_years(stored, f"{folder}/clean_csv", whole=years is None)
-    if years is not None:
-        requested = spark.createDataFrame([(int(y),) for y in years], "ANO int")
-    else:
-        requested = raw.select("ANO").distinct()
-    return results.write_all_results(stored, requested, f"{folder}/resultados")
+    every = years if years is not None else sorted(r[0] for r in raw.select("ANO").distinct().collect())
+    return releases.publish(spark, folder, clean, every, only=years is None)
 
 
 def _published(spark: SparkSession, folder: str) -> DataFrame:
     """The five result tables under ``folder``, read back as one table in long form."""
-    return long_form({name: spark.read.parquet(f"{folder}/resultados/{name}") for name in profile.RESULT_TABLES})
+    return long_form({name: releases.read_result(spark, folder, name) for name in profile.RESULT_TABLES})
 
 
 def withdrawn_year_rerun(
@@ -167,9 +156,8 @@ def delivery_results_job(
     folder = out or work_folder(spark, "delivery-job")
     files = read_table(spark, root, "delivery_files").where(F.col("ANO").isin(list(years)))
     report_archives_without_data(files, f"{folder}/archives_without_data")
-    _clean_and_publish(spark, root, deliveries.delivery_rows(files), years, folder)
-    stored = sink.read_years(spark, f"{folder}/clean_parquet", years)
-    total = stored.agg(F.count(F.lit(1)).alias("ROWS"))
+    done = _clean_and_publish(spark, root, deliveries.delivery_rows(files), years, folder)
+    total = spark.createDataFrame([(sum(done.clean_rows.values()),)], "ROWS bigint")
     return _published(spark, folder).unionByName(long_form({"total_records": total}))
 
 

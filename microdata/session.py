@@ -4,9 +4,12 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
+
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     """The Parquet table ``name`` stored under ``root`` as ``<name>.parquet``."""
     return spark.read.parquet(f"{root.rstrip('/')}/{name}.parquet")
@@ -28,7 +31,6 @@ def work_folder(spark: SparkSession, name: str) -> str:
             )
         root = tempfile.mkdtemp(prefix="microdata-")
         spark.sparkContext.setCheckpointDir(root)
-        spark.conf.set("spark.checkpoint.dir", root)
     return f"{root.rstrip('/')}/{name}-{uuid.uuid4().hex[:12]}"
 
 
@@ -40,6 +42,19 @@ def _context_checkpoint_dir(spark: SparkSession) -> str | None:
     return d or None
 
 
+@contextmanager
+def scratch_folder(spark: SparkSession, name: str) -> Iterator[str]:
+    """A work folder that is deleted when the block ends, with all that was written there."""
+    from pyarrow import fs
+
+    folder = work_folder(spark, name)
+    try:
+        yield folder
+    finally:
+        filesystem, inner = file_system(folder)
+        if filesystem.get_file_info(inner).type != fs.FileType.NotFound:
+            filesystem.delete_dir(inner)
+
 
 def materialize(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:
     """Write ``df`` once as Parquet in the shared work folder and read it back.
@@ -54,7 +69,8 @@ def materialize(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:
     return spark.read.parquet(folder)
 
 
-def _filesystem(path: str):
+def file_system(path: str):
+    """The Arrow file system that holds ``path``, and the path in it."""
     from pyarrow import fs
 
     if "://" in path:
@@ -66,11 +82,11 @@ def completed(folder: str) -> bool:
     """True when ``folder`` holds a finished Spark write (its ``_SUCCESS`` marker)."""
     from pyarrow import fs
 
-    filesystem, inner = _filesystem(folder.rstrip("/") + "/_SUCCESS")
+    filesystem, inner = file_system(folder.rstrip("/") + "/_SUCCESS")
     return filesystem.get_file_info(inner).type != fs.FileType.NotFound
 
 
 def remove_own_folder(folder: str) -> None:
     """Delete a folder this run created (staging), on whatever file system holds it."""
-    filesystem, inner = _filesystem(folder)
+    filesystem, inner = file_system(folder)
     filesystem.delete_dir(inner)

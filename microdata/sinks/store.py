@@ -46,15 +46,6 @@ def write_years(clean: DataFrame, store: str, year: str = profile.YEAR, whole: b
     )
 
 
-def clear_years(clean: DataFrame, store: str, years: Sequence[int], csv: bool = False) -> None:
-    """Empty the given years of a Parquet or CSV store, so that a year without new rows holds none."""
-    rows = clean.sparkSession.createDataFrame([], clean.drop(profile.YEAR).schema)
-    for value in years:
-        writer = rows.write.mode("overwrite")
-        folder = f"{store.rstrip('/')}/{profile.YEAR}={int(value)}"
-        writer.options(**CSV_OPTIONS).csv(folder) if csv else writer.parquet(folder)
-
-
 def replace_year(spark: SparkSession, rows: DataFrame, store: str, value: int,
                  year: str = profile.YEAR) -> None:
     """Replace one year partition with ``rows`` (without the year column), even when empty."""
@@ -62,9 +53,9 @@ def replace_year(spark: SparkSession, rows: DataFrame, store: str, value: int,
 
 
 def read_store(spark: SparkSession, store: str, schema: str = profile.CLEAN_SCHEMA,
-               columns: Sequence[str] = profile.CLEAN_COLUMNS) -> DataFrame:
-    """The store read back with its declared types; the year comes from the folder names."""
-    return spark.read.schema(schema).option("basePath", store).parquet(store).select(*columns)
+               columns: Sequence[str] = profile.CLEAN_COLUMNS, folders: Sequence[str] | None = None) -> DataFrame:
+    """The store, or some year ``folders`` of it, with its declared types; the year comes from the folder names."""
+    return spark.read.schema(schema).option("basePath", store).parquet(*(folders or [store])).select(*columns)
 
 
 def read_years(spark: SparkSession, store: str, years: Sequence[int] | None = None) -> DataFrame:
@@ -101,11 +92,12 @@ def write_csv_years(clean: DataFrame, folder: str, year: str = profile.YEAR, who
 
 
 def read_csv_years(spark: SparkSession, folder: str, schema: str = profile.CLEAN_SCHEMA,
-                   columns: Sequence[str] = profile.CLEAN_COLUMNS) -> DataFrame:
+                   columns: Sequence[str] = profile.CLEAN_COLUMNS, folders: Sequence[str] | None = None) -> DataFrame:
+    """A CSV export, or some year ``folders`` of it, with its declared types."""
     r = spark.read.schema(schema).option("basePath", folder)
     for k, v in CSV_READ_OPTIONS.items():
         r = r.option(k, v)
-    return _backslashes(r.csv(folder), r"^\\", "").select(*columns)
+    return _backslashes(r.csv(list(folders or [folder])), r"^\\", "").select(*columns)
 
 
 def write_results(results: Iterable[tuple[str, DataFrame]], folder: str) -> list[str]:
@@ -118,6 +110,17 @@ def write_results(results: Iterable[tuple[str, DataFrame]], folder: str) -> list
     return paths
 
 
+def merged_rows(current: DataFrame, incoming: DataFrame, order: Sequence[str] = profile.LANDING_ORDER,
+                key: Sequence[str] = profile.CANDIDATE_KEY) -> DataFrame:
+    """One row per candidate of two clean tables with landing columns, by survivor order."""
+    from microdata.operators.cleaning import keep_survivors
+
+    cols = list(profile.CLEAN_COLUMNS) + list(order)
+    both = current.select(*cols).unionByName(incoming.select(*cols))
+    winners = keep_survivors(both, order=order, key=key, keep_order=True, carry=["Q006_VALOR", "REGIAO"])
+    return winners.select(*cols)
+
+
 def merge_into_store(spark: SparkSession, store: str, incoming: DataFrame,
                      order: Sequence[str] = profile.LANDING_ORDER,
                      key: Sequence[str] = profile.CANDIDATE_KEY,
@@ -137,7 +140,6 @@ def merge_into_store(spark: SparkSession, store: str, incoming: DataFrame,
     applies it again instead of merging against a half-replaced store. The
     staging folder is removed only by the run that wrote it.
     """
-    from microdata.operators.cleaning import keep_survivors
     from microdata.session import completed, remove_own_folder
 
     cols = list(profile.CLEAN_COLUMNS) + list(order)
@@ -148,9 +150,7 @@ def merge_into_store(spark: SparkSession, store: str, incoming: DataFrame,
         if not years:
             return
         current = read_lineage_store(spark, store, order).where(F.col(profile.YEAR).isin(years))
-        both = current.select(*cols).unionByName(incoming.select(*cols))
-        winners = keep_survivors(both, order=order, key=key, keep_order=True, carry=["Q006_VALOR", "REGIAO"])
-        winners.select(*cols).write.mode("overwrite").partitionBy(profile.YEAR).parquet(staged)
+        merged_rows(current, incoming, order, key).write.mode("overwrite").partitionBy(profile.YEAR).parquet(staged)
         wrote = True
     write_years(spark.read.parquet(staged).select(*cols), store)
     if wrote and staging:

@@ -1,10 +1,10 @@
-"""Reading landed delimited files straight from storage.
+"""Reading yearly delimited files straight from storage.
 
-Each year's files are read on their own, with the header naming the
-columns and every column read as text, then columns are selected by name:
-a schema applied by position would silently shift columns between files
-whose headers differ. ``enforceSchema`` is off so a header that does not
-match fails the read instead of binding by position.
+Columns are always selected by name: a schema applied by position would
+silently shift them between files whose headers differ. One file, or files
+with one header, can be read by Spark's own reader, where ``enforceSchema``
+is off so that a header that does not match fails the read. The files of
+several years are bound each by its own header.
 """
 
 from __future__ import annotations
@@ -16,9 +16,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from microdata import profile
+from microdata.sources import storage
 
 DEFAULT_ENCODING = "ISO-8859-1"
-DEFAULT_FILE_GLOB = "MICRODADOS_*.csv"
+# Plain data files by name, and every archive; members of archives by name.
+DEFAULT_FILE_GLOB = "{MICRODADOS_*.csv,*.zip}"
+DEFAULT_MEMBER_PATTERN = r"MICRODADOS_.*\.csv"
 
 
 def read_delimited_csv(
@@ -58,24 +61,21 @@ def read_yearly_files(
     years: Sequence[int],
     columns: Sequence[str] = profile.USED_COLUMNS,
     file_glob: str = DEFAULT_FILE_GLOB,
-    encoding: str = DEFAULT_ENCODING,
+    member_pattern: str = DEFAULT_MEMBER_PATTERN,
+    staging: str | None = None,
 ) -> DataFrame:
-    """Every year's delimited files under ``<root>/<year>/``, tagged with ANO.
+    """Every year's delivery files under ``<root>/<year>/``, plain or zipped, tagged with ANO.
 
-    All matching files of a year are read (large deliveries come in shards),
-    each year with its own header; extra columns are dropped by name. Rows
-    carry ``FILE_ID`` and ``LANDED_AT`` as null, so later copies of a key are
-    ranked by their values alone.
+    All data files of a year are read, each by its own header. A year without
+    one fails the job, as does a data file that lacks a column. ``LANDED_AT``
+    is the time of the file, so that later corrections win; ``FILE_ID`` is
+    null. Members of archives are copied to ``staging`` while they are read.
     """
-    frames = []
-    for y in years:
-        df = read_delimited_csv(spark, f"{root.rstrip('/')}/{y}", encoding=encoding, file_glob=file_glob)
-        missing = [c for c in columns if c not in df.columns]
-        if missing:
-            raise ValueError(f"files of year {y} lack columns {missing}")
-        frames.append(
-            tag_year(df.select(*columns), y)
-            .withColumn("FILE_ID", F.lit(None).cast("bigint"))
-            .withColumn("LANDED_AT", F.lit(None).cast("timestamp"))
-        )
-    return union_years(frames)
+    files = union_years(tag_year(storage.list_files(spark, f"{root.rstrip('/')}/{y}", file_glob), y) for y in years)
+    found = storage.data_files(
+        spark, files.withColumn("FILE_ID", F.lit(None).cast("long")), columns, member_pattern, staging
+    )
+    there = {r.ANO for r in found.where("PATH IS NOT NULL").select("ANO").distinct().collect()}
+    if missing := sorted(set(map(int, years)) - there):
+        raise ValueError(f"no data file for the years {missing} below {root}")
+    return storage.stored_rows(spark, found, columns)

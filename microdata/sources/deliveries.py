@@ -29,7 +29,8 @@ CHUNK_BYTES = 1 << 20
 _CHUNKS = "FILE_ID long, ANO int, LANDED long, FIRST_LINE long, PLACES array<int>, TEXT string"
 
 
-def _data_members(archive: zipfile.ZipFile, pattern: str) -> list[zipfile.ZipInfo]:
+def data_members(archive: zipfile.ZipFile, pattern: str) -> list[zipfile.ZipInfo]:
+    """The members of an archive whose last path part matches ``pattern``."""
     return [m for m in archive.infolist() if re.fullmatch(pattern, m.filename.rsplit("/", 1)[-1])]
 
 
@@ -38,14 +39,15 @@ def _data_files(path: str, content: bytes, pattern: str) -> Iterator[tuple[str,
         yield path, io.BytesIO(content)
     elif path.endswith(".zip"):
         with zipfile.ZipFile(io.BytesIO(content)) as archive:
-            for member in _data_members(archive, pattern):
+            for member in data_members(archive, pattern):
                 with archive.open(member) as stream:
                     yield f"{path}/{member.filename}", stream
     else:
         raise ValueError(f"delivery is neither .csv nor .zip: {path}")
 
 
-def _places(header: bytes, columns: Sequence[str], name: str) -> list[int]:
+def column_places(header: bytes, columns: Sequence[str], name: str) -> list[int]:
+    """Places of the columns, from 1 on, in the header line of the data file ``name``."""
     text = header.decode(ENCODING).removesuffix("\n").removesuffix("\r")
     names = next(csv.reader([text], delimiter=";"), [])
     missing = [c for c in columns if c not in names]
@@ -59,7 +61,7 @@ def _chunks(columns: Sequence[str], pattern: str):
         for frame in frames:
             for row in frame.itertuples(index=False):
                 for name, stream in _data_files(row.SOURCE_PATH, row.CONTENT, pattern):
-                    places = _places(stream.readline(), columns, name)
+                    places = column_places(stream.readline(), columns, name)
                     first = 2
                     while lines := stream.readlines(CHUNK_BYTES):
                         text = b"".join(lines).decode(ENCODING)
@@ -72,6 +74,15 @@ def _chunks(columns: Sequence[str], pattern: str):
     return run
 
 
+def wanted_fields(lines: DataFrame) -> DataFrame:
+    """``lines`` with ``wanted``, the fields of each ``line`` at its ``PLACES``."""
+    # Taking them inside one array expression keeps the code that Spark
+    # generates for later parsing small.
+    return lines.withColumn("fields", split_raw(F.col("line"))).withColumn(
+        "wanted", F.transform("PLACES", lambda place: clean_field(F.try_element_at("fields", place)))
+    )
+
+
 def delivery_rows(
     deliveries: DataFrame,
     columns: Sequence[str] = profile.USED_COLUMNS,
@@ -93,12 +104,7 @@ def delivery_rows(
     lines = chunks.select(
         "FILE_ID", "ANO", "LANDED", "FIRST_LINE", "PLACES", F.posexplode(F.split("TEXT", "\n", -1)).alias("k", "raw")
     ).withColumn("line", F.regexp_replace("raw", r"\r\z", ""))
-    # Taking the wanted fields inside one array expression keeps the code that
-    # Spark generates for later parsing small.
-    fields = lines.where("line != ''").withColumn("fields", split_raw(F.col("line"))).withColumn(
-        "wanted", F.transform("PLACES", lambda place: clean_field(F.try_element_at("fields", place)))
-    )
-    return fields.select(
+    return wanted_fields(lines.where("line != ''")).select(
         "FILE_ID",
         (F.col("FIRST_LINE") + F.col("k")).alias("LINE_NO"),
         "ANO",
@@ -115,7 +121,7 @@ def archives_without_data(deliveries: DataFrame, pattern: str = profile.DATA_MEM
             empty = []
             for content in frame["CONTENT"]:
                 with zipfile.ZipFile(io.BytesIO(content)) as archive:
-                    empty.append(not _data_members(archive, pattern))
+                    empty.append(not data_members(archive, pattern))
             yield frame.loc[pd.Series(empty, frame.index, bool), ["DELIVERY_ID", "ANO", "SOURCE_PATH"]]
 
     zipped = deliveries.where(F.col("SOURCE_PATH").endswith(".zip"))

@@ -1,13 +1,13 @@
-"""The yearly job from landed files to result tables, and its command line.
+"""The yearly job from delivery files to result tables, and its command line.
 
     python -m microdata.yearly_job INPUT_ROOT OUTPUT_ROOT 2020 2021 2023
 
-reads ``INPUT_ROOT/<year>/**/MICRODADOS_*.csv`` (``;``-delimited,
-ISO-8859-1), cleans every year, writes the clean rows once as Parquet
-partitioned by year (``OUTPUT_ROOT/clean_parquet``) and as per-year CSV
-(``OUTPUT_ROOT/clean_csv``), then computes the five result tables from the
-stored Parquet into ``OUTPUT_ROOT/resultados``. Every output is overwritten
-as a whole, so a rerun gives the same outputs.
+reads ``INPUT_ROOT/<year>/**/MICRODADOS_*.csv`` and the archives beside them
+(``;``-delimited, ISO-8859-1), cleans every year, writes the clean rows as
+Parquet and CSV per year, then computes the five result tables from the stored
+Parquet. All outputs come into force together when the job has finished
+(:mod:`microdata.sinks.releases`), so a run that fails leaves the old ones as
+they were, and a rerun gives the same outputs.
 """
 
 from __future__ import annotations
@@ -17,10 +17,10 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from microdata import profile
-from microdata.operators import cleaning, results
+from microdata.operators import cleaning
 from microdata.operators.lookups import income_code_table, state_region_table
-from microdata.sinks import store as sink
+from microdata.session import scratch_folder
+from microdata.sinks import releases
 from microdata.sources.csv_files import read_yearly_files
 
 
@@ -32,35 +32,24 @@ def run_yearly_job(
     income_codes: DataFrame | None = None,
     state_regions: DataFrame | None = None,
     csv_partitions: int | None = None,
-) -> dict[str, str]:
+) -> releases.Published:
     """Ingest, clean and store each year, then write the five result tables.
 
-    Returns the path of every output. ``csv_partitions`` spreads the CSV
-    export over that many files per run; by default Spark rebalances the
-    rows itself.
+    Returns where the outputs lie, the clean rows of each year and the rows of
+    each result table. ``csv_partitions`` spreads the CSV export over that many
+    tasks; by default it has about the files of the Parquet store.
     """
     codes = income_codes if income_codes is not None else income_code_table(spark)
     states = state_regions if state_regions is not None else state_region_table(spark)
-    raw = read_yearly_files(spark, input_root, years)
-    clean = cleaning.clean_records(raw, codes, states)
-    out = output_root.rstrip("/")
-    # A requested year that has lost all its rows must not keep its old ones.
-    sink.clear_years(clean, f"{out}/clean_parquet", years)
-    sink.clear_years(clean, f"{out}/clean_csv", years, csv=True)
-    sink.write_years(clean, f"{out}/clean_parquet")
-    stored = sink.read_years(spark, f"{out}/clean_parquet", years)
-    exported = stored.repartition(csv_partitions) if csv_partitions else stored.hint("rebalance")
-    sink.write_csv_years(exported, f"{out}/clean_csv")
-    requested = spark.createDataFrame([(int(y),) for y in years], "ANO int")
-    results.write_all_results(stored, requested, f"{out}/resultados")
-    outputs = {"clean_parquet": f"{out}/clean_parquet", "clean_csv": f"{out}/clean_csv"}
-    outputs.update({name: f"{out}/resultados/{name}" for name in profile.RESULT_TABLES})
-    return outputs
+    with scratch_folder(spark, "members") as staging:
+        raw = read_yearly_files(spark, input_root, years, staging=staging)
+        clean = cleaning.clean_records(raw, codes, states)
+        return releases.publish(spark, output_root, clean, years, csv_partitions=csv_partitions)
 
 
 def read_results(spark: SparkSession, output_root: str, name: str) -> DataFrame:
     """A stored result table, read back."""
-    return spark.read.parquet(f"{output_root.rstrip('/')}/resultados/{name}")
+    return releases.read_result(spark, output_root, name)
 
 
 def main(argv: Sequence[str] | None = None) -> None:
@@ -70,8 +59,10 @@ def main(argv: Sequence[str] | None = None) -> None:
     parser.add_argument("years", nargs="+", type=int)
     args = parser.parse_args(argv)
     spark = SparkSession.builder.appName("microdata-yearly-job").getOrCreate()
-    for name, path in run_yearly_job(spark, args.input_root, args.output_root, args.years).items():
-        print(f"{name}\t{path}")
+    done = run_yearly_job(spark, args.input_root, args.output_root, args.years)
+    print(done.folder)
+    for name, rows in {**done.clean_rows, "total": sum(done.clean_rows.values()), **done.result_rows}.items():
+        print(f"{name}\t{rows}")
 
 
 if __name__ == "__main__":

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 from microdata import profile
 from microdata.plans import jobs, results
 from microdata.plans.common import clean_rows
-from microdata.sinks import store
+from microdata.sinks import releases, store
 
 
 def same_rows(a, b):
@@ -70,7 +70,7 @@ def test_yearly_job_counts_and_rerun(spark, mid_root):
     assert first["correlacao_renda"] == results.income_score_correlation(spark, mid_root).count()
     second = {r.RESULT: r.ROWS for r in jobs.yearly_results_job(spark, mid_root, out=out).collect()}
     assert first == second
-    stored = spark.read.parquet(f"{out}/resultados/media_por_uf")
+    stored = releases.read_result(spark, out, "media_por_uf")
     ref = results.mean_by_state(spark, mid_root)
     assert stored.exceptAll(ref).count() == 0
 
@@ -119,7 +119,7 @@ def test_a_year_without_rows_left_vanishes_on_a_rerun(spark, mid_root):
     jobs.yearly_results_job(spark, root, years=[2020, 2021], out=out)
     raw.where("ANO != 2021").write.mode("overwrite").parquet(f"{root}/exam_records.parquet")
     jobs.yearly_results_job(spark, root, years=[2020, 2021], out=out)
-    for read in (store.read_store(spark, f"{out}/clean_parquet"), store.read_csv_years(spark, f"{out}/clean_csv")):
+    for read in (releases.read_clean(spark, out), releases.read_clean_csv(spark, out)):
         assert {r.ANO for r in read.select("ANO").distinct().collect()} == {2020}
 
 

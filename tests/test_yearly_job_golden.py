@@ -5,6 +5,7 @@ import tempfile
 
 import pytest
 
+from microdata.sinks.releases import read_clean
 from microdata.yearly_job import read_results, run_yearly_job
 
 HEADER = "NU_INSCRICAO;NU_ANO;SG_UF_PROVA;TP_ESCOLA;Q006;NU_NOTA_CN;NU_NOTA_CH;NU_NOTA_LC;NU_NOTA_MT"
@@ -123,7 +124,7 @@ def dirty_run(spark):
 
 
 def test_dirty_rows_clean_as_specified(spark, dirty_run):
-    clean = spark.read.parquet(f"{dirty_run}/clean_parquet")
+    clean = read_clean(spark, dirty_run)
     rows = clean.collect()
     assert len(rows) == 13
     ids = sorted(r.NU_INSCRICAO for r in rows)
@@ -171,7 +172,7 @@ def test_reordered_headers_and_case_rules(spark):
     write_year(root, 2021, ["600;C;3;sp;2021;2;510;520;530;x"], header=reordered)
     out = tempfile.mkdtemp(prefix="reordered-out-")
     run_yearly_job(spark, root, out, [2020, 2021])
-    clean = {r.ANO: r for r in spark.read.parquet(f"{out}/clean_parquet").collect()}
+    clean = {r.ANO: r for r in read_clean(spark, out).collect()}
     assert clean[2020].Q006_VALOR == 0 and clean[2020].Q006 == "a"
     assert clean[2021].REGIAO == "Indefinido" and clean[2021].NU_NOTA_MT == 600.0 and clean[2021].NU_NOTA_CN == 530.0
 
@@ -186,4 +187,4 @@ def test_rerun_gives_the_same_outputs(spark, sample_run):
     run_yearly_job(spark, root, out, [2020, 2021, 2023])
     second = read_results(spark, out, "media_por_uf").collect()
     assert sorted(first) == sorted(second)
-    assert spark.read.parquet(f"{out}/clean_parquet").count() == 15
+    assert read_clean(spark, out).count() == 15
