@@ -12,6 +12,7 @@ would leave the old year in place.
 
 from __future__ import annotations
 
+import functools
 from collections.abc import Iterable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -110,14 +111,14 @@ def write_results(results: Iterable[tuple[str, DataFrame]], folder: str) -> list
     return paths
 
 
-def merged_rows(current: DataFrame, incoming: DataFrame, order: Sequence[str] = profile.LANDING_ORDER,
+def merged_rows(*tables: DataFrame, order: Sequence[str] = profile.LANDING_ORDER,
                 key: Sequence[str] = profile.CANDIDATE_KEY) -> DataFrame:
-    """One row per candidate of two clean tables with landing columns, by survivor order."""
+    """One row per candidate of clean tables with landing columns, by survivor order."""
     from microdata.operators.cleaning import keep_survivors
 
     cols = list(profile.CLEAN_COLUMNS) + list(order)
-    both = current.select(*cols).unionByName(incoming.select(*cols))
-    winners = keep_survivors(both, order=order, key=key, keep_order=True, carry=["Q006_VALOR", "REGIAO"])
+    copies = functools.reduce(DataFrame.unionByName, [t.select(*cols) for t in tables])
+    winners = keep_survivors(copies, order=order, key=key, keep_order=True, carry=["Q006_VALOR", "REGIAO"])
     return winners.select(*cols)
 
 
@@ -150,7 +151,7 @@ def merge_into_store(spark: SparkSession, store: str, incoming: DataFrame,
         if not years:
             return
         current = read_lineage_store(spark, store, order).where(F.col(profile.YEAR).isin(years))
-        merged_rows(current, incoming, order, key).write.mode("overwrite").partitionBy(profile.YEAR).parquet(staged)
+        merged_rows(current, incoming, order=order, key=key).write.mode("overwrite").partitionBy(profile.YEAR).parquet(staged)
         wrote = True
     write_years(spark.read.parquet(staged).select(*cols), store)
     if wrote and staging:
