@@ -9,6 +9,7 @@ from microdata import profile
 from microdata.functions import clear_sentinels, income_band, parse_score
 from microdata.operators import cleaning, profiling
 from microdata.operators.comparisons import share_within
+from microdata.operators.items import well_formed
 from microdata.operators.lookups import add_income_value, add_region, is_known_state
 from microdata.plans.common import income_codes, raw_records, state_regions
 from microdata.session import read_table, work_folder
@@ -107,12 +108,9 @@ def raw_column_profile(spark: SparkSession, root: str) -> DataFrame:
 def answer_sheet_validity(spark: SparkSession, root: str) -> DataFrame:
     """Per file year: maths answer strings missing, well formed or malformed."""
     ans = F.col("TX_RESPOSTAS_MT")
-    pattern = "^[" + profile.ANSWER_MARKS.replace(".", r"\.").replace("*", r"\*") + "]{" + str(
-        profile.ANSWER_LENGTH
-    ) + r"}\z"
     state = (
         F.when(ans.isNull(), F.lit("ausente"))
-        .when(ans.rlike(pattern), F.lit("valida"))
+        .when(well_formed(ans), F.lit("valida"))
         .otherwise(F.lit("invalida"))
     )
     return raw_records(spark, root).groupBy("ANO", state.alias("ESTADO")).agg(

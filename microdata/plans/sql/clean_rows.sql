@@ -38,7 +38,7 @@ clean_full AS (
          r.CN AS NU_NOTA_CN, r.CH AS NU_NOTA_CH, r.LC AS NU_NOTA_LC, r.MT AS NU_NOTA_MT,
          CAST(coalesce(i.Q006_VALOR, 0) AS INTEGER) AS Q006_VALOR,
          coalesce(s.REGIAO, 'Indefinido') AS REGIAO,
-         r.REDACAO, r.Q001, r.Q002, r.Q025, r.TP_SEXO, r.TP_COR_RACA, r.CO_MUNICIPIO_PROVA
+         r.REDACAO, r.Q001, r.Q002, r.Q025, r.TP_FAIXA_ETARIA, r.TP_SEXO, r.TP_COR_RACA, r.CO_MUNICIPIO_PROVA
   FROM ranked r
   LEFT JOIN income_codes i ON i.Q006 = r.Q006_CLEAN
   LEFT JOIN state_regions s ON s.SG_UF = r.SG_UF_PROVA
