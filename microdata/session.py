@@ -56,15 +56,15 @@ def scratch_folder(spark: SparkSession, name: str) -> Iterator[str]:
             filesystem.delete_dir(inner)
 
 
-def materialize(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:
-    """Write ``df`` once as Parquet in the shared work folder and read it back.
+def materialize(spark: SparkSession, df: DataFrame, name: str, within: str | None = None) -> DataFrame:
+    """Write ``df`` once as Parquet in the shared work folder, or ``within`` a folder of it, and read it back.
 
     Used before iterative or multi-pass work (model fits, index fits) so
     every pass reads the stored rows instead of recomputing their plan, and
     so a lost executor recomputes from the stored table, not from the raw
     input.
     """
-    folder = work_folder(spark, name)
+    folder = f"{within}/{name}-{uuid.uuid4().hex[:12]}" if within else work_folder(spark, name)
     df.write.mode("overwrite").parquet(folder)
     return spark.read.parquet(folder)
 
