@@ -19,3 +19,11 @@ def text_batches(df: DataFrame) -> DataFrame:
         if conf.get(name) == default:
             conf.set(name, bounded)
     return df
+
+
+def free_name(df: DataFrame, name: str) -> str:
+    """``name``, lengthened until no column of ``df`` has it."""
+    taken = {column.lower() for column in df.columns}
+    while name.lower() in taken:
+        name += "_"
+    return name

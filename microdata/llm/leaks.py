@@ -17,11 +17,13 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from microdata.llm.batches import text_batches
+from microdata.llm.batches import free_name, text_batches
 from microdata.llm.words import NO_PUNCTUATION, Words, slices, windows, words_of
 from microdata.session import materialize, read_table
 
 EDIT_SHARE = 0.2
+# Shorter items stand in ordinary texts too, so finding one says nothing.
+TELLING_WORDS = 8
 # Characters of scripts without spaces between words (Thai to Tibetan, Burmese,
 # Khmer, Japanese, Chinese); each counts as a word.
 UNSPACED = re.compile(
@@ -91,8 +93,8 @@ class Items:
             found.sort()
             self.pieces[size] = (np.array([f[0] for f in found], np.uint64), [f[1:] for f in found])
 
-    def matches(self, texts: list[str | None]) -> Iterator[tuple[int, int, int, int]]:
-        """Text number, item, edits and last word of the closest copy of each item in each text."""
+    def matches(self, texts: list[str | None]) -> Iterator[tuple[int, int, int, int, int]]:
+        """Text number, item, edits, last word and the item's number of words for the closest copy of each item in each text."""
         words = plain_words(texts)
         owner = words.owner()
         near: dict[tuple[int, int], set[int]] = defaultdict(set)
@@ -118,7 +120,7 @@ class Items:
                     break
                 done = begin + budget
             if best[0] <= budget:
-                yield i, self.ids[k], *best
+                yield i, self.ids[k], *best, len(item)
 
 
 def _search(items: Items):
@@ -127,7 +129,7 @@ def _search(items: Items):
             texts, ids = frame["text"].tolist(), frame["doc_id"].values
             for first, last in slices(texts):
                 rows = [(ids[first + i], *rest) for i, *rest in items.matches(texts[first:last])]
-                yield pd.DataFrame(rows, columns=["doc_id", "item_id", "edits", "last_word"])
+                yield pd.DataFrame(rows, columns=["doc_id", "item_id", "edits", "last_word", "item_words"])
 
     return run
 
@@ -144,7 +146,7 @@ def _blocks(benchmark: DataFrame) -> Iterator[list[tuple[int, str]]]:
 
 
 def leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
-    """Every benchmark item that a document holds: ``doc_id, item_id, edits, last_word``.
+    """Every benchmark item that a document holds: ``doc_id, item_id, edits, last_word, item_words``.
 
     ``docs`` needs ``doc_id`` and ``text``, ``benchmark`` an integer
     ``item_id`` and ``text``. Words are compared without case and punctuation;
@@ -153,7 +155,7 @@ def leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     not searched for. Items that share an ``item_id`` are each searched for and
     give a row each.
     """
-    schema = "doc_id long, item_id long, edits int, last_word int"
+    schema = "doc_id long, item_id long, edits int, last_word int, item_words int"
     found = None
     for block in _blocks(benchmark):
         rows = text_batches(docs.select("doc_id", "text")).mapInPandas(_search(Items(block)), schema)
@@ -167,7 +169,8 @@ def document_leaks(spark: SparkSession, root: str) -> DataFrame:
     return leaks(read_table(spark, root, "documents"), read_table(spark, root, "benchmark"))
 
 
-def without_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
-    """``docs`` without those that hold a benchmark item."""
-    found = leaks(docs, benchmark).select(F.col("doc_id").alias("leaked_doc_id")).distinct()
-    return docs.join(found, F.col("doc_id") == F.col("leaked_doc_id"), "left_anti")
+def without_leaks(docs: DataFrame, benchmark: DataFrame, least_words: int = TELLING_WORDS) -> DataFrame:
+    """``docs`` without those that hold a benchmark item of ``least_words`` words or more."""
+    key = free_name(docs, "leaked_doc_id")
+    found = leaks(docs, benchmark).where(F.col("item_words") >= least_words).select(F.col("doc_id").alias(key)).distinct()
+    return docs.join(found, F.col("doc_id") == F.col(key), "left_anti")

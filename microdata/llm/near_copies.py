@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from microdata.llm.batches import text_batches
 from microdata.llm.components import components
 from microdata.llm.words import LOWER, mix, slices, windows, words_of
-from microdata.session import materialize, read_table
+from microdata.session import materialize, read_table, scratch_folder
 
 SHINGLE = 5
 BAND_SIZE = 5
@@ -142,8 +142,8 @@ def _likely(least: float):
 def _across(least: float, closest: bool):
     """Pairs of one bucket that lie in different components and are likely similar.
 
-    With ``closest``, only the closest partner of each row. Otherwise all of
-    them, each pair in the first band that its registers share and no other.
+    With ``closest``, only the closest partner of each row, otherwise all of
+    them; each pair in the first band that its registers share and no other.
     """
 
     def run(frame: pd.DataFrame) -> pd.DataFrame:
@@ -162,8 +162,8 @@ def _across(least: float, closest: bool):
                 keep = keep[share[keep] >= least - 0.05]
             else:
                 keep = np.flatnonzero(share >= least - 0.05)
-                shared = same[keep].reshape(len(keep), BANDS, BAND_SIZE).all(2)
-                keep = keep[shared.any(1) & (shared.argmax(1) == band[i])]
+            shared = same[keep].reshape(len(keep), BANDS, BAND_SIZE).all(2)
+            keep = keep[shared.any(1) & (shared.argmax(1) == band[i])]
             out.append(np.stack((np.full(len(keep), ids[i]), ids[other[keep]]), 1))
         pairs = np.concatenate(out) if out else np.zeros((0, 2), np.int64)
         return pd.DataFrame(pairs, columns=["a", "b"])
@@ -189,19 +189,25 @@ def near_copies(docs: DataFrame, percent: float = 85) -> DataFrame:
     read. Documents without words, null texts included, stand alone. Equal
     sets form one class and only its first member is compared further.
     """
+    with scratch_folder(docs.sparkSession, "near-copies") as folder:
+        return materialize(docs.sparkSession, _groups(docs, percent, folder), "near-copy-groups")
+
+
+def _groups(docs: DataFrame, percent: float, folder: str) -> DataFrame:
+    """The groups, with all tables on the way stored in ``folder``."""
     spark = docs.sparkSession
     rows = text_batches(docs.select("doc_id", "text"))
     least = percent / 100 - ESTIMATE_MARGIN
     sketches = materialize(spark, rows.mapInPandas(
         _sketch, "doc_id long, n_shingles long, set_a long, set_b long, registers binary"
-    ), "sketches")
+    ), "sketches", folder)
     same = ["set_a", "set_b", "n_shingles"]
     filled = sketches.where("n_shingles > 0")
     classes = filled.groupBy(*same).agg(F.min("doc_id").alias("first_id"))
     members = materialize(
         spark,
         filled.select("doc_id", *same).join(classes, same).select("doc_id", "first_id"),
-        "classes",
+        "classes", folder,
     )
     firsts = filled.join(members.where("doc_id = first_id").select("doc_id"), "doc_id")
     width = 2 * BAND_SIZE
@@ -216,22 +222,22 @@ def near_copies(docs: DataFrame, percent: float = 85) -> DataFrame:
         F.count("*").alias("n"),
         F.array(F.min("doc_id"), *[F.min_by("doc_id", F.xxhash64("doc_id", F.lit(k))) for k in (1, 2)]).alias("leaders"),
     ).where("n > 1")
-    shared = materialize(spark, banded.join(leaders, "bucket"), "buckets")
+    shared = materialize(spark, banded.join(leaders, "bucket"), "buckets", folder)
     sizes = {"registers": ("ra", "rb"), "n_shingles": ("na", "nb")}
     stars = shared.select(F.explode("leaders").alias("a"), F.col("doc_id").alias("b")).where("a != b")
     stars = stars.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
     stars = _with_both(stars, firsts, sizes).mapInPandas(_likely(least), "a long, b long")
     needed = shared.select("doc_id").distinct()
     sets = materialize(
-        spark, rows.join(needed, "doc_id").mapInPandas(_sets, "doc_id long, shingles binary"), "sets"
+        spark, rows.join(needed, "doc_id").mapInPandas(_sets, "doc_id long, shingles binary"), "sets", folder
     )
 
     def confirmed(pairs: DataFrame) -> DataFrame:
         full = _with_both(pairs, sets, {"shingles": ("set_a", "set_b")})
-        return materialize(spark, full.mapInPandas(_confirm(percent), "a long, b long"), "links")
+        return materialize(spark, full.mapInPandas(_confirm(percent), "a long, b long"), "links", folder)
 
     links = confirmed(stars)
-    found = components(links)
+    found = components(links, folder)
     # Members that no leader reached join by their closest partners first, so
     # that few rows are left to compare with all others of their buckets.
     for closest in (True, False):
@@ -243,7 +249,7 @@ def near_copies(docs: DataFrame, percent: float = 85) -> DataFrame:
         ).where("low != high").select("bucket")
         rest = labelled.join(split, "bucket").join(firsts.select("doc_id", "registers"), "doc_id")
         links = links.union(confirmed(_cross_pairs(rest, least, closest).distinct()))
-        found = components(links)
+        found = components(links, folder)
     return (
         sketches.select("doc_id", "n_shingles")
         .join(members, "doc_id", "left")

@@ -19,7 +19,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from microdata.llm.batches import text_batches
+from microdata.llm.batches import free_name, text_batches
 from microdata.llm.words import Words, covered, mix, slices, windows, words_of
 from microdata.session import read_table
 
@@ -122,12 +122,13 @@ def repeated_spans(docs: DataFrame, size: int = WINDOW) -> DataFrame:
     )
 
 
-def with_spans(docs: DataFrame, spans: DataFrame) -> DataFrame:
-    """``docs`` with the column ``repeats``: its spans as pairs of start and number of windows."""
-    own = spans.groupBy(F.col("doc_id").alias("span_doc_id")).agg(
-        F.flatten(F.collect_list(F.array("start", "n_windows"))).alias("repeats")
+def with_spans(docs: DataFrame, spans: DataFrame, into: str = "repeats") -> DataFrame:
+    """``docs`` with one more column ``into``: its spans as pairs of start and number of windows."""
+    key = free_name(docs, "span_doc_id")
+    own = spans.groupBy(F.col("doc_id").alias(key)).agg(
+        F.flatten(F.collect_list(F.array("start", "n_windows"))).alias(into)
     )
-    return docs.join(own, F.col("doc_id") == F.col("span_doc_id"), "left").drop("span_doc_id")
+    return docs.join(own, F.col("doc_id") == F.col(key), "left").drop(key)
 
 
 def removed(words: Words, i: int, repeats: np.ndarray | None, size: int) -> np.ndarray:
@@ -178,8 +179,9 @@ def _cut(size: int):
 
 def without_repeats(docs: DataFrame, size: int = WINDOW) -> DataFrame:
     """``docs`` with every repeated passage cut from ``text``; the first occurrence stays."""
-    rows = with_spans(docs, repeated_spans(docs, size))
-    return rows.withColumn("text", _cut(size)("text", "repeats")).select(*docs.columns)
+    into = free_name(docs, "repeats")
+    rows = with_spans(docs, repeated_spans(docs, size), into)
+    return rows.withColumn("text", _cut(size)("text", into)).select(*docs.columns)
 
 
 def document_repeats(spark: SparkSession, root: str) -> DataFrame:
