@@ -4,9 +4,9 @@ Each window of consecutive words is an edge of the graph, from its first
 words to its last. Edges that occur in several documents form paths; where
 such a path does not branch, its edges follow each other in the document that
 had them first, so they compact into one span named by that document and
-place. Only edges near a word triple that several documents share are ever
-shuffled: every window holds the triple with the smallest hash in it, and
-equal windows hold the same one.
+place. Only edges near five words that several documents share are ever
+shuffled: every window holds the five words with the smallest hash in it, and
+equal windows hold the same ones.
 """
 
 from __future__ import annotations
@@ -24,16 +24,19 @@ from microdata.llm.words import Words, covered, mix, slices, windows, words_of
 from microdata.session import read_table
 
 WINDOW = 13
-TRIPLE = 3
+# Words that decide whether a window may be shared. The more, the fewer windows
+# meet by chance; any number up to the window's own finds all shared ones.
+ANCHOR_WORDS = 5
 
 
 def _anchors(words: Words, size: int) -> tuple[np.ndarray, np.ndarray]:
-    """The smallest triple hash in the window from each word on, and which windows are whole."""
+    """The smallest hash of a few words in the window from each word on, and which windows are whole."""
     _, whole = windows(words, size)
-    triples, _ = windows(words, TRIPLE)
+    few = min(ANCHOR_WORDS, size)
+    runs, _ = windows(words, few)
     # Fewer bits make smaller rows; a chance match only costs a look at its edges.
-    low = triples >> np.uint64(28)
-    n, steps = len(low), size - TRIPLE + 1
+    low = runs >> np.uint64(28)
+    n, steps = len(low), size - few + 1
     out = low.copy()
     for k in range(1, steps):
         np.minimum(out[: n - k], low[k:], out=out[: n - k])
