@@ -29,7 +29,7 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 # Characters split at once, and pieces remembered by one Python worker before
 # it starts anew. Both bound memory only.
 PART_CHARS = 1 << 20
-REMEMBERED_PIECES = 800_000
+REMEMBERED_PIECES = 400_000
 
 # Above every rank: the rank of two tokens that don't merge.
 _NO_RANK = 1 << 32
