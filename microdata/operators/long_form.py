@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import functools
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -13,20 +13,21 @@ from microdata.profile import YEAR
 GROUP_COLUMNS = ("SG_UF_PROVA", "TP_ESCOLA", "REGIAO", "FAIXA_RENDA")
 
 
-def long_form(tables: Mapping[str, DataFrame], texts: bool = False) -> DataFrame:
+def long_form(tables: Mapping[str, DataFrame], texts: bool = False, by: Sequence[str] = ()) -> DataFrame:
     """One row per table row and measure: ``RESULT, ANO, GRUPO, MEDIDA, VALOR``.
 
     ``ANO`` and ``GRUPO`` are the row's year and its other key (one of
     ``GROUP_COLUMNS``), null where the table has none. With ``texts``, text
     measures go to a further column ``TEXTO``; otherwise every measure must be
-    a number. Null values keep their row.
+    a number. Null values keep their row. Columns named in ``by`` stay as they
+    are, in front.
     """
     parts = []
     for name, table in tables.items():
         group = next((c for c in table.columns if c in GROUP_COLUMNS), None)
         measures = []
         for column, kind in table.dtypes:
-            if column in (YEAR, group):
+            if column in (YEAR, group, *by):
                 continue
             text = texts and kind == "string"
             measures.append(F.struct(
@@ -35,6 +36,7 @@ def long_form(tables: Mapping[str, DataFrame], texts: bool = False) -> DataFrame
                 *([(F.col(column) if text else F.lit(None).cast("string")).alias("TEXTO")] if texts else []),
             ))
         parts.append(table.select(
+            *by,
             F.lit(name).alias("RESULT"),
             (F.col(YEAR) if YEAR in table.columns else F.lit(None)).cast("int").alias(YEAR),
             (F.col(group) if group else F.lit(None)).cast("string").alias("GRUPO"),

@@ -7,6 +7,8 @@ aggregation.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -14,6 +16,10 @@ from microdata import profile
 from microdata.functions import income_band, overall_score
 from microdata.operators.stats import pearson
 
+# Keys of the result tables, and all columns that occur in them.
+RESULT_KEYS = (("ANO", "SG_UF_PROVA"), ("ANO", "TP_ESCOLA"), ("REGIAO",), ("ANO", "FAIXA_RENDA"), ("ANO",))
+DIMENSIONS = ("ANO", "SG_UF_PROVA", "TP_ESCOLA", "REGIAO", "FAIXA_RENDA")
+
 
 def mean_by_state(clean: DataFrame) -> DataFrame:
     """``media_por_uf``: mean overall score per (ANO, SG_UF_PROVA).
@@ -91,46 +97,38 @@ def results_aggregate(clean: DataFrame) -> DataFrame:
     from it persist it first and unpersist it afterwards.
     """
     banded = with_income_band(clean).withColumn("__overall", overall_score())
-    sets = [
-        [F.col("ANO"), F.col("SG_UF_PROVA")],
-        [F.col("ANO"), F.col("TP_ESCOLA")],
-        [F.col("REGIAO")],
-        [F.col("ANO"), F.col("FAIXA_RENDA")],
-        [F.col("ANO")],
-    ]
-    return banded.groupingSets(sets, *_DIMS).agg(
+    sets = [[F.col(c) for c in keys] for keys in RESULT_KEYS]
+    return banded.groupingSets(sets, *DIMENSIONS).agg(
         F.avg("__overall").alias("MEDIA_GERAL_UF"),
         F.avg(profile.MATHS).alias("MEDIA_MT"),
         F.stddev_samp(profile.MATHS).alias("STD_MT"),
         F.count(F.lit(1)).alias("NUM_ESTUDANTES"),
         pearson("Q006_VALOR", profile.MATHS).alias("CORR_Q006_MT"),
-        *[F.grouping(d).alias(f"__g_{d}") for d in _DIMS],
+        *[F.grouping(d).alias(f"__g_{d}") for d in DIMENSIONS],
     )
 
 
-_DIMS = ("ANO", "SG_UF_PROVA", "TP_ESCOLA", "REGIAO", "FAIXA_RENDA")
-
-
-def split_results(agg: DataFrame, years: DataFrame) -> dict[str, DataFrame]:
+def split_results(agg: DataFrame, years: DataFrame, by: Sequence[str] = ()) -> dict[str, DataFrame]:
     """The five result tables as selections of :func:`results_aggregate`'s output.
 
-    Values equal those of the single-table functions.
+    Values equal those of the single-table functions. ``by`` names columns of
+    both inputs that hold several editions of the tables apart.
     """
 
     def grouped_by(*cols: str) -> DataFrame:
         cond = None
-        for d in _DIMS:
+        for d in DIMENSIONS:
             c = F.col(f"__g_{d}") == (0 if d in cols else 1)
             cond = c if cond is None else cond & c
         return agg.where(cond)
 
-    per_year = grouped_by("ANO").select("ANO", "CORR_Q006_MT")
+    per_year = grouped_by("ANO").select(*by, "ANO", "CORR_Q006_MT")
     return {
-        "media_por_uf": grouped_by("ANO", "SG_UF_PROVA").select("ANO", "SG_UF_PROVA", "MEDIA_GERAL_UF"),
-        "correlacao_renda": years.select(F.col("ANO").cast("int")).distinct().join(per_year, "ANO", "left"),
-        "media_por_escola": grouped_by("ANO", "TP_ESCOLA").select("ANO", "TP_ESCOLA", "MEDIA_MT"),
-        "desigualdade_regiao": grouped_by("REGIAO").select("REGIAO", "MEDIA_MT", "STD_MT", "NUM_ESTUDANTES"),
-        "media_por_faixa_renda": grouped_by("ANO", "FAIXA_RENDA").select("ANO", "FAIXA_RENDA", "MEDIA_MT"),
+        "media_por_uf": grouped_by("ANO", "SG_UF_PROVA").select(*by, "ANO", "SG_UF_PROVA", "MEDIA_GERAL_UF"),
+        "correlacao_renda": years.select(*by, F.col("ANO").cast("int")).distinct().join(per_year, [*by, "ANO"], "left"),
+        "media_por_escola": grouped_by("ANO", "TP_ESCOLA").select(*by, "ANO", "TP_ESCOLA", "MEDIA_MT"),
+        "desigualdade_regiao": grouped_by("REGIAO").select(*by, "REGIAO", "MEDIA_MT", "STD_MT", "NUM_ESTUDANTES"),
+        "media_por_faixa_renda": grouped_by("ANO", "FAIXA_RENDA").select(*by, "ANO", "FAIXA_RENDA", "MEDIA_MT"),
     }
 
 
@@ -147,11 +145,11 @@ def write_all_results(clean: DataFrame, years: DataFrame, folder: str) -> dict[s
         tables = split_results(agg, years)
         write_results(tables.items(), folder)
         # Rows per grouping set from one small job over the cached aggregate.
-        flags = [f"__g_{d}" for d in _DIMS]
+        flags = [f"__g_{d}" for d in DIMENSIONS]
         per_set = {tuple(r[f] for f in flags): r["count"] for r in agg.groupBy(*flags).count().collect()}
 
         def rows(*cols: str) -> int:
-            return per_set.get(tuple(0 if d in cols else 1 for d in _DIMS), 0)
+            return per_set.get(tuple(0 if d in cols else 1 for d in DIMENSIONS), 0)
 
         return {
             "media_por_uf": rows("ANO", "SG_UF_PROVA"),

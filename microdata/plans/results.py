@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from microdata.operators import results
+from microdata.operators import results, revisions
 from microdata.operators.cleaning import clean_records
 from microdata.operators.long_form import long_form
 from microdata.plans.common import clean_rows, income_codes, raw_records, state_regions
@@ -65,3 +65,17 @@ def known_income_results(spark: SparkSession, root: str) -> DataFrame:
     aggregate = results.results_aggregate(clean)
     aggregate = materialize(spark, aggregate, "known-income")
     return long_form(results.split_results(aggregate, _years(spark, root)))
+
+
+def result_revisions(spark: SparkSession, root: str) -> DataFrame:
+    """Every figure of the five result tables as it stood at the end of each month in which rows landed.
+
+    Rows that landed later count as if they did not exist, so a candidate
+    keeps the version valid at the time until a later valid copy replaces it.
+    """
+    raw = raw_records(spark, root)
+    months = revisions.landed_months(raw)
+    rows = revisions.versions(raw, income_codes(spark, root), state_regions(spark, root))
+    aggregate = materialize(spark, revisions.revised_results(rows, months), "revisions")
+    by = [revisions.MONTH]
+    return long_form(results.split_results(aggregate, revisions.landed_years(raw, months), by), by=by)

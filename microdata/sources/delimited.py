@@ -11,8 +11,11 @@ as its landing record says. Parsing runs as native column expressions:
   quotes loses them, and an empty field is null; only the used columns are
   unquoted, as plain column expressions;
 * the header of each file becomes one row of column positions, joined to
-  the file's lines on ``FILE_ID``; a used column missing from a header
-  fails the job.
+  the file's lines on ``FILE_ID``.
+
+No line is dropped in silence: lines of a file that no landing record names,
+a file without its header line and a used column missing from a header fail
+the job.
 
 The header table has one row per file, so the join is a broadcast when the
 file count is small and a sort-merge join otherwise; adaptive execution
@@ -83,10 +86,15 @@ def field_count(text: Column) -> Column:
     return F.size(split_raw(text))
 
 
+def _failed(what: str) -> Column:
+    return F.raise_error(F.concat(F.lit(f"{what}: FILE_ID="), F.col("FILE_ID").cast("string")))
+
+
 def _decoded(lines: DataFrame, files: DataFrame) -> DataFrame:
-    meta = files.select("FILE_ID", "ANO", "ENCODING")
-    return lines.join(meta, "FILE_ID").withColumn(
-        "__text", decode(F.col("LINE"), F.col("ENCODING"))
+    meta = files.select("FILE_ID", "ANO", "ENCODING", F.lit(True).alias("__listed"))
+    text = F.when(F.col("__listed"), decode(F.col("LINE"), F.col("ENCODING")))
+    return lines.join(meta, "FILE_ID", "left").withColumn(
+        "__text", text.otherwise(_failed("delivery file without a landing record"))
     )
 
 
@@ -97,9 +105,7 @@ def _headers(decoded: DataFrame, columns: Sequence[str]) -> DataFrame:
     cols = [F.col("FILE_ID")]
     for c in columns:
         pos = F.array_position(F.col("__header"), c)
-        missing = F.raise_error(
-            F.concat(F.lit(f"delivery file lacks column {c}: FILE_ID="), F.col("FILE_ID").cast("string"))
-        )
+        missing = _failed(f"delivery file lacks column {c}")
         cols.append(F.when(pos > 0, pos).otherwise(missing).cast("int").alias(f"__pos_{c}"))
     cols.append(F.size("__header").alias("__width"))
     return head.select(*cols)
@@ -120,10 +126,11 @@ def parse_lines(
     data = decoded.where((F.col("LINE_NO") > 1) & (F.col("__text") != "")).select(
         "FILE_ID", "LINE_NO", "ANO", split_raw(F.col("__text")).alias("__f")
     )
-    bound = data.join(headers, "FILE_ID")
+    bound = data.join(headers, "FILE_ID", "left")
     out = [F.col("FILE_ID"), F.col("LINE_NO"), F.col("ANO").cast("int")]
     for c in columns:
-        out.append(clean_field(F.try_element_at(F.col("__f"), F.col(f"__pos_{c}"))).alias(c))
+        place = F.coalesce(F.col(f"__pos_{c}"), _failed("delivery file without a header line"))
+        out.append(clean_field(F.try_element_at(F.col("__f"), place)).alias(c))
     return bound.select(*out)
 
 
@@ -134,10 +141,11 @@ def line_quality(lines: DataFrame, files: DataFrame) -> DataFrame:
     seen k times repeats k - 1 times.
     """
     decoded = _decoded(lines, files)
-    width = decoded.where(F.col("LINE_NO") == 1).select(
-        "FILE_ID", field_count(F.col("__text")).alias("__width")
+    header = decoded.where(F.col("LINE_NO") == 1).select(
+        "FILE_ID", field_count(F.col("__text")).alias("__fields")
     )
-    body = decoded.where(F.col("LINE_NO") > 1).join(width, "FILE_ID", "left")
+    width = F.coalesce("__fields", _failed("delivery file without a header line"))
+    body = decoded.where(F.col("LINE_NO") > 1).join(header, "FILE_ID", "left").withColumn("__width", width)
     blank = F.col("__text") == ""
     n = field_count(F.col("__text"))
     shape = body.groupBy("FILE_ID").agg(

@@ -5,6 +5,7 @@ import pytest
 
 from microdata import profile
 from microdata.plans import ingest
+from microdata.sources import delimited
 
 
 def _lines(root):
@@ -117,6 +118,20 @@ def test_file_missing_a_used_column_fails(spark):
         parse_lines(lines, files).collect()
 
 
+@pytest.mark.parametrize("listed,first_line,message", [
+    (2, 1, "without a landing record"), (1, 2, "without a header line"),
+])
+def test_lines_that_cannot_be_bound_fail(spark, listed, first_line, message):
+    # Made-up delivery: its file is unlisted, or its first line is missing.
+    header = ";".join(profile.USED_COLUMNS).encode()
+    rows = [(1, n, header if n == 1 else b"1;2") for n in (1, 2, 3) if n >= first_line]
+    lines = spark.createDataFrame(rows, "FILE_ID long, LINE_NO long, LINE binary")
+    files = spark.createDataFrame([(listed, 2020, "UTF-8")], "FILE_ID long, ANO int, ENCODING string")
+    for read in (delimited.parse_lines, delimited.line_quality):
+        with pytest.raises(Exception, match=message):
+            read(lines, files).collect()
+
+
 def test_quoted_fields_short_lines_and_encodings(spark):
     # Made-up delivery: Latin-1 bytes, a quoted score, a short line and a carriage return.
     cols = list(profile.USED_COLUMNS)

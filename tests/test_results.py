@@ -47,3 +47,27 @@ def test_one_pass_results_equal_single_tables(spark, odd_root):
     for name, df in single.items():
         assert together[name].columns == df.columns
         assert_same_rows(spark_rows(together[name]), spark_rows(df), rel=1e-9)
+
+
+@pytest.mark.parametrize("folder", ["mid_root", "odd_root"])
+def test_revisions_match_each_month_computed_alone(spark, request, folder):
+    root = request.getfixturevalue(folder)
+    compare(results.result_revisions(spark, root), duck(root), statement("result_revisions"), rel=1e-9, key_cols=5)
+
+
+def test_last_revision_is_the_result_of_today(spark, odd_root):
+    from tests.oracle import assert_same_rows, spark_rows
+
+    revised = results.result_revisions(spark, odd_root)
+    last = revised.agg({"MES": "max"}).first()[0]
+    states = revised.where((revised.MES == last) & (revised.RESULT == "media_por_uf"))
+    assert_same_rows(
+        spark_rows(states.select("ANO", "GRUPO", "VALOR")), spark_rows(results.mean_by_state(spark, odd_root))
+    )
+
+
+def test_revisions_of_an_empty_table_are_empty(spark, odd_root, tmp_path):
+    for name in ("exam_records", "income_codes", "state_regions"):
+        table = spark.read.parquet(f"{odd_root}/{name}.parquet")
+        (table.limit(0) if name == "exam_records" else table).write.parquet(f"{tmp_path}/{name}.parquet")
+    assert results.result_revisions(spark, str(tmp_path)).count() == 0
