@@ -25,8 +25,13 @@ from microdata.session import read_table
 
 UNKNOWN = "unknown"
 BUCKETS = 1 << 14
-# Ordinary paragraphs the classifier is fitted on, at most.
+# Ordinary paragraphs the classifier is fitted on, at most, and the characters it takes of each.
 SAMPLED_PARAGRAPHS = 4000
+SAMPLED_CHARACTERS = 2000
+_SCHEMA = (
+    "doc_id long, licence string, probability double, template_overlap double, n_notices int, "
+    "families array<struct<licence:string,n_notices:int,probability:double,template_overlap:double>>"
+)
 # Parts of the texts that the classifier is fitted on in turn.
 BATCHES = 10
 MIN_PROBABILITY = 0.6
@@ -188,42 +193,55 @@ def fit(paragraphs: list[str], seed: int = 3, rounds: int = 300) -> Classifier:
     return Classifier(classes, _weights(*part(keep), len(classes), rounds), temperature, templates)
 
 
+def _families(found: list[tuple[str, float, float]]) -> list[dict]:
+    """Every family among a text's notices with their number and the surest one's figures, surest first."""
+    best: dict[str, tuple[float, float]] = {}
+    for family, chance, overlap in found:
+        best[family] = max(best.get(family, (0.0, 0.0)), (chance, overlap))
+    return [
+        {"licence": family, "n_notices": sum(f[0] == family for f in found), "probability": chance,
+         "template_overlap": overlap}
+        for family, (chance, overlap) in sorted(best.items(), key=lambda item: (-item[1][0], -item[1][1], item[0]))
+    ]
+
+
 def _scan(model: Classifier):
     def run(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in frames:
             texts, ids = frame["text"].tolist(), frame["doc_id"].values
             for first, last in slices(texts):
-                best: dict[int, tuple] = {}
-                count = np.zeros(last - first, int)
+                found: list[list] = [[] for _ in range(first, last)]
                 for i, c, chance, overlap in model.notices(texts[first:last]):
-                    count[i] += 1
-                    best[i] = max(best.get(i, (0.0,)), (chance, overlap, model.classes[c]))
-                found = [best.get(i, (None, None, None)) for i in range(last - first)]
+                    found[i].append((model.classes[c], chance, overlap))
+                families = [_families(own) for own in found]
+                surest = [own[0] if own else {} for own in families]
                 yield pd.DataFrame({
-                    "doc_id": ids[first:last], "licence": [f[2] for f in found],
-                    "probability": [f[0] for f in found], "template_overlap": [f[1] for f in found],
-                    "n_notices": count,
+                    "doc_id": ids[first:last],
+                    **{c: [f.get(c) for f in surest] for c in ("licence", "probability", "template_overlap")},
+                    "n_notices": [len(own) for own in found], "families": families,
                 })
 
     return run
 
 
 def licences(docs: DataFrame) -> DataFrame:
-    """The surest licence notice of every document, null where there is none, and the number of lines with one.
-
-    ``docs`` needs ``doc_id`` and ``text``. The unknown class is learnt from
-    up to ``SAMPLED_PARAGRAPHS`` first paragraphs; every paragraph of every
-    document is scored. Null and empty texts have no notice.
+    """Every licence family of which a document holds a notice, and the surest of them.
+
+    ``docs`` needs ``doc_id`` and ``text``. ``families`` lists each family
+    with its number of lines, surest first; ``licence`` is the first of them,
+    null where there is none, and ``n_notices`` counts the lines of all. A
+    line counts for one family. The unknown class is learnt from the first
+    paragraphs, cut at ``SAMPLED_CHARACTERS``, of up to ``SAMPLED_PARAGRAPHS``
+    documents that a hash of ``doc_id`` picks from the whole table; every
+    paragraph of every document is scored. Null and empty texts have no notice.
     """
     rows = text_batches(docs.select("doc_id", "text"))
-    sample = rows.select(F.split_part("text", F.lit("\n"), F.lit(1)).alias("p")).where("p != ''")
-    paragraphs = [r.p for r in sample.select(F.substring("p", 1, 2000).alias("p")).limit(SAMPLED_PARAGRAPHS).collect()]
-    return rows.mapInPandas(
-        _scan(fit(paragraphs)),
-        "doc_id long, licence string, probability double, template_overlap double, n_notices int",
-    )
+    first = F.substring(F.split_part("text", F.lit("\n"), F.lit(1)), 1, SAMPLED_CHARACTERS)
+    sample = rows.select(first.alias("p"), F.xxhash64("doc_id").alias("place")).where("p != ''")
+    paragraphs = [r.p for r in sample.orderBy("place", "p").limit(SAMPLED_PARAGRAPHS).collect()]
+    return rows.mapInPandas(_scan(fit(paragraphs)), _SCHEMA)
 
 
 def document_licences(spark: SparkSession, root: str) -> DataFrame:
-    """The licence notice of every document."""
+    """The licence notices of every document."""
     return licences(read_table(spark, root, "documents"))

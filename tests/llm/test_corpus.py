@@ -9,6 +9,7 @@ from itertools import product
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from microdata.llm import archives, leaks, licences, near_copies, quality, range_coder, repeats
 from microdata.llm import segmentations, shards, token_files, url_rules
@@ -156,6 +157,26 @@ def test_archives_keep_payloads_and_refer_to_the_largest_page(spark):
         assert (got[page_id].record_type, got[page_id].refers_to) == (("revisit", 2) if page_id == 1 else ("response", None))
 
 
+def test_same_pages_give_the_same_archives(spark):
+    html = F.when(F.col("page_id") % 5 > 0, F.repeat(F.sha2(F.col("page_id").cast("string"), 256), 20))
+    pages = spark.range(0, 3000, 3, 7).select(F.col("id").alias("page_id"), F.lit("http://a/").alias("url"))
+    pages = pages.withColumn("html", html)
+    made = []
+    for rows in (pages, pages.repartition(3)):
+        folder = tempfile.mkdtemp(prefix="warc-") + "/out"
+        archives.write_archives(rows, folder, file_bytes=50_000, part_bytes=200_000)
+        made.append(sorted(map(tuple, spark.read.parquet(f"{folder}/manifest").collect())))
+    assert made[0] == made[1] and len(made[0]) > 6
+    assert [m[3] for m in made[0]] == sorted(m[3] for m in made[0])
+    assert archives.read_archives(spark, folder, ["page_id"]).distinct().count() == 1000
+
+
+def test_archives_of_an_empty_table(spark):
+    folder = tempfile.mkdtemp(prefix="warc-") + "/out"
+    archives.write_archives(spark.createDataFrame([], "page_id long, url string, html string"), folder)
+    assert archives.read_archives(spark, folder).count() == 0
+
+
 def test_segmentations_are_distinct_and_decode(docs, texts):
     rows = segmentations.sampled_segmentations(docs, piece_file(), 3).collect()
     model = piece_model(piece_file())
@@ -209,6 +230,13 @@ def test_licence_notices(spark):
     assert [r.licence for r in licences.licences(docs).orderBy("doc_id").collect()] == ["mit", None, None, "apache"]
 
 
+def test_every_licence_of_a_document_is_returned(spark):
+    text = "Licensed under the Apache License, Version 2.0.\nRain.\nReleased under the MIT License.\nReleased under the MIT License."
+    row = licences.licences(spark.createDataFrame([(1, text)], "doc_id long, text string")).first()
+    assert {f.licence: f.n_notices for f in row.families} == {"apache": 1, "mit": 2}
+    assert (row.licence, row.n_notices) == (row.families[0].licence, 3)
+
+
 # Lines of standard notices, as they stand in wrapped file headers.
 STANDARD_NOTICES = [
     ("bsd", "Redistribution and use in source and binary forms, with or without"),
