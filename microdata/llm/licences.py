@@ -237,7 +237,10 @@ def licences(docs: DataFrame) -> DataFrame:
     """
     rows = text_batches(docs.select("doc_id", "text"))
     first = F.substring(F.split_part("text", F.lit("\n"), F.lit(1)), 1, SAMPLED_CHARACTERS)
-    sample = rows.select(first.alias("p"), F.xxhash64("doc_id").alias("place")).where("p != ''")
+    # A few times as many documents as are needed, so that few reach the driver whatever the table's size.
+    one_in = max(1, docs.count() // (4 * SAMPLED_PARAGRAPHS))
+    place = F.xxhash64("doc_id", F.lit("sample"))
+    sample = rows.where(F.pmod(place, F.lit(one_in)) == 0).select(first.alias("p"), place.alias("place")).where("p != ''")
     paragraphs = [r.p for r in sample.orderBy("place", "p").limit(SAMPLED_PARAGRAPHS).collect()]
     return rows.mapInPandas(_scan(fit(paragraphs)), _SCHEMA)
 
