@@ -26,6 +26,7 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from microdata.session import materialize
 
 # Stand-in categories for a missing and an empty answer, so that both are
 # levels of their own (MLlib cannot name an empty level).
@@ -84,6 +85,8 @@ def score_model_accuracy(
     model = fit_score_model(train, categorical, numeric, label)
     scored = model.transform(_as_levels(data.where(F.col("__test")), categorical))
     base = train.groupBy(*by).agg(F.avg(label).alias("__base"), F.count(F.lit(1)).alias("N_TREINO"))
+    # Stored, so that the planner sees how small it is and the rows stay where they are.
+    base = materialize(data.sparkSession, base, "group-means")
     err = F.col("PREDICTION") - F.col(label)
     per = scored.join(base, by, "left").groupBy(*by).agg(
         F.count(F.lit(1)).alias("N_TESTE"),

@@ -17,10 +17,10 @@ say) in one task. Instead :func:`value_positions` works in three steps:
 Every window therefore spans one bucket of distinct values, and results are
 exact whatever the bucket edges are; the edges only balance the work.
 
-The joins here are between derived tables whose size is only known at run
-time, so they are left to adaptive execution: it broadcasts a side whose
-shuffle output proved small and keeps a sort-merge join otherwise, splitting
-skewed partitions.
+The distinct values and their positions are stored once. Their size is then
+known when rows are joined to them: the planner broadcasts them while they
+are small, so that a hot group's rows stay where they are, and picks a
+sort-merge join beyond that. Null is a group like any other.
 """
 
 from __future__ import annotations
@@ -30,6 +30,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from microdata.session import materialize
+
 # Range buckets per group. Results are exact for any value; the count only
 # spreads the ordering work: each bucket's window holds about 1/64 of a
 # group's distinct values. Scores with one decimal have at most 10,001
@@ -39,27 +41,40 @@ DEFAULT_BUCKETS = 64
 _ALL = "__all_rows"
 
 
+def join_groups(df: DataFrame, groups: DataFrame, by: Sequence[str], how: str = "inner") -> DataFrame:
+    """``df`` with the other columns of ``groups``, joined on ``by`` with nulls equal."""
+    named = groups.select(*[
+        F.col(c).alias(f"__by_{c}") if c in by else F.col(c) for c in groups.columns
+    ])
+    return df.join(named, [F.col(c).eqNullSafe(F.col(f"__by_{c}")) for c in by], how).drop(
+        *[f"__by_{c}" for c in by]
+    )
+
+
 def value_positions(
-    df: DataFrame, by: Sequence[str], value: str, buckets: int = DEFAULT_BUCKETS,
+    df: DataFrame, by: Sequence[str], value: str, buckets: int = DEFAULT_BUCKETS, weight: str | None = None,
 ) -> DataFrame:
     """Per distinct non-null (by, value): ``cnt``, ``below``, ``sum_below``, ``n``, ``total``.
 
     ``cnt`` is the rows holding the value, ``below`` the rows of the group with
     a strictly lower value and ``sum_below`` their sum; ``n`` and ``total``
-    are the group's row count and sum.
+    are the group's row count and sum. ``weight`` names a column that says how
+    many rows a row of ``df`` stands for.
     """
     by = list(by)
     keys = by or [_ALL]
     src = df if by else df.withColumn(_ALL, F.lit(0))
     v = F.col(value)
     d = src.where(v.isNotNull()).groupBy(*keys, value).agg(
-        F.count(F.lit(1)).alias("cnt"), F.sum(v).alias("__s")
+        (F.sum(weight) if weight else F.count(F.lit(1))).alias("cnt"),
+        F.sum(v * F.col(weight) if weight else v).alias("__s"),
     )
+    d = materialize(df.sparkSession, d, "distinct-values")
     probs = [i / buckets for i in range(1, buckets)]
     edges = d.groupBy(*keys).agg(
         F.percentile_approx(value, probs, 10 * buckets).alias("__edges")
     )
-    d = d.join(edges, keys).withColumn(
+    d = join_groups(d, edges, keys).withColumn(
         "__bucket", _count_below(F.col("__edges"), v, 0, buckets - 1)
     ).drop("__edges")
     per_bucket = d.groupBy(*keys, "__bucket").agg(
@@ -76,7 +91,7 @@ def value_positions(
         F.sum("__bc").over(whole).alias("n"),
         F.sum("__bs").over(whole).alias("total"),
     )
-    d = d.join(per_bucket, [*keys, "__bucket"])
+    d = join_groups(d, per_bucket, [*keys, "__bucket"])
     inside = Window.partitionBy(*keys, "__bucket").orderBy(value).rowsBetween(
         Window.unboundedPreceding, -1
     )
@@ -148,20 +163,35 @@ def percent_rank(
     pos = value_positions(df, by, value, buckets).select(
         *by, value, (F.col("below") + 1).alias("RANK"), "n"
     )
-    out = df.join(pos, [*by, value], "left")
+    out = join_groups(df, materialize(df.sparkSession, pos, "ranks"), [*by, value], "left")
     pct = F.when(F.col("n") > 1, (F.col("RANK") - 1) / (F.col("n") - 1)).otherwise(F.lit(0.0))
     return out.withColumn("PERCENTIL", pct).drop("n")
 
 
-def average_rank(
-    df: DataFrame, by: Sequence[str], value: str, out: str, buckets: int = DEFAULT_BUCKETS,
+def rank_correlation(
+    df: DataFrame, by: Sequence[str], x: str, y: str, out: str, buckets: int = DEFAULT_BUCKETS,
 ) -> DataFrame:
-    """Add ``out``: the value's rank within ``by``, ties getting the mean of their ranks."""
+    """Spearman's rank correlation of ``x`` and ``y`` per group, ties getting the mean of their ranks.
+
+    Rows without either value are left out; a group in which one is constant
+    gets a null. Rows are first reduced to distinct pairs with their counts.
+    Ranks average (n + 1) / 2, so the sums start from centred ranks.
+    """
     by = list(by)
-    pos = value_positions(df, by, value, buckets).select(
-        *by, value, (F.col("below") + (F.col("cnt") + 1) / 2.0).alias(out)
+    pairs = df.where(F.col(x).isNotNull() & F.col(y).isNotNull()).groupBy(*by, x, y).agg(
+        F.count(F.lit(1)).alias("__pairs")
     )
-    return df.join(pos, [*by, value], "left")
+    ranked = pairs = materialize(df.sparkSession, pairs, "value-pairs")
+    for value, rank in ((x, "__rx"), (y, "__ry")):
+        centred = F.col("below") + (F.col("cnt") - F.col("n")) / 2.0
+        pos = value_positions(pairs, by, value, buckets, "__pairs").select(*by, value, centred.alias(rank))
+        ranked = join_groups(ranked, materialize(df.sparkSession, pos, "ranks"), [*by, value])
+
+    def total(a: str, b: str):
+        return F.sum(F.col("__pairs") * F.col(a) * F.col(b))
+
+    spread = F.sqrt(total("__rx", "__rx")) * F.sqrt(total("__ry", "__ry"))
+    return ranked.groupBy(*by).agg(F.try_divide(total("__rx", "__ry"), spread).alias(out))
 
 
 def gini(df: DataFrame, by: Sequence[str], value: str, buckets: int = DEFAULT_BUCKETS) -> DataFrame:

@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from microdata.operators.cleaning import clean_records
-from microdata.session import read_table
+from microdata.session import materialize, read_table
 
 
 class StoredRoot(str):
@@ -57,3 +57,9 @@ def clean_rows(
         carry=carry,
         keep_order=keep_order,
     )
+
+
+def stored_clean_rows(spark: SparkSession, root: str, *columns: str) -> DataFrame:
+    """The named columns of the clean rows, stored so that several passes clean them once."""
+    rows = clean_rows(spark, root).select(*columns)
+    return rows if isinstance(root, StoredRoot) else materialize(spark, rows, "clean-rows")

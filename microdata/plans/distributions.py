@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from microdata import profile
 from microdata.operators import ranking, stats
-from microdata.plans.common import clean_rows, raw_records
+from microdata.plans.common import clean_rows, raw_records, stored_clean_rows
+from microdata.session import materialize
 
 def _mt():
     return F.col(profile.MATHS)
@@ -55,7 +56,7 @@ def maths_gini_by_year(spark: SparkSession, root: str) -> DataFrame:
 
 def maths_percent_rank(spark: SparkSession, root: str) -> DataFrame:
     """Each clean candidate's rank and percentile position in maths within the file year."""
-    clean = clean_rows(spark, root).select("ANO", "NU_INSCRICAO", "NU_ANO", profile.MATHS)
+    clean = stored_clean_rows(spark, root, "ANO", "NU_INSCRICAO", "NU_ANO", profile.MATHS)
     return ranking.percent_rank(clean, ["ANO"], profile.MATHS).select(
         "ANO", "NU_INSCRICAO", "NU_ANO", profile.MATHS, F.col("RANK").cast("bigint"), "PERCENTIL"
     )
@@ -63,26 +64,24 @@ def maths_percent_rank(spark: SparkSession, root: str) -> DataFrame:
 
 def maths_zscore(spark: SparkSession, root: str) -> DataFrame:
     """Maths score standardised by the file year's mean and sample deviation."""
-    clean = clean_rows(spark, root).select("ANO", "NU_INSCRICAO", "NU_ANO", profile.MATHS)
+    clean = stored_clean_rows(spark, root, "ANO", "NU_INSCRICAO", "NU_ANO", profile.MATHS)
     year = clean.groupBy("ANO").agg(
         F.avg(_mt()).alias("__mu"), F.when(stats.varies(_mt()), F.stddev_samp(_mt())).alias("__sd")
     )
     z = F.when(F.col("__sd") != 0, (_mt() - F.col("__mu")) / F.col("__sd"))
-    return clean.join(year, "ANO").select(
+    return clean.join(materialize(spark, year, "year-means"), "ANO").select(
         "ANO", "NU_INSCRICAO", "NU_ANO", profile.MATHS, z.alias("Z_MT")
     )
 
 
 def score_outliers_by_state(spark: SparkSession, root: str) -> DataFrame:
     """Clean rows outside the interquartile fences of their year and state."""
-    clean = clean_rows(spark, root).select(
-        "ANO", "NU_INSCRICAO", "NU_ANO", "SG_UF_PROVA", profile.MATHS
-    )
+    clean = stored_clean_rows(spark, root, "ANO", "NU_INSCRICAO", "NU_ANO", "SG_UF_PROVA", profile.MATHS)
     q = ranking.exact_quantiles(
         clean, ["ANO", "SG_UF_PROVA"], profile.MATHS, [0.25, 0.75], ["Q1", "Q3"]
     ).drop("n")
     iqr = F.col("Q3") - F.col("Q1")
-    out = clean.join(q, ["ANO", "SG_UF_PROVA"]).where(
+    out = clean.join(materialize(spark, q, "quartiles"), ["ANO", "SG_UF_PROVA"]).where(
         (_mt() < F.col("Q1") - 1.5 * iqr) | (_mt() > F.col("Q3") + 1.5 * iqr)
     )
     return out.select("ANO", "NU_INSCRICAO", "NU_ANO", "SG_UF_PROVA", profile.MATHS, "Q1", "Q3")
@@ -125,8 +124,4 @@ def correlation_confidence_interval(spark: SparkSession, root: str) -> DataFrame
 
 def spearman_income_score(spark: SparkSession, root: str) -> DataFrame:
     """Rank correlation of income value and maths score per file year (average ranks for ties)."""
-    clean = clean_rows(spark, root).select("ANO", "Q006_VALOR", profile.MATHS)
-    ranked = ranking.average_rank(clean, ["ANO"], "Q006_VALOR", "__rx")
-    ranked = ranking.average_rank(ranked, ["ANO"], profile.MATHS, "__ry")
-    return ranked.groupBy("ANO").agg(stats.pearson("__rx", "__ry").alias("RHO"))
-
+    return ranking.rank_correlation(clean_rows(spark, root), ["ANO"], "Q006_VALOR", profile.MATHS, "RHO")

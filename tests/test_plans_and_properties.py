@@ -9,8 +9,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from microdata import profile
-from microdata.operators import cleaning, results
-from microdata.plans import jobs
+from microdata.operators import cleaning, ranking, results
+from microdata.plans import distributions, jobs
 from microdata.plans.common import income_codes, raw_records, state_regions
 from microdata.sinks.store import read_years
 from tests.oracle import assert_same_rows, spark_rows
@@ -76,3 +76,20 @@ def test_results_do_not_depend_on_ansi_mode(spark, odd_root):
     finally:
         spark.conf.set("spark.sql.ansi.enabled", before)
     assert_same_rows(clean_off, clean_on)
+
+
+@pytest.mark.parametrize("name", ["maths_zscore", "maths_percent_rank", "score_outliers_by_state"])
+def test_rows_keep_their_place_when_they_get_group_figures(spark, mid_root, name):
+    plan = plan_of(getattr(distributions, name)(spark, mid_root))
+    rows = [k for k in range(len(plan)) if plan.startswith("hashpartitioning(ANO", k)]
+    assert "BroadcastHashJoin" in plan and not [plan[k : k + 80] for k in rows]
+
+
+def test_rank_statistics_take_null_groups_and_values(spark):
+    # Made-up rows: one group is null, one value is missing.
+    rows = [(None, 1.0, 5.0), (None, 2.0, 6.0), (None, 2.0, 9.0), ("a", 1.0, 2.0), ("a", None, 1.0), ("b", 3.0, 1.0)]
+    df = spark.createDataFrame(rows, "g string, x double, y double")
+    ranks = {(r.g, r.y): r.RANK for r in ranking.percent_rank(df, ["g"], "x").collect()}
+    assert ranks == {(None, 5.0): 1, (None, 6.0): 2, (None, 9.0): 2, ("a", 2.0): 1, ("a", 1.0): None, ("b", 1.0): 1}
+    found = {r.g: r.r for r in ranking.rank_correlation(df, ["g"], "x", "y", "r").collect()}
+    assert found[None] == pytest.approx(0.8660254037844387) and found["a"] is None and found["b"] is None
