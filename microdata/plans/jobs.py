@@ -44,10 +44,12 @@ def year_rows_from_lines(spark: SparkSession, root: str, year: int) -> DataFrame
     """Clean rows of one year rebuilt from its raw delimited files.
 
     The year's files count as landed together, so copies of a key are ranked
-    by the larger file id, then the larger line number.
+    by the larger file id, then the larger line number. Lines of other years'
+    files are left out; lines of a file that no landing record names fail the job.
     """
-    files = read_table(spark, root, "landed_files").where(F.col("ANO") == year)
-    lines = read_table(spark, root, "exam_lines")
+    landed = read_table(spark, root, "landed_files")
+    files = landed.where(F.col("ANO") == year)
+    lines = read_table(spark, root, "exam_lines").join(landed.where(F.col("ANO") != year), "FILE_ID", "left_anti")
     parsed = delimited.parse_lines(lines, files)
     return cleaning.clean_records(
         parsed, income_codes(spark, root), state_regions(spark, root), order=("FILE_ID", "LINE_NO")
