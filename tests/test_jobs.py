@@ -1,5 +1,6 @@
 import tempfile
 
+import pytest
 from pyspark.sql import functions as F
 
 from microdata import profile
@@ -56,6 +57,23 @@ def test_rewrite_with_no_rows_empties_the_year(spark, mid_root):
     assert same_rows(store, clean)
 
 
+def test_year_rows_take_only_the_lines_of_that_years_files(spark, mid_root):
+    root = tempfile.mkdtemp(prefix="tables-")
+    header = ";".join(profile.USED_COLUMNS)
+    # Made-up deliveries of two years, and later one that no landing record names.
+    lines = [(f, n, text.encode()) for f in (1, 2) for n, text in ((1, header), (2, ";".join([str(f)] * 9)))]
+    for name in ("income_codes", "state_regions"):
+        spark.read.parquet(f"{mid_root}/{name}.parquet").write.parquet(f"{root}/{name}.parquet")
+    spark.createDataFrame([(1, 2020, "UTF-8"), (2, 2021, "UTF-8")], "FILE_ID long, ANO int, ENCODING string").write.parquet(f"{root}/landed_files.parquet")
+    schema = "FILE_ID long, LINE_NO long, LINE binary"
+    spark.createDataFrame(lines, schema).write.parquet(f"{root}/exam_lines.parquet")
+    assert [(r.ANO, r.NU_INSCRICAO) for r in jobs.year_rows_from_lines(spark, root, 2021).collect()] == [(2021, "2")]
+    assert jobs.year_rows_from_lines(spark, root, 2031).count() == 0
+    spark.createDataFrame([(3, n, text) for _, n, text in lines[:2]], schema).write.mode("append").parquet(f"{root}/exam_lines.parquet")
+    with pytest.raises(Exception, match="without a landing record"):
+        jobs.year_rows_from_lines(spark, root, 2021).collect()
+
+
 def test_merge_late_corrections_equals_cleaning_everything(spark, mid_root):
     out = tempfile.mkdtemp(prefix="merge-")
     merged = jobs.merge_late_corrections(spark, mid_root, out=out)
