@@ -1,5 +1,7 @@
 """Question statistics, copied sheets, the regression and the blurred release."""
 
+import re
+
 import numpy as np
 import pytest
 
@@ -80,3 +82,9 @@ def test_close_answers_are_found_wherever_they_differ(spark):
                     want[a, b] = min(apart, want.get((a, b), 45))
         got = items.near_equal_answers(raw, most).collect()
         assert {(r.INSCRICAO_A, r.INSCRICAO_B): r.DIFERENCAS for r in got} == want and len(got) == len(want)
+
+
+def test_sheets_meet_without_their_answers(spark, small_root):
+    plan = answers.copied_answer_pairs(spark, small_root)._jdf.queryExecution().executedPlan().toString()
+    carried = re.findall(r"\[([^\[\]]*)\], false, \[block#", plan)
+    assert carried and all(re.fullmatch(r"sheet#\d+L", columns) for columns in carried)
