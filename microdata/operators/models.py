@@ -128,15 +128,22 @@ def cluster_profiles(
 def fit_code_classifier(
     train: DataFrame, categorical: Sequence[str], label: str, reg: float = 0.05,
 ) -> PipelineModel:
-    """Multinomial logistic model of a code column on one-hot categories."""
+    """Multinomial logistic model of a code column on one-hot categories.
+
+    Rows with equal categories and code are counted first and enter the fit
+    once, weighted by their number, so that its passes grow with the
+    combinations that occur, not with the rows.
+    """
+    levels = [f"{c}__s" for c in categorical]
+    counted = _as_levels(train, categorical).groupBy(label, *levels).agg(F.count(F.lit(1)).alias("__weight"))
+    counted = materialize(train.sparkSession, counted, "code-combinations")
     stages, onehot = _categorical_stages(categorical)
     stages.append(VectorAssembler(inputCols=onehot, outputCol="features"))
     label_index = StringIndexer(inputCol=label, outputCol="__label", handleInvalid="keep")
     stages.insert(0, label_index)
-    stages.append(LogisticRegression(featuresCol="features", labelCol="__label", family="multinomial",
+    stages.append(LogisticRegression(featuresCol="features", labelCol="__label", weightCol="__weight", family="multinomial",
                                      regParam=reg, maxIter=60, predictionCol="__pred"))
-    model = Pipeline(stages=stages).fit(_as_levels(train, categorical))
-    return model
+    return Pipeline(stages=stages).fit(counted)
 
 
 def code_log_loss(model: PipelineModel, df: DataFrame, categorical: Sequence[str], label: str) -> float:

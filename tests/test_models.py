@@ -92,3 +92,14 @@ def test_imputed_correlation_matches_direct_computation(spark, mid_root):
         assert r.N == len(grp) and r.N_IMPUTADOS == int(grp["IMPUTADO"].sum())
         want = grp["Q006_VALOR_IMPUTADO"].astype(float).corr(grp["NU_NOTA_MT"])
         assert math.isclose(r.CORR_IMPUTADA, want, rel_tol=1e-6)
+
+
+def test_equal_rows_enter_the_code_fit_once(spark, monkeypatch):
+    stored = []
+    monkeypatch.setattr(ops, "materialize", lambda _, df, name: stored.append(df.cache()) or df)
+    # Made-up answers: two of three rows with "x" have code A.
+    rows = spark.range(600).selectExpr("IF(id % 2 = 0, 'x', 'y') AS Q001", "IF(id % 2 = 0 AND id % 3 > 0, 'A', 'B') AS Q006")
+    model = ops.fit_code_classifier(rows, ["Q001"], "Q006", reg=0.001)
+    assert sorted(r["__weight"] for r in stored[0].collect()) == [100, 200, 300]
+    codes = {(r.Q001, r.code) for r in ops.predict_codes(model, rows, ["Q001"], "code").collect()}
+    assert codes == {("x", "A"), ("y", "B")}
