@@ -95,8 +95,9 @@ def income_code_imputation(spark: SparkSession, root: str) -> DataFrame:
     tagged = clean.join(known_codes, clean["Q006"] == known_codes["__code"], "left").drop("__code")
     tagged = tagged.withColumn("__known", F.coalesce("__known", F.lit(False)))
     model = models.fit_code_classifier(tagged.where("__known"), INCOME_FEATURES, "Q006")
-    predicted = models.predict_codes(model, tagged, INCOME_FEATURES, "__predicted")
-    filled = predicted.withColumn(
+    predicted = models.predict_codes(model, tagged.where(~F.col("__known")), INCOME_FEATURES, "__predicted")
+    every = tagged.where("__known").withColumn("__predicted", F.lit(None).cast("string")).unionByName(predicted)
+    filled = every.withColumn(
         "Q006_IMPUTADO", F.when(F.col("__known"), F.col("Q006")).otherwise(F.col("__predicted"))
     ).withColumn("IMPUTADO", ~F.col("__known"))
     filled = add_income_value(filled, codes, code="Q006_IMPUTADO", out="Q006_VALOR_IMPUTADO")

@@ -103,3 +103,10 @@ def test_equal_rows_enter_the_code_fit_once(spark, monkeypatch):
     assert sorted(r["__weight"] for r in stored[0].collect()) == [100, 200, 300]
     codes = {(r.Q001, r.code) for r in ops.predict_codes(model, rows, ["Q001"], "code").collect()}
     assert codes == {("x", "A"), ("y", "B")}
+
+
+def test_codes_are_predicted_for_unknown_ones_only(spark, small_root, monkeypatch):
+    asked, predict = [], ops.predict_codes
+    monkeypatch.setattr(ops, "predict_codes", lambda model, df, *a: asked.append(df) or predict(model, df, *a))
+    filled = models.income_code_imputation(spark, small_root)
+    assert 0 < asked[0].count() == filled.where("IMPUTADO").count() < filled.count()
