@@ -31,8 +31,9 @@ BASE = 1.001
 # Pairs whose likeliest similarity lies this far below the threshold are
 # dropped unseen: over four standard errors of an estimate from 120 registers.
 ESTIMATE_MARGIN = 0.15
-# Rows of a bucket that one task compares with as many others.
+# Rows of a bucket that one task compares with as many others, and the shingles they may hold.
 BLOCK = 4096
+BLOCK_SHINGLES = 4_000_000
 
 _REGISTERS = BAND_SIZE * BANDS
 _SEEDS = np.random.RandomState(5).randint(1, 2**32, (2, _REGISTERS), np.uint64).astype(np.uint32)
@@ -139,34 +140,54 @@ def _likely(least: float):
     return run
 
 
-def _across(least: float, closest: bool):
-    """Pairs of one bucket that lie in different components and are likely similar.
+def _likely_across(least: float):
+    """Rows of two blocks that have a likely partner in another component.
 
-    With ``closest``, only the closest partner of each row, otherwise all of
-    them; each pair in the first band that its registers share and no other.
+    A pair counts in the first band that its registers share and no other.
     """
 
     def run(frame: pd.DataFrame) -> pd.DataFrame:
         regs = np.frombuffer(b"".join(frame["registers"]), "<u2").reshape(len(frame), -1)
-        ids, comp, side = frame["doc_id"].values, frame["component"].values, frame["side"].values
-        band = frame["band"].values
+        comp, side, band = frame["component"].values, frame["side"].values, frame["band"].values
         right = np.flatnonzero(side != 0)
-        out = []
+        likely = np.zeros(len(frame), bool)
         for i in np.flatnonzero(side != 1):
-            other = right[(comp[right] != comp[i]) & ((side[i] == 0) | closest | (ids[right] > ids[i]))]
+            other = right[(comp[right] != comp[i]) & ((side[i] == 0) | (right > i))]
             same = regs[other] == regs[i]
-            # A cheap bound on the shared registers before the likelihood.
-            share = same.mean(1)
-            if closest:
-                keep = np.flatnonzero(share == share.max(initial=0))[:1]
-                keep = keep[share[keep] >= least - 0.05]
-            else:
-                keep = np.flatnonzero(share >= least - 0.05)
-            shared = same[keep].reshape(len(keep), BANDS, BAND_SIZE).all(2)
-            keep = keep[shared.any(1) & (shared.argmax(1) == band[i])]
-            out.append(np.stack((np.full(len(keep), ids[i]), ids[other[keep]]), 1))
-        pairs = np.concatenate(out) if out else np.zeros((0, 2), np.int64)
-        return pd.DataFrame(pairs, columns=["a", "b"])
+            near = np.flatnonzero(same.mean(1) >= least - 0.05)
+            shared = same[near].reshape(len(near), BANDS, BAND_SIZE).all(2)
+            near = near[shared.any(1) & (shared.argmax(1) == band[i])]
+            likely[other[near]] = True
+            likely[i] |= len(near) > 0
+        return frame.loc[likely, ["bucket", "i", "j", "side", "doc_id", "component"]]
+
+    return run
+
+
+def _links_across(percent: float):
+    """Links between the components of two blocks, told from full sets: no more than join them all."""
+
+    def run(frame: pd.DataFrame) -> pd.DataFrame:
+        sets = [np.frombuffer(s, np.uint64) for s in frame["shingles"]]
+        sizes = np.array([len(s) for s in sets])
+        ends = np.cumsum(sizes)
+        begins = ends - sizes
+        _, keys = np.unique(np.concatenate(sets), return_inverse=True)
+        own = np.zeros(len(keys), bool)
+        ids, comp, side = frame["doc_id"].values, frame["component"].values.copy(), frame["side"].values
+        out = []
+        for i in np.flatnonzero(side != 1):
+            other = (side != 0) & (comp != comp[i])
+            if not other.any():
+                continue
+            own[keys[begins[i] : ends[i]]] = True
+            shared = np.add.reduceat(own[keys], begins, dtype=np.int64)
+            own[keys[begins[i] : ends[i]]] = False
+            linked = np.flatnonzero(other & (100 * shared >= percent * (sizes + sizes[i] - shared)))
+            joined, first = np.unique(comp[linked], return_index=True)
+            out += [(ids[i], b) for b in ids[linked[first]]]
+            comp[np.isin(comp, joined)] = comp[i]
+        return pd.DataFrame(np.array(out, np.int64).reshape(-1, 2), columns=["a", "b"])
 
     return run
 
@@ -212,17 +233,19 @@ def _groups(docs: DataFrame, percent: float, folder: str) -> DataFrame:
     firsts = filled.join(members.where("doc_id = first_id").select("doc_id"), "doc_id")
     width = 2 * BAND_SIZE
     band = F.explode(F.sequence(F.lit(0), F.lit(BANDS - 1)))
-    banded = firsts.select("doc_id", "registers", band.alias("band")).select(
+    banded = firsts.select("doc_id", "n_shingles", "registers", band.alias("band")).select(
         "doc_id",
+        "n_shingles",
         "band",
         F.xxhash64("band", F.expr(f"substring(registers, 1 + {width} * band, {width})")).alias("bucket"),
     )
     # Three members that most buckets of one group agree on lead each bucket.
     leaders = banded.groupBy("bucket").agg(
         F.count("*").alias("n"),
+        F.ceil(F.greatest(F.count("*") / BLOCK, F.sum("n_shingles") / BLOCK_SHINGLES)).cast("int").alias("blocks"),
         F.array(F.min("doc_id"), *[F.min_by("doc_id", F.xxhash64("doc_id", F.lit(k))) for k in (1, 2)]).alias("leaders"),
     ).where("n > 1")
-    shared = materialize(spark, banded.join(leaders, "bucket"), "buckets", folder)
+    shared = materialize(spark, banded.drop("n_shingles").join(leaders, "bucket"), "buckets", folder)
     sizes = {"registers": ("ra", "rb"), "n_shingles": ("na", "nb")}
     stars = shared.select(F.explode("leaders").alias("a"), F.col("doc_id").alias("b")).where("a != b")
     stars = stars.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
@@ -232,24 +255,19 @@ def _groups(docs: DataFrame, percent: float, folder: str) -> DataFrame:
         spark, rows.join(needed, "doc_id").mapInPandas(_sets, "doc_id long, shingles binary"), "sets", folder
     )
 
-    def confirmed(pairs: DataFrame) -> DataFrame:
-        full = _with_both(pairs, sets, {"shingles": ("set_a", "set_b")})
-        return materialize(spark, full.mapInPandas(_confirm(percent), "a long, b long"), "links", folder)
-
-    links = confirmed(stars)
+    full = _with_both(stars, sets, {"shingles": ("set_a", "set_b")})
+    links = materialize(spark, full.mapInPandas(_confirm(percent), "a long, b long"), "links", folder)
     found = components(links, folder)
-    # Members that no leader reached join by their closest partners first, so
-    # that few rows are left to compare with all others of their buckets.
-    for closest in (True, False):
-        labelled = shared.join(found, F.col("doc_id") == F.col("id"), "left").select(
-            "bucket", "band", "n", "doc_id", F.coalesce("component", "doc_id").alias("component")
-        )
-        split = labelled.groupBy("bucket").agg(
-            F.min("component").alias("low"), F.max("component").alias("high")
-        ).where("low != high").select("bucket")
-        rest = labelled.join(split, "bucket").join(firsts.select("doc_id", "registers"), "doc_id")
-        links = links.union(confirmed(_cross_pairs(rest, least, closest).distinct()))
-        found = components(links, folder)
+    # Members that no leader reached meet the other components of their buckets.
+    labelled = shared.join(found, F.col("doc_id") == F.col("id"), "left").select(
+        "bucket", "band", "blocks", "doc_id", F.coalesce("component", "doc_id").alias("component")
+    )
+    split = labelled.groupBy("bucket").agg(
+        F.min("component").alias("low"), F.max("component").alias("high")
+    ).where("low != high").select("bucket")
+    rest = labelled.join(split, "bucket").join(firsts.select("doc_id", "registers"), "doc_id")
+    across = materialize(spark, _joining_links(rest, sets, percent), "links", folder)
+    found = components(links.union(across), folder)
     return (
         sketches.select("doc_id", "n_shingles")
         .join(members, "doc_id", "left")
@@ -258,24 +276,28 @@ def _groups(docs: DataFrame, percent: float, folder: str) -> DataFrame:
     )
 
 
-def _cross_pairs(rest: DataFrame, least: float, closest: bool) -> DataFrame:
-    """Likely pairs between components that meet in a bucket, compared block by block.
+def _joining_links(rest: DataFrame, sets: DataFrame, percent: float) -> DataFrame:
+    """Links that join the components which meet in a bucket, compared block by block.
 
-    A bucket of up to ``BLOCK`` rows is one block. A larger one is dealt into
-    several, and each two of them meet in a task of their own, so memory stays
-    bounded and no pair of a bucket is left out.
+    A bucket of up to ``BLOCK`` rows is one block. A larger one, or one of very
+    long texts, is dealt into several, and each two of them meet in a task of
+    their own, so memory stays bounded and no pair of a bucket is left out.
+    Registers tell which rows need their full sets; pairs never leave their
+    task, only links that join components do, fewer than the rows compared.
     """
-    blocks = F.ceil(F.col("n") / BLOCK).cast("int")
-    own = F.pmod(F.xxhash64("doc_id"), blocks).cast("int")
-    others = F.sequence(F.lit(0), blocks - 1)
+    own = F.pmod(F.xxhash64("doc_id"), F.col("blocks")).cast("int")
+    others = F.sequence(F.lit(0), F.col("blocks") - 1)
     meeting = F.transform(others, lambda k: F.struct(
         F.least(own, k).alias("i"), F.greatest(own, k).alias("j"),
         F.when(k == own, F.lit(2)).when(own < k, F.lit(0)).otherwise(F.lit(1)).alias("side"),
     ))
     dealt = rest.select("bucket", "band", "doc_id", "component", "registers", F.explode(meeting).alias("m"))
     dealt = dealt.select("bucket", "m.i", "m.j", "m.side", "band", "doc_id", "component", "registers")
-    pairs = dealt.groupBy("bucket", "i", "j").applyInPandas(_across(least, closest), "a long, b long")
-    return pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
+    likely = dealt.groupBy("bucket", "i", "j").applyInPandas(
+        _likely_across(percent / 100 - ESTIMATE_MARGIN),
+        "bucket long, i int, j int, side int, doc_id long, component long",
+    )
+    return likely.join(sets, "doc_id").groupBy("bucket", "i", "j").applyInPandas(_links_across(percent), "a long, b long")
 
 
 def document_near_copies(spark: SparkSession, root: str) -> DataFrame:

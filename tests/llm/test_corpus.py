@@ -77,6 +77,26 @@ def test_near_copies_match_brute_force(docs, texts):
     assert [got[i].component_id for i in range(len(sets))] == group
 
 
+def test_a_family_of_near_copies_is_joined_by_fewer_links_than_members(spark):
+    # Made-up registers and sets: 60 sets that are all near copies, 20 more that are alike but too far off.
+    base = np.arange(100, dtype=np.uint64)
+    sets = [np.r_[base[: 98 if i < 60 else 80], np.uint64(1000 + np.arange(2 if i < 60 else 20) + 20 * i)] for i in range(80)]
+    equal = bytes(2 * near_copies.BANDS * near_copies.BAND_SIZE)
+    stored = spark.createDataFrame([(i, s.astype(np.uint64).tobytes()) for i, s in enumerate(sets)], "doc_id long, shingles binary")
+    for blocks in (1, 3):
+        rest = spark.createDataFrame(
+            [(7, 0, blocks, i, i, equal) for i in range(80)],
+            "bucket long, band int, blocks int, doc_id long, component long, registers binary",
+        )
+        links = [(r.a, r.b) for r in near_copies._joining_links(rest, stored, 85).collect()]
+        group = list(range(80))
+        for a, b in links:
+            low, high = sorted((group[a], group[b]))
+            group = [low if g == high else g for g in group]
+        assert group == [0] * 60 + list(range(60, 80))
+        assert len(links) < 60 * blocks * (blocks + 1) / 2
+
+
 def test_leaks_survive_edits_case_and_punctuation(spark, docs, texts):
     items = [texts[1].upper().replace(" ", ", ", 5), " ".join(texts[2].split()[:30] + ["new"]), "no such words at all here", None, ""]
     benchmark = spark.createDataFrame(list(enumerate(items)), "item_id long, text string")
