@@ -76,11 +76,12 @@ def _chunks(columns: Sequence[str], pattern: str):
 
 def wanted_fields(lines: DataFrame) -> DataFrame:
     """``lines`` with ``wanted``, the fields of each ``line`` at its ``PLACES``."""
-    # Taking them inside one array expression keeps the code that Spark
-    # generates for later parsing small.
-    return lines.withColumn("fields", split_raw(F.col("line"))).withColumn(
-        "wanted", F.transform("PLACES", lambda place: clean_field(F.try_element_at("fields", place)))
-    )
+    # Spark copies a column's expression into every use of it. Arrays of one
+    # element, exploded, keep it from splitting a line again for each of them.
+    split = lines.select("*", F.explode(F.array(split_raw(F.col("line")))).alias("fields"))
+    taken = F.transform("PLACES", lambda place: F.try_element_at("fields", place))
+    wanted = F.transform(taken, clean_field)
+    return split.select("*", F.explode(F.array(wanted)).alias("wanted"))
 
 
 def delivery_rows(

@@ -5,12 +5,13 @@ import zipfile
 from datetime import datetime
 
 import pytest
+from pyspark.sql import functions as F
 
 from microdata import profile
 from microdata.operators.cleaning import clean_records
 from microdata.operators.lookups import income_code_table, state_region_table
 from microdata.plans import ingest, jobs, results
-from microdata.sources.deliveries import archives_without_data, delivery_rows
+from microdata.sources.deliveries import archives_without_data, delivery_rows, wanted_fields
 
 SCHEMA = "DELIVERY_ID long, ANO int, SOURCE_PATH string, LANDED_AT timestamp, CONTENT binary"
 HEADER = ";".join(profile.USED_COLUMNS)
@@ -71,3 +72,14 @@ def test_stored_analyses_equal_those_from_raw_rows(spark, small_root):
     stored = jobs.clean_store_analyses(spark, small_root).where("RESULT = 'mean_by_income_band'").collect()
     raw = results.mean_by_income_band(spark, small_root).collect()
     assert {(r.ANO, r.GRUPO): r.VALOR for r in stored} == pytest.approx({(r.ANO, r.FAIXA_RENDA): r.MEDIA_MT for r in raw})
+
+
+def test_a_line_is_split_once_however_often_cleaning_uses_its_fields(spark):
+    lines = spark.createDataFrame([('a;"b";;d', [4, 2, 3, 9])], "line string, PLACES array<int>")
+    assert wanted_fields(lines).first().wanted == ["d", "b", None, None]
+    fields = [F.col("wanted")[i].alias(c) for i, c in enumerate(profile.USED_COLUMNS)]
+    landed = F.lit(1).cast("long").alias("FILE_ID"), F.current_timestamp().alias("LANDED_AT")
+    rows = wanted_fields(lines).select(F.lit(2020).alias("ANO"), *landed, *fields)
+    clean = clean_records(rows, income_code_table(spark), state_region_table(spark))
+    # One split for lines without quotes and one for lines with them.
+    assert clean._jdf.queryExecution().optimizedPlan().toString().count("split(") == 2
