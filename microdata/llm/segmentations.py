@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 
 from microdata.llm.batches import text_batches
 from microdata.llm.vocabularies import piece_file, piece_model
-from microdata.llm.words import SPACE, Words, span_hashes, slices
+from microdata.llm.words import SPACE, Words, running_sums, span_hashes, slices
 from microdata.session import read_table
 
 SAMPLES = 2
@@ -34,32 +34,35 @@ _SLOTS = 20
 
 
 class Pieces:
-    """The pieces of a vocabulary by the hash of their bytes, with their scores."""
+    """The pieces of a vocabulary and the beginnings of longer ones, by the hash of their bytes.
+
+    A beginning that is no piece itself has the id -1.
+    """
 
     def __init__(self, path: str):
         model = piece_model(path)
-        names, ids, scores = [], [], []
+        known: dict[bytes, tuple[int, float]] = {}
         self.bytes = np.zeros(256, np.int32)
         for i in range(model.get_piece_size()):
             if model.is_byte(i):
                 self.bytes[int(model.id_to_piece(i)[1:-1], 16)] = i
             elif not (model.is_control(i) or model.is_unknown(i)):
-                names.append(model.id_to_piece(i).replace("▁", " ").encode())
-                ids.append(i)
-                scores.append(-np.log(2 - model.get_score(i)))
-        data = b"".join(names)
-        sizes = np.array([len(n) for n in names])
-        ends = np.cumsum(sizes)
-        self.longest = int(sizes.max())
+                name = model.id_to_piece(i).replace("▁", " ").encode()
+                known[name] = i, -np.log(2 - model.get_score(i))
         # Whether white space begins or ends between two bytes, or within it, where no piece goes on.
-        codes = np.frombuffer(data, np.uint8)
         self.borders = SPACE[:, None] | SPACE
-        inner = np.delete(np.arange(len(codes)), ends - 1)
-        self.borders[codes[inner], codes[inner + 1]] = False
+        for name in list(known):
+            codes = np.frombuffer(name, np.uint8)
+            self.borders[codes[:-1], codes[1:]] = False
+            for size in range(1, len(name)):
+                known.setdefault(name[:size], (-1, -np.inf))
+        sizes = np.array([len(n) for n in known])
+        ends = np.cumsum(sizes)
+        ids, scores = zip(*known.values())
         self.ids, self.scores = np.array(ids, np.int32), np.array(scores)
-        self.hashes = span_hashes(codes, ends - sizes, ends)
+        self.hashes = span_hashes(np.frombuffer(b"".join(known), np.uint8), ends - sizes, ends)
         # Three tables of slots; a piece whose slot is taken moves to the next table.
-        self.tables = np.zeros((3, 1 << _SLOTS), np.int32)
+        self.tables = np.full((3, 1 << _SLOTS), -1, np.int32)
         left = np.arange(len(ids))
         for table, shift in zip(self.tables, (0, 20, 40)):
             slot = self._slot(self.hashes[left], shift)
@@ -74,12 +77,12 @@ class Pieces:
         return ((hashes >> np.uint64(shift)) & np.uint64((1 << _SLOTS) - 1)).astype(np.int64)
 
     def find(self, hashes: np.ndarray) -> np.ndarray:
-        """Position of the piece with each hash, or -1."""
-        out = np.full(len(hashes), -1)
-        for table, shift in zip(self.tables, (0, 20, 40)):
-            at = table[self._slot(hashes, shift)]
-            same = self.hashes[at] == hashes
-            out[same] = at[same]
+        """Position of the piece or beginning with each hash, or -1."""
+        out = self.tables[0][self._slot(hashes, 0)]
+        for table, shift in zip(self.tables[1:], (20, 40)):
+            moved = np.flatnonzero((out >= 0) & (self.hashes[out] != hashes))
+            out[moved] = table[self._slot(hashes[moved], shift)]
+        out[self.hashes[out] != hashes] = -1
         return out
 
 
@@ -88,59 +91,88 @@ def _pieces(path: str) -> Pieces:
     return Pieces(path)
 
 
+def _likeliest_first(source: np.ndarray, logs: np.ndarray) -> np.ndarray:
+    """Order of the pieces that puts those of one place by falling chance; ``source`` is sorted.
+
+    A place has few pieces, so swapping neighbours takes fewer steps than sorting them all.
+    """
+    order, logs, odd = np.arange(len(source)), logs.copy(), 0
+    together = source[1:] == source[:-1]
+    while len(wrong := np.flatnonzero(together & (logs[1:] > logs[:-1]))):
+        wrong = wrong[wrong % 2 == odd]
+        for values in (order, logs):
+            values[wrong], values[wrong + 1] = values[wrong + 1], values[wrong]
+        odd = 1 - odd
+    return order
+
+
 class Lattice:
     """Every way to cut some words into pieces, with the chance of each piece at each place."""
 
     def __init__(self, words: list[bytes], pieces: Pieces):
-        data = b"".join(w + b"\n" for w in words)
-        codes = np.frombuffer(data, np.uint8)
-        sizes = np.array([len(w) + 1 for w in words])
+        codes = np.frombuffer(b"\n".join([*words, b""]), np.uint8)
+        sizes = np.fromiter(map(len, words), np.int64, len(words)) + 1
         stops = np.cumsum(sizes) - 1
         self.starts = stops - sizes + 1
         left = np.repeat(stops, sizes) - np.arange(len(codes))
-        sources, targets, found = [], [], []
+        total = running_sums(codes)
+        found = []
         alone = codes < 0x80
-        for size in range(1, pieces.longest + 1):
-            begins = np.flatnonzero(left >= size)
-            if not len(begins):
-                break
-            at = pieces.find(span_hashes(codes, begins, begins + size))
+        begins, size = np.flatnonzero(left), 0
+        while len(begins):
+            size += 1
+            at = pieces.find(span_hashes(codes, begins, begins + size, total))
             begins, at = begins[at >= 0], at[at >= 0]
-            sources.append(begins)
-            targets.append(begins + size)
-            found.append(at)
-            whole = (codes[begins] >= 0xC0) & ((codes[begins + size] & 0xC0) != 0x80)
-            for k in range(size if size <= 4 else 0):
-                alone[begins[whole] + k] = True
+            own = pieces.ids[at] >= 0
+            source, at = begins[own], at[own]
+            found.append((source, size, pieces.ids[at], pieces.scores[at]))
+            if size <= 4:
+                whole = source[(codes[source] >= 0xC0) & ((codes[source + size] & 0xC0) != 0x80)]
+                for k in range(size):
+                    alone[whole + k] = True
+            begins = begins[left[begins] > size]
         ascii_found = np.zeros(len(codes), bool)
-        ascii_found[sources[0]] = True
+        ascii_found[found[0][0]] = True
         raw = np.flatnonzero((left > 0) & (~alone | ((codes < 0x80) & ~ascii_found)))
-        source, target = np.concatenate([*sources, raw]), np.concatenate([*targets, raw + 1])
-        ids = np.concatenate([*(pieces.ids[f] for f in found), pieces.bytes[codes[raw]]])
-        scores = np.concatenate([*(pieces.scores[f] for f in found), np.full(len(raw), BYTE_SCORE)])
+        found.append((raw, 1, pieces.bytes[codes[raw]], BYTE_SCORE))
+        # The pieces that begin at one place stand together, the shorter first.
+        ways = np.zeros(len(codes), np.int64)
+        for source, *_ in found:
+            ways[source] += 1
+        first = np.cumsum(ways) - ways
+        source = np.repeat(np.arange(len(codes)), ways)
+        target, ids, scores = np.empty_like(source), np.empty(len(source), np.int32), np.empty(len(source))
+        free = first.copy()
+        for begins, size, own, score in found:
+            at = free[begins]
+            target[at], ids[at], scores[at] = begins + size, own, score
+            free[begins] += 1
         # Total weight of what follows each place, from the ends of the words back.
-        order = np.lexsort((source, left[source]))
-        s, t, w = source[order], target[order], scores[order]
         after = np.full(len(codes), -np.inf)
         after[stops] = 0.0
-        steps = np.flatnonzero(np.diff(left[s], prepend=-1, append=-1))
-        for first, last in zip(steps[:-1], steps[1:]):
-            total = w[first:last] + after[t[first:last]]
-            own = s[first:last]
-            begins = np.flatnonzero(np.diff(own, prepend=-1))
+        places = np.flatnonzero(ways)
+        small = left[places].astype(np.uint16) if left.max() < 1 << 16 else left[places]
+        places = places[np.argsort(small, kind="stable")]
+        n = ways[places]
+        upto = np.cumsum(n)
+        order = np.repeat(first[places] - upto + n, n) + np.arange(len(source))
+        t, w = target[order], scores[order]
+        steps = np.flatnonzero(np.diff(left[places], prepend=-1, append=-1))
+        for i, j in zip(steps[:-1].tolist(), steps[1:].tolist()):
+            a, b = upto[i] - n[i], upto[j - 1]
+            total = w[a:b] + after[t[a:b]]
+            begins = upto[i:j] - n[i:j] - a
             top = np.maximum.reduceat(total, begins)
             safe = np.where(np.isfinite(top), top, 0.0)
-            spread = np.repeat(safe, np.diff(np.r_[begins, len(own)]))
             with np.errstate(divide="ignore"):
-                after[own[begins]] = safe + np.log(np.add.reduceat(np.exp(total - spread), begins))
+                after[places[i:j]] = safe + np.log(np.add.reduceat(np.exp(total - np.repeat(safe, n[i:j])), begins))
         useful = np.isfinite(after[source]) & np.isfinite(after[target])
         source, target, ids, scores = source[useful], target[useful], ids[useful], scores[useful]
         logs = np.minimum(scores + after[target] - after[source], 0.0)
-        order = np.lexsort((-logs, source))
-        source, self.logs = source[order], logs[order]
-        self.targets, self.ids = target[order], ids[order]
+        order = _likeliest_first(source, logs)
+        self.logs, self.targets, self.ids = logs[order], target[order], ids[order]
+        self.first = np.r_[0, np.cumsum(np.bincount(source, minlength=len(codes)))]
         self.chances = np.exp(self.logs)
-        self.first = np.searchsorted(source, np.arange(len(codes) + 1))
         total = np.r_[0.0, np.cumsum(self.chances)]
         # Chance of a piece or one before it at its place, the likeliest first.
         self.filled = total[1:] - total[self.first[source]]
@@ -169,19 +201,23 @@ class Lattice:
         return np.concatenate(taken)[order], owner[order]
 
 
-def _below(place: np.ndarray, bound: float, rng: np.random.Generator) -> np.ndarray:
-    """Gumbel values around each place, none above the bound."""
-    free = place + rng.gumbel(size=len(place))
+def _below(place: np.ndarray, bound: float, rng: np.random.Generator, most: int) -> np.ndarray:
+    """Gumbel values around each place, none above the bound; all but the ``most`` largest are left out."""
+    every = place + rng.gumbel(size=len(place))
+    # The bound keeps the order of the values.
+    top = np.sort(np.argpartition(every, -most)[-most:]) if most < len(every) else np.arange(len(every))
+    best, free, place = np.full(len(every), -np.inf), every[top], place[top]
     with np.errstate(invalid="ignore"):
         gap = bound - free + np.log1p(-np.exp(np.minimum(free - bound, -1e-12)))
         out = bound - np.maximum(gap, 0) - np.log1p(np.exp(-np.abs(gap)))
-    return np.where(np.isfinite(place), out, -np.inf)
+    best[top] = np.where(np.isfinite(place), out, -np.inf)
+    return best
 
 
 class _Path:
     """One segmentation and, for each of its pieces, the best unseen one that leaves there."""
 
-    def __init__(self, lattice, pieces, words, score, rng, branch=0, excluded=()):
+    def __init__(self, lattice, pieces, words, score, rng, count, branch=0, excluded=()):
         self.pieces, self.words, self.branch, self.excluded = pieces, words, branch, excluded
         logs = lattice.logs[pieces]
         self.log = float(logs.sum())
@@ -191,7 +227,8 @@ class _Path:
         with np.errstate(divide="ignore", invalid="ignore"):
             mass = np.where(others > 1e-12, np.cumsum(logs) - logs + np.log(others), -np.inf)
         mass[:branch] = -np.inf
-        self.best = _below(mass, score, rng)
+        # A path is left at fewer places than there are segmentations to draw.
+        self.best = _below(mass, score, rng, count)
 
 
 def segmentations(
@@ -207,7 +244,7 @@ def segmentations(
         return [(np.zeros(0, np.int32), 0.0, 1.0)]
     rng = np.random.default_rng(seed & (2**64 - 1))
     starts = lattice.starts[words]
-    paths = [_Path(lattice, *lattice.walk(starts, rng), float(rng.gumbel()), rng)]
+    paths = [_Path(lattice, *lattice.walk(starts, rng), float(rng.gumbel()), rng, count)]
     while True:
         tops = [float(p.best.max()) for p in paths]
         parent = paths[int(np.argmax(tops))]
@@ -218,7 +255,7 @@ def segmentations(
         parent.best[at] = -np.inf
         seen = [int(parent.pieces[at]), *(parent.excluded if at == parent.branch else ())]
         place = np.searchsorted(lattice.first, seen[0], "right") - 1
-        options = np.setdiff1d(np.arange(lattice.first[place], lattice.first[place + 1]), seen)
+        options = np.array([k for k in range(lattice.first[place], lattice.first[place + 1]) if k not in seen])
         weights = np.cumsum(lattice.chances[options])
         chosen = options[min(np.searchsorted(weights, rng.random() * weights[-1], "right"), len(options) - 1)]
         word, target = int(parent.words[at]), lattice.targets[chosen]
@@ -226,7 +263,7 @@ def segmentations(
         tail, owner = lattice.walk(starts[word + 1 :] if ends else np.r_[target, starts[word + 1 :]], rng)
         pieces = np.r_[parent.pieces[:at], chosen, tail]
         owners = np.r_[parent.words[: at + 1], owner + word + int(ends)]
-        paths.append(_Path(lattice, pieces, owners, score, rng, at, tuple(seen)))
+        paths.append(_Path(lattice, pieces, owners, score, rng, count, at, tuple(seen)))
     return [
         (lattice.ids[p.pieces], p.log, 1.0 if score == -np.inf else float(-np.expm1(-np.exp(min(p.log - score, 50.0)))))
         for p in paths

@@ -58,14 +58,20 @@ class Words:
         return np.repeat(np.arange(len(self.bounds) - 1), np.diff(self.bounds))
 
 
-def span_hashes(codes: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-    """A hash of each span of bytes, from one running sum over the buffer."""
+def running_sums(codes: np.ndarray) -> np.ndarray:
+    """What :func:`span_hashes` needs of a buffer, for callers that hash its spans several times."""
     global _UP, _DOWN
     if len(codes) >= len(_UP):
         n = 2 * len(codes)
         _UP, _DOWN = _powers(n, _ODD), _powers(n, np.uint64(pow(int(_ODD), -1, 2**64)))
     total = np.zeros(len(codes) + 1, np.uint64)
     np.cumsum(_BYTE_CODES[codes] * _UP[: len(codes)], out=total[1:])
+    return total
+
+
+def span_hashes(codes: np.ndarray, starts: np.ndarray, ends: np.ndarray, total: np.ndarray | None = None) -> np.ndarray:
+    """A hash of each span of bytes, from one running sum over the buffer."""
+    total = running_sums(codes) if total is None else total
     return mix((total[ends] - total[starts]) * _DOWN[starts] + (ends - starts).astype(np.uint64))
 
 

@@ -215,6 +215,23 @@ def test_segmentations_keep_white_space(spark):
     assert any(model.id_to_piece(i) == "▁▁▁▁" for r in rows for i in r.ids)
 
 
+def test_pieces_are_sought_only_where_one_may_go_on(monkeypatch):
+    pieces, sought = segmentations.Pieces(piece_file()), []
+    find = pieces.find
+    monkeypatch.setattr(pieces, "find", lambda hashes: sought.append(len(hashes)) or find(hashes))
+    # A made-up word of random letters, far longer than any piece.
+    word = "".join(random.Random(6).choices("abcdefghijklmnopqrstuvwxyz", k=4000))
+    lattice = segmentations.Lattice([word.encode()], pieces)
+    assert sum(sought) < 8 * len(word)
+    model = piece_model(piece_file())
+    ids = {model.id_to_piece(i): i for i in range(model.get_piece_size())}
+    want = {(i, i + n, ids[word[i : i + n]]) for i in range(len(word)) for n in range(1, 30) if word[i : i + n] in ids and i + n <= len(word)}
+    places = np.repeat(np.arange(len(word) + 1), np.diff(lattice.first))
+    assert set(zip(places.tolist(), lattice.targets.tolist(), lattice.ids.tolist())) == want
+    later = places[1:] == places[:-1]
+    assert (lattice.logs[1:] <= lattice.logs[:-1])[later].all()
+
+
 def test_document_segmentations_decode_to_their_texts(spark, docs, texts, tmp_path):
     docs.write.parquet(str(tmp_path / "documents.parquet"))
     rows = segmentations.document_segmentations(spark, str(tmp_path)).collect()
