@@ -100,9 +100,10 @@ def keep_survivors(
     With ``valid_flag``, rows are flagged rather than pre-filtered: the best
     valid copy wins and keys without one are dropped. Returns the key, the
     six cleaned output values, the carried columns and, with
-    ``keep_order``, the landing columns.
+    ``keep_order``, the landing columns. The side scores are shuffled only as
+    the texts that rank them, which read back as the same numbers.
     """
-    payload = list(_TEXT_TIEBREAK) + [c for c in carry if c not in order]
+    payload = [c for c in carry if c not in order]
     best = valid.groupBy(*key).agg(F.max(survivor_struct(order, payload, valid_flag)).alias("__s"))
     if valid_flag:
         best = best.where(F.col("__s.__valid"))
@@ -110,7 +111,7 @@ def keep_survivors(
     if keep_order:
         cols += [F.col(f"__s.__o{i}").alias(c) for i, c in enumerate(order)]
     cols += [F.col(f"__s.{c}").alias(c) for c in ("SG_UF_PROVA", "TP_ESCOLA", "Q006")]
-    cols += [F.col(f"__s.{c}").alias(c) for c in _TEXT_TIEBREAK]
+    cols += [F.col(f"__s.__t_{c}").cast("double").alias(c) for c in _TEXT_TIEBREAK]
     cols.append(F.col("__s.__omt").alias(profile.MATHS))
     cols += [F.col(f"__s.{c}").alias(c) for c in carry if c not in order]
     return best.select(*cols)

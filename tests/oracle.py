@@ -84,3 +84,16 @@ def compare(spark_df, con, sql: str, rel: float = 1e-9, key_cols: int | None = N
     if key_cols:
         key = lambda r: tuple(_sortable(x) for x in r[:key_cols])
     assert_same_rows(actual, expected, rel=rel, key=key)
+
+
+def shuffled_rows(df) -> list[str]:
+    """The schema, as JSON, of the rows of each shuffle in the plan of ``df``; the last shuffle comes first."""
+    found, nodes = [], [df._jdf.queryExecution().executedPlan()]
+    while nodes:
+        node = nodes.pop(0)
+        if node.nodeName() == "AdaptiveSparkPlan":
+            node = node.initialPlan()
+        if node.nodeName() == "Exchange":
+            found.append(node.schema().json())
+        nodes += [node.children().apply(i) for i in range(node.children().size())]
+    return found

@@ -9,11 +9,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from microdata import profile
+from microdata.functions import parse_score
 from microdata.operators import cleaning, ranking, results
 from microdata.plans import distributions, jobs
 from microdata.plans.common import income_codes, raw_records, state_regions
 from microdata.sinks.store import read_years
-from tests.oracle import assert_same_rows, spark_rows
+from tests.oracle import assert_same_rows, shuffled_rows, spark_rows
 
 
 def plan_of(df) -> str:
@@ -42,6 +43,26 @@ def test_cleaning_shuffles_the_rows_once(spark, mid_root):
     assert len([ln for ln in row_exchanges if ln.strip().startswith(("+-", ":", "Exchange"))]) == 1
 
 
+def test_cleaning_shuffles_each_score_once(spark, mid_root):
+    (row,) = shuffled_rows(_clean(spark, mid_root))
+    assert row.count('"double"') == 1
+    assert len(re.findall("NU_NOTA_(?:CN|CH|LC)", row)) == 3
+
+
+def test_clean_rows_hold_the_scores_as_parsed(spark, mid_root):
+    # Made-up score texts, each in two equal rows.
+    texts = ["545,2", '"0,1"', "-0,0", "1e-320", "1e22", "123456789,123456789", "NaN", "inf", "-Infinity", "abc", "", None]
+    rows = [(f"{k:03d}", text) for k, text in enumerate(texts)] * 2
+    made = spark.createDataFrame(rows, "NU_INSCRICAO string, text string")
+    first = raw_records(spark, mid_root).where("SG_UF_PROVA = 'SP'").limit(1).drop("NU_INSCRICAO", *profile.SCORE_COLUMNS)
+    raw = made.crossJoin(first).withColumns({c: F.col("text") for c in profile.SCORE_COLUMNS}).withColumn(profile.MATHS, F.lit("500"))
+    want = {r[0]: repr(r[1]) for r in made.select("NU_INSCRICAO", parse_score("text")).collect()}
+    got = _clean(spark, mid_root, raw).collect()
+    assert len(got) == len(texts)
+    for r in got:
+        assert {repr(r.NU_NOTA_CN), repr(r.NU_NOTA_CH), repr(r.NU_NOTA_LC)} == {want[r.NU_INSCRICAO]}
+
+
 def test_scan_gets_pushed_filters_and_pruned_columns(spark, mid_root):
     plan = plan_of(results.mean_by_state(_clean(spark, mid_root)))
     assert "PushedFilters: [IsNotNull(NU_INSCRICAO), IsNotNull(SG_UF_PROVA), IsNotNull(NU_NOTA_MT)]" in plan
