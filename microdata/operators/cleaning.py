Result revisions shuffle only complete rows, and then two scores

Symptom: result_revisions shuffles more than twice the bytes it reads: once to pick a candidate's row of each month, and again to find when a later row replaced it.
Evidence: Over 0.10 GB, the first shuffle gets 2.76 million rows, 0.7 million of which lack a required column and can never count. The second carries four scores, though the results use only their mean and the maths score.
Fix: Rows without a required column are left out at the scan, as in all other cleaning, and the mean is taken before the second shuffle.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 918 -> 610 s, shuffle 2.52 -> 1.76 GB, spill 0.00 -> 0.00 GB, read 0.50 -> 0.50 GB, longest task 55 -> 34 s, peak JVM execution memory of a task 470 -> 403 MB; at 6 GB of input CPU 4196 -> 2457 s, shuffle 15.33 -> 10.77 GB, spill 0.00 -> 0.00 GB, read 2.97 -> 2.97 GB, longest task 66 -> 35 s, peak JVM execution memory of a task 503 -> 436 MB; with hot keys, at 1 GB of input CPU 932 -> 613 s, shuffle 2.52 -> 1.76 GB, spill 0.00 -> 0.00 GB, read 0.50 -> 0.50 GB, longest task 63 -> 32 s, peak JVM execution memory of a task 470 -> 403 MB.

@@ -180,7 +180,7 @@ def valid_rows(
     Needs no grouping, so it works on streams too. The survivors of these rows
     are the rows of :func:`clean_records`.
     """
-    rows = parse_rows(raw.where(_has_required()), order=order).where(F.col("REASON").isNull())
+    rows = parse_rows(raw.where(has_required()), order=order).where(F.col("REASON").isNull())
     rows = add_region(add_income_value(rows, income_codes), state_regions)
     return rows.select(*profile.CLEAN_COLUMNS, *order)
 
@@ -194,7 +194,8 @@ def _raw_reason() -> Column:
     )
 
 
-def _has_required() -> Column:
+def has_required() -> Column:
+    """True for raw rows with every required column; a plain null check that reaches the scan."""
     return (
         F.col("NU_INSCRICAO").isNotNull()
         & F.col("SG_UF_PROVA").isNotNull()
@@ -221,8 +222,8 @@ def rejected_rows(
     are.
     """
     raw_columns = list(raw_columns)
-    plain = raw.where(~_has_required()).select(*raw_columns, _raw_reason().alias("REASON"))
-    tagged = raw.where(_has_required()).withColumn("__row_id", F.monotonically_increasing_id())
+    plain = raw.where(~has_required()).select(*raw_columns, _raw_reason().alias("REASON"))
+    tagged = raw.where(has_required()).withColumn("__row_id", F.monotonically_increasing_id())
     carried = [c for c in raw_columns if c not in ("ANO", "NU_INSCRICAO", "NU_ANO", profile.MATHS)]
     rows = parse_rows(
         tagged.withColumn("__raw_mt", F.col(profile.MATHS)),
@@ -254,10 +255,10 @@ def rejection_counts(
     counted per key and reason, and duplicates are the valid rows of a year
     minus its keys, so no row-level join is needed.
     """
-    plain = raw.where(~_has_required()).groupBy("ANO", _raw_reason().alias("REASON")).agg(
+    plain = raw.where(~has_required()).groupBy("ANO", _raw_reason().alias("REASON")).agg(
         F.count(F.lit(1)).alias("ROWS")
     )
-    rows = parse_rows(raw.where(_has_required()), order=order)
+    rows = parse_rows(raw.where(has_required()), order=order)
     per_key = rows.groupBy(*profile.CANDIDATE_KEY, "REASON").agg(F.count(F.lit(1)).alias("n"))
     parsed = per_key.where(F.col("REASON").isNotNull()).groupBy("ANO", "REASON").agg(
         F.sum("n").alias("ROWS")

@@ -18,13 +18,14 @@ from pyspark.sql import functions as F
 
 from microdata import profile
 from microdata.functions import overall_score
-from microdata.operators.cleaning import keep_survivors, parse_rows
+from microdata.operators.cleaning import has_required, keep_survivors, parse_rows
 from microdata.operators.lookups import add_income_value, add_region
 from microdata.operators.results import DIMENSIONS, RESULT_KEYS, with_income_band
 
 MONTH = "MES"
 _UNTIL = "__until"
 _INCOME = "Q006_VALOR"
+_OVERALL = "__overall"
 
 
 def landing_month(landed: str | Column) -> Column:
@@ -44,10 +45,15 @@ def versions(raw: DataFrame, income_codes: DataFrame, state_regions: DataFrame)
     """Clean rows with the month they came into force and the month a later valid copy replaced them.
 
     The second is null for rows still in force. Invalid copies replace nothing.
+    The four scores are reduced to the overall score and the maths score before
+    the versions of a candidate meet, so only these two are shuffled again.
     """
-    dated = raw.withColumn(MONTH, landing_month("LANDED_AT"))
+    dated = raw.where(has_required()).withColumn(MONTH, landing_month("LANDED_AT"))
     rows = parse_rows(dated, carry=[MONTH]).withColumn("__ok", F.col("REASON").isNull())
     kept = keep_survivors(rows, key=(*profile.CANDIDATE_KEY, MONTH), valid_flag="__ok")
+    kept = kept.select(
+        *profile.CANDIDATE_KEY, MONTH, "SG_UF_PROVA", "TP_ESCOLA", "Q006", profile.MATHS, overall_score().alias(_OVERALL)
+    )
     replaced = F.lead(MONTH).over(Window.partitionBy(*profile.CANDIDATE_KEY).orderBy(MONTH))
     kept = add_income_value(kept.withColumn(_UNTIL, replaced), income_codes)
     return add_region(kept, state_regions)
@@ -74,11 +80,9 @@ def revised_results(rows: DataFrame, months: Sequence[datetime.date]) -> DataFra
     n = F.count(F.lit(1))
     sets = [[F.col(c) for c in (*keys, MONTH, _UNTIL)] for keys in RESULT_KEYS]
     flags = [f"__g_{d}" for d in DIMENSIONS]
-    spans = with_income_band(rows).withColumn("__overall", overall_score()).groupingSets(
-        sets, *DIMENSIONS, MONTH, _UNTIL
-    ).agg(
+    spans = with_income_band(rows).groupingSets(sets, *DIMENSIONS, MONTH, _UNTIL).agg(
         n.alias("n"),
-        F.count("__overall").alias("n_overall"), F.sum("__overall").alias("overall"),
+        F.count(_OVERALL).alias("n_overall"), F.sum(_OVERALL).alias("overall"),
         F.avg(x).alias("x"), F.avg(y).alias("y"),
         (F.var_pop(x) * n).alias("xx"), (F.var_pop(y) * n).alias("yy"), (F.covar_pop(x, y) * n).alias("xy"),
         F.min(x).alias("x_min"), F.max(x).alias("x_max"), F.min(y).alias("y_min"), F.max(y).alias("y_max"),

@@ -1,8 +1,10 @@
 import pytest
 
+from microdata.operators import revisions
 from microdata.plans import results
+from microdata.plans.common import income_codes, raw_records, state_regions
 from microdata.plans.sql import statement
-from tests.oracle import compare, duck
+from tests.oracle import compare, duck, shuffled_rows
 
 RESULT_QUERIES = [
     "clean_yearly_records",
@@ -71,3 +73,25 @@ def test_revisions_of_an_empty_table_are_empty(spark, odd_root, tmp_path):
         table = spark.read.parquet(f"{odd_root}/{name}.parquet")
         (table.limit(0) if name == "exam_records" else table).write.parquet(f"{tmp_path}/{name}.parquet")
     assert results.result_revisions(spark, str(tmp_path)).count() == 0
+
+
+def test_versions_shuffle_two_scores_of_valid_rows(spark, mid_root):
+    raw, codes, states = raw_records(spark, mid_root), income_codes(spark, mid_root), state_regions(spark, mid_root)
+    found = revisions.versions(raw, codes, states)
+    met, _ = shuffled_rows(revisions.revised_results(found, revisions.landed_months(raw)))[-2:]
+    assert met.count('"double"') == 2
+    assert "isnotnull(NU_NOTA_MT" in found._jdf.queryExecution().executedPlan().toString()
+
+
+def test_only_valid_later_copies_replace_a_version(spark, mid_root):
+    # Made-up deliveries: month, registration number, state, maths score; the first lands twice.
+    landed = [
+        (1, "a", "SP", "500"), (1, "a", "SP", "500"), (2, "a", "SP", None), (3, "a", None, "600"), (4, "a", "SP", "1001"),
+        (5, "a", "RJ", "700"), (1, None, "SP", "500"), (2, "b", "XX", "0"),
+    ]
+    made = spark.createDataFrame(landed, "month int, NU_INSCRICAO string, SG_UF_PROVA string, NU_NOTA_MT string")
+    first = raw_records(spark, mid_root).limit(1).drop("NU_INSCRICAO", "SG_UF_PROVA", "NU_NOTA_MT", "LANDED_AT")
+    raw = made.crossJoin(first).selectExpr("*", "make_timestamp(2024, month, 9, 0, 0, 0) AS LANDED_AT")
+    found = revisions.versions(raw, income_codes(spark, mid_root), state_regions(spark, mid_root))
+    got = {(r.NU_INSCRICAO, r.MES.month, r["__until"] and r["__until"].month, r.NU_NOTA_MT) for r in found.collect()}
+    assert got == {("a", 1, 5, 500.0), ("a", 5, None, 700.0), ("b", 2, None, 0.0)} and found.count() == 3
