The anonymised release cleans its rows once and counts traits and places in one pass

Symptom: anonymised_release shuffles more than four times the bytes it reads.
Evidence: Over 0.10 GB, the raw rows are cleaned twice, once to count combinations of traits and place and once to release the rows; each time writes 132 MB of shuffle. Each of the four blurring rounds then groups the combinations and joins them to their own groups.
Fix: The clean rows are stored without registration numbers and read twice. The combinations are dealt out by traits once, and each round adds up its groups where they already lie.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1276 -> 878 s, shuffle 4.52 -> 2.35 GB, spill 0.00 -> 0.00 GB, read 1.19 -> 0.96 GB, longest task 36 -> 35 s, peak JVM execution memory of a task 675 -> 470 MB; at 6 GB of input CPU 5450 -> 3805 s, shuffle 27.15 -> 13.59 GB, spill 0.00 -> 0.00 GB, read 6.89 -> 5.77 GB, longest task 38 -> 43 s, peak JVM execution memory of a task 503 -> 503 MB; with hot keys, at 1 GB of input CPU 1224 -> 895 s, shuffle 4.49 -> 2.34 GB, spill 0.00 -> 0.00 GB, read 1.18 -> 0.96 GB, longest task 39 -> 35 s, peak JVM execution memory of a task 642 -> 470 MB.

@@ -7,13 +7,12 @@ from collections.abc import Sequence
 from fractions import Fraction
 
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from microdata import profile
 from microdata.operators.cleaning import parse_rows, survivor_struct
 from microdata.operators.lookups import add_income_value, add_region
-from microdata.session import materialize
 
 REFERENCE_REGION = "Sudeste"
 FIT_SCHEMA = "ANO int, TERMO string, COEF double, ERRO double, N bigint"
@@ -123,25 +122,19 @@ def blurred_release(
     Each row keeps its place as exactly as that allows: first ``places`` as they
     are, then without the first, and so on (``NIVEL`` counts those left out).
     Rows that stand out even without a place are withheld. The rounds run over
-    the distinct combinations and their counts; the rows are read once to count
-    them and once to be released.
+    the distinct combinations and their counts, which are dealt out by traits
+    once for all rounds. The rows are read once to count them and once to be
+    released, so callers store rows that are costly to make.
     """
     keys = [*traits, *places]
-    left = materialize(clean.sparkSession, clean.groupBy(*keys).agg(F.count(F.lit(1)).alias("n")), "combinations")
-    levels = []
-    for level in range(len(places) + 1):
-        shown = [*traits, *places[level:]]
-        # Renamed, so that the groups can meet the combinations they were made of.
-        groups = left.groupBy(*shown).agg((F.sum("n") >= least).alias("enough")).toDF(*[f"g_{c}" for c in shown], "enough")
-        judged = materialize(clean.sparkSession, left.join(groups, [F.col(c).eqNullSafe(F.col(f"g_{c}")) for c in shown]).select(
-            *keys, "n", "enough"
-        ), "judged-combinations")
-        levels.append(judged.where("enough").select(*keys, F.lit(level).alias("NIVEL")))
-        left = judged.where("NOT enough").drop("enough")
-    found = levels[0]
-    for more in levels[1:]:
-        found = found.unionByName(more)
-    found = found.toDF(*[f"g_{c}" for c in keys], "NIVEL")
+    counted = clean.groupBy(*keys).agg(F.count(F.lit(1)).alias("n"))
+    found = counted.repartition(*traits).withColumn("NIVEL", F.when(F.col("n") >= least, 0))
+    for level in range(1, len(places) + 1):
+        alike = Window.partitionBy(*traits, *places[level:])
+        left = F.sum(F.when(F.col("NIVEL").isNull(), F.col("n"))).over(alike)
+        found = found.withColumn("NIVEL", F.coalesce("NIVEL", F.when(left >= least, level)))
+    # Renamed, so that the combinations can meet the rows they were made of.
+    found = found.where(F.col("NIVEL").isNotNull()).select(*[F.col(c).alias(f"g_{c}") for c in keys], "NIVEL")
     released = clean.join(found, [F.col(c).eqNullSafe(F.col(f"g_{c}")) for c in keys])
     hidden = {c: F.when(F.col("NIVEL") <= k, F.col(c)) for k, c in enumerate(places)}
     return released.withColumns(hidden).select(*clean.columns, "NIVEL")

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from microdata import profile
 from microdata.operators import adjustments
 from microdata.plans.common import clean_rows, income_codes, raw_records, state_regions
-from microdata.session import work_folder
+from microdata.session import materialize, work_folder
 
 
 def maths_score_regression(spark: SparkSession, root: str) -> DataFrame:
@@ -23,6 +23,10 @@ def participation_adjusted_means(spark: SparkSession, root: str) -> DataFrame:
 def anonymised_release(spark: SparkSession, root: str, least: int = 5, out: str | None = None) -> DataFrame:
     """Clean rows for publication, without registration numbers, written to ``out`` and read back."""
     clean = clean_rows(spark, root, carry=["TP_FAIXA_ETARIA", "TP_SEXO", "TP_COR_RACA", "CO_MUNICIPIO_PROVA"])
+    # Stored, as the release reads the rows twice.
+    clean = materialize(
+        spark, clean.select(*adjustments.TRAITS, *adjustments.PLACES, "Q006", *profile.SCORE_COLUMNS), "release-rows"
+    )
     folder = out or work_folder(spark, "release")
     adjustments.blurred_release(clean, least).select(
         "ANO", "NIVEL", "TP_FAIXA_ETARIA", "TP_SEXO", "TP_COR_RACA", "TP_ESCOLA", *adjustments.PLACES, "Q006", *profile.SCORE_COLUMNS

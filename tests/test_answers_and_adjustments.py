@@ -10,7 +10,7 @@ from microdata.plans import adjustments as adjusted
 from microdata.plans import answers
 from microdata.plans.common import clean_rows, income_codes
 from microdata.plans.sql import statement
-from tests.oracle import compare, duck
+from tests.oracle import compare, duck, shuffled_rows
 
 CASES = [
     answers.maths_item_statistics, answers.maths_item_bias, answers.copied_answer_pairs,
@@ -88,3 +88,33 @@ def test_sheets_meet_without_their_answers(spark, small_root):
     plan = answers.copied_answer_pairs(spark, small_root)._jdf.queryExecution().executedPlan().toString()
     carried = re.findall(r"\[([^\[\]]*)\], false, \[block#", plan)
     assert carried and all(re.fullmatch(r"sheet#\d+L", columns) for columns in carried)
+
+
+def test_release_reads_stored_clean_rows(spark, small_root, monkeypatch):
+    given, blurred = [], adjustments.blurred_release
+    monkeypatch.setattr(adjustments, "blurred_release", lambda clean, least: given.append(clean) or blurred(clean, least))
+    adjusted.anonymised_release(spark, small_root)
+    assert given[0].inputFiles() and not any("exam_records" in file for file in given[0].inputFiles())
+    assert "NU_INSCRICAO" not in given[0].columns
+
+
+def test_release_blurs_no_more_than_needed(spark):
+    # Made-up rows with repeats and nulls in traits and places.
+    rng = np.random.RandomState(7)
+    traits, places = ("sex", "school"), ("town", "state", "region")
+    rows = []
+    for k in range(400):
+        state = rng.choice(["s1", "s2", "s3", None])
+        town = rng.choice([None, *(f"{state}-{n}" for n in range(6))])
+        rows.append((rng.choice(["F", "M", None]), rng.choice(list("123"), p=[0.9, 0.09, 0.01]), town, state, state and f"r{state in ('s1', 's2')}", k))
+    want, left = set(), rows
+    for level in range(4):
+        shown = [(*r[:2], *[None] * level, *r[2 + level:5]) for r in left]
+        enough = [shown.count(x) >= 5 for x in shown]
+        want |= {(*x, r[5], level) for x, r, ok in zip(shown, left, enough) if ok}
+        left = [r for r, ok in zip(left, enough) if not ok]
+    clean = spark.createDataFrame([tuple(x if x is None or isinstance(x, int) else str(x) for x in r) for r in rows], "sex string, school string, town string, state string, region string, k int")
+    released = adjustments.blurred_release(clean, 5, traits, places)
+    got = [tuple(r) for r in released.collect()]
+    assert set(got) == want and len(got) == len(want) and {r[-1] for r in got} == {0, 1, 2, 3} and left
+    assert len(shuffled_rows(released)) == 4  # the rows, and the combinations to be counted, judged and joined
